@@ -416,3 +416,35 @@ FROM (
 ) s
 WHERE ref_name IS NOT NULL AND subject_name IS NOT NULL
 """
+
+
+# SQL fragments (DuckDB) for the cleaned tables, shared by the reference queries.
+CLEANED_CTES = """
+pot AS (
+  SELECT ref_name, rx_name, iso_name, NULLIF(section, '') AS section, assay_name,
+         CASE WHEN potency_type IS NULL OR potency_type = '' THEN 'NT50' ELSE potency_type END
+           AS potency_type,
+         potency, COALESCE(cumulative_count, 1) AS cumulative_count,
+         potency_upper_limit, potency_lower_limit, potency_unit, date_added
+  FROM rx_potency
+),
+pl AS (
+  SELECT DISTINCT ref_name,
+         CASE WHEN subject_name IS NULL OR subject_name = '' THEN rx_name ELSE subject_name END
+           AS subject_name,
+         rx_name, collection_date, NULLIF(location, '') AS location,
+         NULLIF(cumulative_group, '') AS cumulative_group
+  FROM subject_plasma
+),
+inf AS (
+  SELECT ref_name, subject_name, infection_date,
+         CASE WHEN infected_var_name IS NULL OR infected_var_name = '' THEN 'Unknown variant'
+              ELSE infected_var_name END AS infected_var_name,
+         NULLIF(immune_status, '') AS immune_status, NULLIF(severity, '') AS severity
+  FROM subject_infections
+),
+vac AS (
+  SELECT ref_name, subject_name, vaccination_date, vaccine_name, dosage
+  FROM subject_vaccines WHERE vaccination_date IS NOT NULL
+)
+"""

@@ -67,7 +67,7 @@ def plasma_timelines(plasma: DataFrame, infections: DataFrame, vaccines: DataFra
     events = _event_stream(plasma.distinct(), infections, vaccines)
     w = (
         Window.partitionBy(*SUBJECT)
-        .orderBy("event_date", "kind", "tiebreak")
+        .orderBy("event_date", "kind", "infection", "dose", "sample")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     tracked = events.select(
@@ -198,3 +198,112 @@ def emergent_mutations(samples: DataFrame, mutations: DataFrame, infections: Dat
         F.col("r.inf.immune_status").alias("immune_status"),
         F.col("r.inf.severity").alias("severity"),
     )
+
+
+def _plasma_sql() -> str:
+    from .clean import CLEANED_CTES
+
+    return "WITH " + CLEANED_CTES + """,
+last_inf AS (
+  SELECT p.ref_name, p.rx_name, i.infection_date, i.infected_var_name, i.severity,
+         ROW_NUMBER() OVER (PARTITION BY p.ref_name, p.rx_name
+                            ORDER BY i.infection_date DESC, i.infected_var_name DESC NULLS LAST,
+                                     i.severity DESC NULLS LAST) AS rn
+  FROM pl p JOIN inf i ON i.ref_name = p.ref_name AND i.subject_name = p.subject_name
+   AND i.infection_date <= p.collection_date
+),
+last_dose AS (
+  SELECT p.ref_name, p.rx_name, v.vaccination_date, v.dosage,
+         ROW_NUMBER() OVER (PARTITION BY p.ref_name, p.rx_name
+                            ORDER BY v.vaccination_date DESC, v.dosage DESC NULLS LAST,
+                                     v.vaccine_name DESC NULLS LAST) AS rn
+  FROM pl p JOIN vac v ON v.ref_name = p.ref_name AND v.subject_name = p.subject_name
+   AND v.vaccination_date < p.collection_date
+),
+regimen AS (
+  SELECT p.ref_name, p.rx_name,
+         string_agg(DISTINCT v.vaccine_name, ' + ' ORDER BY v.vaccine_name) AS vaccine_name
+  FROM pl p JOIN vac v ON v.ref_name = p.ref_name AND v.subject_name = p.subject_name
+   AND v.vaccination_date < p.collection_date
+  GROUP BY p.ref_name, p.rx_name
+)
+"""
+
+
+PLASMA_CTES = _plasma_sql()[len("WITH "):] + """,
+cp AS (
+  SELECT p.ref_name, p.rx_name, p.subject_name, li.infected_var_name, p.location,
+         CAST(GREATEST((date_diff('day', li.infection_date, p.collection_date) + 15) // 30, 1)
+              AS DECIMAL(4,0)) AS timing,
+         li.severity, p.collection_date, p.cumulative_group
+  FROM pl p JOIN last_inf li ON li.ref_name = p.ref_name AND li.rx_name = p.rx_name AND li.rn = 1
+  WHERE NOT EXISTS (
+    SELECT 1 FROM vac v WHERE v.ref_name = p.ref_name AND v.subject_name = p.subject_name
+     AND v.vaccination_date < p.collection_date)
+),
+vp AS (
+  SELECT p.ref_name, p.rx_name, p.subject_name, li.infected_var_name, r.vaccine_name, p.location,
+         CAST(GREATEST((date_diff('day', ld.vaccination_date, p.collection_date) + 15) // 30, 1)
+              AS DECIMAL(4,0)) AS timing,
+         CAST(ld.dosage AS DECIMAL(2,0)) AS dosage, p.collection_date, p.cumulative_group
+  FROM pl p
+  JOIN last_dose ld ON ld.ref_name = p.ref_name AND ld.rx_name = p.rx_name AND ld.rn = 1
+  LEFT JOIN regimen r ON r.ref_name = p.ref_name AND r.rx_name = p.rx_name
+  LEFT JOIN last_inf li ON li.ref_name = p.ref_name AND li.rx_name = p.rx_name AND li.rn = 1
+)
+"""
+
+CONVALESCENT_PLASMA_SQL = "WITH " + PLASMA_CTES + "SELECT * FROM cp"
+
+VACCINEE_PLASMA_SQL = "WITH " + PLASMA_CTES + "SELECT * FROM vp"
+
+VACCINE_REGIMENS_SQL = "WITH " + PLASMA_CTES + """
+SELECT vaccine_name, COUNT(*) AS num_samples FROM vp
+WHERE vaccine_name IS NOT NULL GROUP BY vaccine_name
+"""
+
+
+def _emergent_sql() -> str:
+    from .clean import CLEAN_MUTATIONS_SQL, CLEANED_CTES
+
+    return "WITH " + CLEANED_CTES + ", cm AS (" + CLEAN_MUTATIONS_SQL + """),
+s AS (
+  SELECT ref_name, subject_name, iso_name, collection_date,
+         CASE collection_date_cmp WHEN '<' THEN CAST(collection_date - INTERVAL 1 DAY AS DATE)
+                                  WHEN '>' THEN CAST(collection_date + INTERVAL 1 DAY AS DATE)
+                                  ELSE collection_date END AS cd
+  FROM subject_isolates
+),
+carriers AS (
+  SELECT s.ref_name, s.subject_name, s.cd, s.collection_date, m.gene, m.position, m.amino_acid,
+         COALESCE(m.count, 1) AS count, COALESCE(m.total, 1) AS total
+  FROM s JOIN cm m ON m.iso_name = s.iso_name
+  WHERE m.gene IS NOT NULL AND m.position IS NOT NULL AND m.amino_acid IS NOT NULL
+),
+emergent AS (
+  SELECT c.* FROM carriers c
+  WHERE EXISTS (SELECT 1 FROM s s2 WHERE s2.ref_name = c.ref_name
+                  AND s2.subject_name = c.subject_name AND s2.cd < c.cd)
+    AND NOT EXISTS (SELECT 1 FROM carriers c2 WHERE c2.ref_name = c.ref_name
+                  AND c2.subject_name = c.subject_name AND c2.gene = c.gene
+                  AND c2.position = c.position AND c2.amino_acid = c.amino_acid AND c2.cd < c.cd)
+),
+ranked AS (
+  SELECT e.ref_name, e.subject_name, i.infected_var_name, e.gene, e.position, e.amino_acid,
+         e.count, e.total, i.infection_date, e.collection_date AS appearance_date,
+         i.immune_status, i.severity,
+         ROW_NUMBER() OVER (
+           PARTITION BY e.ref_name, e.subject_name, i.infected_var_name, e.gene, e.position,
+                        e.amino_acid
+           ORDER BY e.cd, e.collection_date, e.count, e.total, i.infection_date NULLS FIRST,
+                    i.immune_status NULLS FIRST, i.severity NULLS FIRST) AS rn
+  FROM emergent e JOIN inf i ON i.ref_name = e.ref_name AND i.subject_name = e.subject_name
+)
+"""
+
+
+EMERGENT_MUTATIONS_SQL = _emergent_sql() + """
+SELECT ref_name, subject_name, infected_var_name, gene, position, amino_acid, count, total,
+       infection_date, appearance_date, immune_status, severity
+FROM ranked WHERE rn = 1
+"""
