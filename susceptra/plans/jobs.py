@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.aggregates import exact_median_1dp
-from ..operators import clean, resistance, signatures, susceptibility, timeline
+from ..operators import clean, quality, resistance, signatures, summary, susceptibility, timeline, views
 from ..session import new_output_dir
 from .derived import Derived
 
@@ -199,3 +199,201 @@ def evidence_articles(spark: SparkSession, root: str) -> DataFrame:
 def published_evidence(spark: SparkSession, root: str) -> DataFrame:
     d = Derived(spark, root)
     return resistance.publish(d.spike_fold.unionByName(d.spike_invivo), d.spike_calls)
+
+
+# -- data quality -------------------------------------------------------------------
+
+
+
+
+def check_potency_values(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_potency_values(Derived(spark, root).potency)
+
+
+def check_limits_and_units(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_limits_and_units(Derived(spark, root).potency)
+
+
+def check_dose_order(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_dose_order(Derived(spark, root).vaccinations)
+
+
+def check_plasma_timeline(spark: SparkSession, root: str) -> DataFrame:
+    d = Derived(spark, root)
+    return quality.check_plasma_timeline(d.plasma, d.infections, d.vaccinations)
+
+
+def check_isolate_timeline(spark: SparkSession, root: str) -> DataFrame:
+    d = Derived(spark, root)
+    return quality.check_isolate_timeline(d.samples, d.infections)
+
+
+def check_isolates_declared(spark: SparkSession, root: str) -> DataFrame:
+    d = Derived(spark, root)
+    return quality.check_isolates_declared(d.potency, d.t.ref_isolate_pairs)
+
+
+def check_potency_types(spark: SparkSession, root: str) -> DataFrame:
+    d = Derived(spark, root)
+    return quality.check_potency_types(d.potency, d.t.rx_antibodies, d.t.subject_plasma)
+
+
+def _key_tables(d: Derived) -> dict:
+    t = d.t
+    return {
+        "articles": (t.articles, ["ref_name"]),
+        "isolates": (t.isolates, ["iso_name"]),
+        "ref_isolate_pairs": (t.ref_isolate_pairs, ["ref_name", "control_iso_name", "iso_name"]),
+        "rx_antibodies": (t.rx_antibodies, ["ref_name", "rx_name", "ab_name"]),
+        "rx_potency": (d.potency, ["ref_name", "rx_name", "iso_name", "assay_name", "potency_type"]),
+        "subject_plasma": (t.subject_plasma, ["ref_name", "rx_name"]),
+        "subject_isolates": (
+            t.subject_isolates,
+            ["ref_name", "subject_name", "collection_date", "iso_source", "iso_culture"],
+        ),
+        "isolate_mutations": (d.mutations, ["iso_name", "gene", "position", "amino_acid"]),
+    }
+
+
+def check_keys(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_keys(_key_tables(Derived(spark, root)))
+
+
+def _foreign_refs(d: Derived) -> list:
+    t = d.t
+    subjects = clean.derive_subjects(d.plasma, d.samples)
+    refs = []
+    for name in ("ref_isolate_pairs", "rx_antibodies", "rx_potency", "subject_plasma",
+                 "subject_infections", "subject_vaccines", "subject_isolates"):
+        refs.append((name, t.get(name), ["ref_name"], t.articles, ["ref_name"]))
+    refs += [
+        ("rx_potency", d.potency, ["iso_name"], t.isolates, ["iso_name"]),
+        ("ref_isolate_pairs", t.ref_isolate_pairs, ["control_iso_name"], t.isolates, ["iso_name"]),
+        ("ref_isolate_pairs", t.ref_isolate_pairs, ["iso_name"], t.isolates, ["iso_name"]),
+        ("isolate_mutations", t.isolate_mutations, ["iso_name"], t.isolates, ["iso_name"]),
+        ("subject_isolates", t.subject_isolates, ["iso_name"], t.isolates, ["iso_name"]),
+        ("isolates", t.isolates, ["var_name"], t.variants, ["var_name"]),
+        ("subject_infections", d.infections, ["infected_var_name"], t.variants, ["var_name"]),
+        ("rx_antibodies", t.rx_antibodies, ["ab_name"], t.antibodies, ["ab_name"]),
+        ("rx_potency", d.potency, ["ref_name", "rx_name"], d.treatments, ["ref_name", "rx_name"]),
+        ("subject_infections", t.subject_infections, ["ref_name", "subject_name"], subjects,
+         ["ref_name", "subject_name"]),
+        ("subject_vaccines", t.subject_vaccines, ["ref_name", "subject_name"], subjects,
+         ["ref_name", "subject_name"]),
+    ]
+    return refs
+
+
+def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_foreign_keys(_foreign_refs(Derived(spark, root)))
+
+
+def check_coverage(spark: SparkSession, root: str) -> DataFrame:
+    d = Derived(spark, root)
+    return quality.check_coverage(
+        susceptibility.uncovered_measurements(d.potency, d.all_results, d.unlinked)
+    )
+
+
+def warn_signature_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    d = Derived(spark, root)
+    return quality.warn_signature_conflicts(d.pair_signatures, d.t.isolates)
+
+
+def warn_unused_plasma(spark: SparkSession, root: str) -> DataFrame:
+    d = Derived(spark, root)
+    return quality.warn_unused_plasma(d.t.subject_plasma, d.potency)
+
+
+def validation_report(spark: SparkSession, root: str) -> DataFrame:
+    """Every key, domain, row, timeline and coverage rule, all violations together."""
+    d = Derived(spark, root)
+    return quality.union_all([
+        quality.check_keys(_key_tables(d)),
+        quality.check_foreign_keys(_foreign_refs(d)),
+        quality.check_potency_values(d.potency),
+        quality.check_limits_and_units(d.potency),
+        quality.check_dose_order(d.vaccinations),
+        quality.check_plasma_timeline(d.plasma, d.infections, d.vaccinations),
+        quality.check_isolate_timeline(d.samples, d.infections),
+        quality.check_isolates_declared(d.potency, d.t.ref_isolate_pairs),
+        quality.check_potency_types(d.potency, d.t.rx_antibodies, d.t.subject_plasma),
+        quality.check_coverage(susceptibility.uncovered_measurements(d.potency, d.all_results, d.unlinked)),
+        quality.warn_signature_conflicts(d.pair_signatures, d.t.isolates),
+        quality.warn_unused_plasma(d.t.subject_plasma, d.potency),
+    ])
+
+
+# -- experiment counts ----------------------------------------------------------------
+
+def experiments_by_study(spark: SparkSession, root: str) -> DataFrame:
+    return summary.experiments_by_study(Derived(spark, root).active_linked)
+
+
+def experiments_by_treatment_type(spark: SparkSession, root: str) -> DataFrame:
+    return summary.experiments_by_treatment_type(Derived(spark, root).active_linked)
+
+
+def experiments_by_antibody(spark: SparkSession, root: str) -> DataFrame:
+    d = Derived(spark, root)
+    return summary.experiments_by_antibody(d.active_linked, d.t.rx_antibodies)
+
+
+def experiments_by_variant(spark: SparkSession, root: str) -> DataFrame:
+    d = Derived(spark, root)
+    return summary.experiments_by_variant(d.active_linked, d.t.isolates)
+
+
+def unique_weight_sum(spark: SparkSession, root: str) -> DataFrame:
+    return summary.unique_weight_sum(Derived(spark, root).potency)
+
+
+# -- views ------------------------------------------------------------------------------
+
+def merged_spike_deletions(spark: SparkSession, root: str) -> DataFrame:
+    return views.merged_spike_deletions(Derived(spark, root).mutations)
+
+
+def combo_spike_isolates(spark: SparkSession, root: str) -> DataFrame:
+    return views.combo_spike_isolates(Derived(spark, root).mutations)
+
+
+def single_spike_isolates(spark: SparkSession, root: str) -> DataFrame:
+    return views.single_spike_isolates(Derived(spark, root).mutations)
+
+
+def variant_isolate_patterns(spark: SparkSession, root: str) -> DataFrame:
+    d = Derived(spark, root)
+    return views.variant_isolate_patterns(d.t.isolates, d.mutations)
+
+
+def isolate_classes(spark: SparkSession, root: str) -> DataFrame:
+    d = Derived(spark, root)
+    return views.isolate_classes(d.t.isolates, d.t.variants)
+
+
+def wildtype_infected_plasma(spark: SparkSession, root: str) -> DataFrame:
+    d = Derived(spark, root)
+    return views.wildtype_infected_plasma(d.cp, d.t.variants)
+
+
+def antibody_pair_view(spark: SparkSession, root: str) -> DataFrame:
+    d = Derived(spark, root)
+    return views.antibody_pair_view(d.t.rx_antibodies, d.t.antibodies)
+
+
+def susc_results_view(spark: SparkSession, root: str) -> DataFrame:
+    d = Derived(spark, root)
+    return views.susc_results_view(d.susc_results, d.unlinked)
+
+
+def aggregated_vs_individual_results(spark: SparkSession, root: str) -> DataFrame:
+    d = Derived(spark, root)
+    return views.flag_aggregated(views.susc_results_view(d.susc_results, d.unlinked))
+
+
+def susc_results_50_wt(spark: SparkSession, root: str) -> DataFrame:
+    d = Derived(spark, root)
+    view = views.susc_results_view(d.susc_results, d.unlinked)
+    classes = views.isolate_classes(d.t.isolates, d.t.variants)
+    return views.results_50_wt(view, classes, d.types)
