@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import clean, resistance, signatures, susceptibility, timeline
+from ..operators import clean, facets, lattice, resistance, signatures, susceptibility, timeline
 from ..sources.tables import StudyTables
 
 
@@ -91,9 +91,10 @@ class Derived:
 
     @cached_property
     def preferred(self) -> DataFrame:
-        return susceptibility.preferred_controls(
+        # read by the linked results, the cohort results and their checks
+        return self.checkpointed(susceptibility.preferred_controls(
             self.potency, susceptibility.plasma_infections(self.cp, self.vp), self.iso_wt
-        )
+        ))
 
     @cached_property
     def linked(self) -> DataFrame:
@@ -113,9 +114,10 @@ class Derived:
 
     @cached_property
     def unlinked(self) -> DataFrame:
-        return susceptibility.unlinked_measurements(
+        # read three times by the cohort results, again by coverage checks and views
+        return self.checkpointed(susceptibility.unlinked_measurements(
             self.potency, self.t.ref_isolate_pairs, self.t.subject_plasma, self.groups
-        )
+        ))
 
     @cached_property
     def cohort(self) -> DataFrame:
@@ -145,7 +147,25 @@ class Derived:
 
     @cached_property
     def pair_signatures(self) -> DataFrame:
-        return signatures.isolate_pair_signatures(self.linked, self.signatures)
+        return signatures.isolate_pair_signatures(self.susc_results, self.signatures)
+
+    @cached_property
+    def signature_dim(self) -> DataFrame:
+        return signatures.signature_dimension(
+            self.pair_signatures, self.mutations, self.t.isolates, self.ignored
+        )
+
+    @cached_property
+    def displays(self) -> DataFrame:
+        return signatures.mutation_display(self.t.isolates, self.mutations)
+
+    @cached_property
+    def subjects(self) -> DataFrame:
+        return clean.derive_subjects(self.plasma, self.samples)
+
+    @cached_property
+    def any_labels(self) -> DataFrame:
+        return signatures.cocktail_any_labels(self.t.rx_antibodies, self.cocktails)
 
     @cached_property
     def members(self) -> DataFrame:
@@ -178,12 +198,56 @@ class Derived:
     def spike_calls(self) -> DataFrame:
         return resistance.call_resistance(self.spike_fold, self.ignored, resistance.SPIKE_PROFILE)
 
-    def checkpointed(self, df: DataFrame) -> DataFrame:
-        """Cut lineage of a large shared intermediate, reliably (not executor-local)."""
-        from ..session import shared_dir
+    # -- summary lattice and facets --------------------------------------
+    @cached_property
+    def lattice(self) -> DataFrame:
+        """The summary lattice; results are checkpointed first, as six plans reuse them."""
+        keyed = self.checkpointed(lattice.keyed_results(self.susc_results))
+        members = lattice.group_members(keyed, self.unlinked)
+        pair_sigs = self.checkpointed(signatures.isolate_pair_signatures(keyed, self.signatures))
+        sig_dim = self.checkpointed(
+            signatures.signature_dimension(pair_sigs, self.mutations, self.t.isolates, self.ignored)
+        )
+        save = self.checkpointed
+        counts = lattice.lattice_counts(
+            keyed,
+            save(lattice.treatment_options(keyed, members, self.t.rx_antibodies, self.t.antibodies,
+                                           self.cocktails, self.any_labels)),
+            save(lattice.plasma_options(keyed, members, self.cp, self.vp, self.subjects, self.t.variants)),
+            save(lattice.plasma_donors(keyed, members, self.plasma, self.subjects)),
+            save(lattice.virus_options(keyed, pair_sigs, sig_dim, self.t.isolates)),
+        )
+        return lattice.describe(
+            counts, self.cocktails, self.t.antibodies, self.t.variants, sig_dim,
+            pair_sigs, self.t.isolates, self.displays,
+        )
+
+    @cached_property
+    def lattice_saved(self) -> DataFrame:
+        """The lattice cut from its lineage, for jobs that read it more than once."""
+        return self.checkpointed(self.lattice)
 
-        shared_dir(self.spark)
-        return df.checkpoint(eager=True)
+    @cached_property
+    def facet_filters(self) -> DataFrame:
+        return facets.facet_filters(self.lattice_saved)
+
+    @cached_property
+    def facet_counts(self) -> DataFrame:
+        return facets.facet_counts(self.lattice_saved, self.facet_filters)
+
+    def checkpointed(self, df: DataFrame) -> DataFrame:
+        """Cut the lineage of a shared intermediate: write it once to the shared folder, read it back.
+
+        The folder comes from ``spark.checkpoint.dir``, which on a cluster names
+        storage every executor reaches, so a lost executor costs no recompute of
+        the plan behind it.  Writing Parquet computes the input once (an RDD
+        checkpoint would compute it twice unless cached).
+        """
+        from ..session import new_output_dir
+
+        out = new_output_dir(self.spark, "stage")
+        df.write.mode("errorifexists").parquet(out)
+        return self.spark.read.parquet(out)
 
 
 def empty_like(spark: SparkSession, ddl: str) -> DataFrame:

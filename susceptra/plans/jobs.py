@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.aggregates import exact_median_1dp
-from ..operators import clean, quality, resistance, signatures, summary, susceptibility, timeline, views
+from ..operators import clean, facets, quality, resistance, signatures, summary, susceptibility, timeline, views
 from ..session import new_output_dir
 from .derived import Derived
 
@@ -397,3 +397,38 @@ def susc_results_50_wt(spark: SparkSession, root: str) -> DataFrame:
     view = views.susc_results_view(d.susc_results, d.unlinked)
     classes = views.isolate_classes(d.t.isolates, d.t.variants)
     return views.results_50_wt(view, classes, d.types)
+
+
+# -- summary lattice and facets ----------------------------------------------------
+
+def summary_lattice(spark: SparkSession, root: str) -> DataFrame:
+    """All 70 grouping sets of the results with study, subject, sample and experiment counts."""
+    return Derived(spark, root).lattice
+
+
+def isolate_aggregates(spark: SparkSession, root: str) -> DataFrame:
+    """The spike-signature slice of the lattice: one row per signature with display, variant, type.
+
+    Every signature of a measured pair is a group of that slice, so the slice is
+    read straight from the signature dimension without building the lattice.
+    """
+    d = Derived(spark, root)
+    return d.signature_dim.select(
+        F.lit("S").alias("gene"), "iso_aggkey", "iso_agg_display", "var_name", "iso_type"
+    )
+
+
+def facet_filters(spark: SparkSession, root: str) -> DataFrame:
+    """Observed filter combinations of the 32 filter shapes."""
+    return Derived(spark, root).facet_filters
+
+
+def facet_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Nine ordered facet count lists per filter combination."""
+    return Derived(spark, root).facet_counts
+
+
+def facet_document_export(spark: SparkSession, root: str) -> DataFrame:
+    """Facet documents written as (path, params, document) under a new shared folder, read back."""
+    docs = facets.facet_documents(Derived(spark, root).facet_counts)
+    return _write_and_read(spark, docs, "facet_documents")
