@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from ..functions.aggregates import exact_median_1dp
 from ..operators import clean, facets, quality, resistance, signatures, summary, susceptibility, timeline, views
 from ..session import new_output_dir
+from . import build
+from ..sources import export
+from ..sources.tables import STUDY_TABLES, table_path
 from .derived import Derived
 
 
@@ -196,9 +199,20 @@ def evidence_articles(spark: SparkSession, root: str) -> DataFrame:
     ).distinct()
 
 
+def spike_evidence(d: Derived) -> dict[str, DataFrame]:
+    """Evidence attributes and citing studies of the called spike mutations."""
+    calls = d.spike_calls
+    articles = resistance.fold_articles(d.spike_single, d.mutations, "S").unionByName(
+        resistance.invivo_articles(d.emergent, "S")
+    ).distinct()
+    return {
+        "attributes": resistance.publish(d.spike_fold.unionByName(d.spike_invivo), calls),
+        "articles": articles.join(calls, ["gene", "position", "amino_acid"], "left_semi"),
+    }
+
+
 def published_evidence(spark: SparkSession, root: str) -> DataFrame:
-    d = Derived(spark, root)
-    return resistance.publish(d.spike_fold.unionByName(d.spike_invivo), d.spike_calls)
+    return spike_evidence(Derived(spark, root))["attributes"]
 
 
 # -- data quality -------------------------------------------------------------------
@@ -305,9 +319,8 @@ def warn_unused_plasma(spark: SparkSession, root: str) -> DataFrame:
     return quality.warn_unused_plasma(d.t.subject_plasma, d.potency)
 
 
-def validation_report(spark: SparkSession, root: str) -> DataFrame:
+def run_checks(d: Derived) -> DataFrame:
     """Every key, domain, row, timeline and coverage rule, all violations together."""
-    d = Derived(spark, root)
     return quality.union_all([
         quality.check_keys(_key_tables(d)),
         quality.check_foreign_keys(_foreign_refs(d)),
@@ -324,6 +337,11 @@ def validation_report(spark: SparkSession, root: str) -> DataFrame:
     ])
 
 
+def validation_report(spark: SparkSession, root: str) -> DataFrame:
+    """Every key, domain, row, timeline and coverage rule, all violations together."""
+    return run_checks(Derived(spark, root))
+
+
 # -- experiment counts ----------------------------------------------------------------
 
 def experiments_by_study(spark: SparkSession, root: str) -> DataFrame:
@@ -432,3 +450,60 @@ def facet_document_export(spark: SparkSession, root: str) -> DataFrame:
     """Facet documents written as (path, params, document) under a new shared folder, read back."""
     docs = facets.facet_documents(Derived(spark, root).facet_counts)
     return _write_and_read(spark, docs, "facet_documents")
+
+
+# -- sources, builds and releases -------------------------------------------------------
+
+def snapshot_export(spark: SparkSession, root: str, redacted=("genbank_accn", "sra_accn")) -> DataFrame:
+    """Isolates as landed, one row per iso_name, accession columns redacted; written and read back."""
+    snap = export.snapshot(Derived(spark, root).t.isolates, ["iso_name"], redacted)
+    return _write_and_read(spark, snap, "isolates_snapshot")
+
+
+def last_update_stamp(spark: SparkSession, root: str) -> DataFrame:
+    """The newest modification time among the study table files."""
+    return export.last_update(spark, [table_path(root, n) for n in STUDY_TABLES])
+
+
+def read_study_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Rows read and rows rejected by the declared types, per study table."""
+    return export.read_counts(spark, root)
+
+
+def normalize_study_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned copies of all study tables plus derived treatments and subjects (manifest)."""
+    return build.normalize(spark, root).manifest()
+
+
+def build_derived_database(spark: SparkSession, root: str) -> DataFrame:
+    """The whole derived database and its check results, stage by stage (manifest)."""
+    b, _ = build.derive_database(spark, root)
+    return b.manifest()
+
+
+def rebuild_after_stop(spark: SparkSession, root: str) -> DataFrame:
+    """A build stopped after five stages and resumed; the manifest marks read-back stages."""
+    return build.resume_after_stop(spark, root, stop_after=5)
+
+
+def release_export(spark: SparkSession, root: str) -> DataFrame:
+    """Full, slim and resistance-only editions with accession columns redacted (manifest)."""
+    return build.release(spark, root)
+
+
+def slim_extract(spark: SparkSession, root: str) -> DataFrame:
+    """The slim edition: referenced articles and antibodies, spike mutations only (manifest)."""
+    d = Derived(spark, root)
+    tables = {name: d.t.get(name) for name in STUDY_TABLES}
+    tables["isolate_mutations"] = d.mutations
+    tables["invivo_selection_results"] = d.emergent
+    slim = export.slim_tables(tables, d.susc_results, d.t.rx_antibodies, d.emergent)
+    return export.write_tables(spark, slim, "slim")
+
+
+def resistance_extract(spark: SparkSession, root: str) -> DataFrame:
+    """The resistance-only edition: calls, evidence, antibodies and cited articles (manifest)."""
+    d = Derived(spark, root)
+    ev = spike_evidence(d)
+    tabs = export.resistance_tables(d.t.articles, d.t.antibodies, d.spike_calls, ev["attributes"], ev["articles"])
+    return export.write_tables(spark, tabs, "resistance")
