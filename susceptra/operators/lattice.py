@@ -55,10 +55,13 @@ def _s(c) -> Column:
 
 
 def keyed_results(results: DataFrame) -> DataFrame:
-    """Results with ``ek`` (result key text) and ``sk`` (study + group), count null as 1."""
-    key = F.concat_ws(KEY_SEP, *[F.coalesce(F.col(c), F.lit("")) for c in RESULT_KEY])
+    """Results with a row id ``ek``, ``sk`` (study + group) and the count ``n`` (null read as 1).
+
+    Results are unique on their key, so a compact generated id stands for the
+    key; the caller writes this table once, which fixes the ids.
+    """
     return results.select(
-        key.alias("ek"),
+        F.monotonically_increasing_id().alias("ek"),
         F.concat_ws(KEY_SEP, "ref_name", F.coalesce(F.col("rx_group"), F.lit(""))).alias("sk"),
         "ref_name", "rx_name", "rx_group", "rx_type", "control_iso_name", "iso_name",
         F.coalesce(F.col("cumulative_count").cast("bigint"), F.lit(1).cast("bigint")).alias("n"),
@@ -88,28 +91,50 @@ def _rx_row(df: DataFrame, dim: str | None, rx_type, rx_val, subj: bool = False)
     return df.select(*cols)
 
 
+def member_sets(rx_antibodies: DataFrame) -> DataFrame:
+    """(ref_name, rx_name, member_set): the sorted distinct member antibodies of a treatment."""
+    return rx_antibodies.select("ref_name", "rx_name", "ab_name").distinct().groupBy("ref_name", "rx_name").agg(
+        F.array_join(F.array_sort(F.collect_list("ab_name")), "\u0001").alias("member_set")
+    )
+
+
+def set_labels(sets: DataFrame, any_labels: DataFrame) -> DataFrame:
+    """(member_set, label): the labels a treatment gains depend only on its members.
+
+    Both columns come from the antibody catalog's combinations, so the table
+    stays bounded however many studies use them.
+    """
+    return any_labels.join(sets, ["ref_name", "rx_name"]).select(
+        "member_set", F.col("antibody_names").alias("label")
+    ).distinct()
+
+
 def treatment_options(
     keyed: DataFrame,
-    members: DataFrame,
+    sets: DataFrame,
     rx_antibodies: DataFrame,
     antibodies: DataFrame,
     cocktails: DataFrame,
-    any_labels: DataFrame,
 ) -> DataFrame:
-    """Per result: its non-plasma treatment options (none, rx_type and antibody labels)."""
+    """Per result: its non-plasma treatment options.
+
+    These are none, rx_type, each member antibody, the cocktail label and, for
+    the shared-antibody labels, the member set (expanded to labels only after
+    aggregation, see :func:`lattice_counts`).
+    """
     base = keyed.select("ek", "ref_name", "rx_name", "rx_type")
     ab_members = rx_antibodies.select("ref_name", "rx_name", "ab_name").distinct()
     # antibodies is a fixed catalog (tens of rows): broadcasting it is bounded.
     catalog = F.broadcast(antibodies.select("ab_name"))
     indiv = base.join(ab_members, ["ref_name", "rx_name"]).join(catalog, "ab_name")
     names = base.join(cocktails.select("ref_name", "rx_name", "antibody_names"), ["ref_name", "rx_name"])
-    anyl = base.join(any_labels.select("ref_name", "rx_name", "antibody_names"), ["ref_name", "rx_name"])
+    by_set = base.join(sets, ["ref_name", "rx_name"])
     return (
         _rx_row(base, None, None, None)
         .unionByName(_rx_row(base, "rx_type", F.col("rx_type"), None))
         .unionByName(_rx_row(indiv, "antibody:indiv", "antibody", F.col("ab_name")))
         .unionByName(_rx_row(names, "antibody", "antibody", F.col("antibody_names")))
-        .unionByName(_rx_row(anyl, "antibody:any", "antibody", F.col("antibody_names")))
+        .unionByName(_rx_row(by_set, "antibody:any", "antibody", F.col("member_set")))
         .distinct()
     )
 
@@ -221,18 +246,29 @@ def lattice_counts(
     plasma_opts: DataFrame,
     donors: DataFrame,
     iso_opts: DataFrame,
+    labels: DataFrame,
 ) -> DataFrame:
-    """Measures per (grouping set, group), on the compact group columns."""
+    """Measures per (grouping set, group), on the compact group columns.
+
+    A treatment sharing a popular antibody gains hundreds of shared-antibody
+    labels, so those groups are first counted per member set and only then
+    expanded to labels: results split cleanly by member set, so sample and
+    experiment sums add up across the sets of a label, while studies and
+    subjects keep their distinct keys through the expansion.
+    """
     facts = keyed.select("ek", "ref_name", "sk", "n")
-    rx_all = rx_opts.unionByName(plasma_opts.drop("subj_key", "subj_n"))
-    # studies, samples and experiments: one entry each per (group, result)
+    rx_all = rx_opts.unionByName(plasma_opts.drop("subj_key", "subj_n")).distinct()
+    # every (result, group) pair once: results are unique on their key, so
+    # experiments add up directly; samples and studies go through distinct keys
     per_result = _with_article(facts.join(rx_all, "ek").join(iso_opts, "ek"))
-    measure = F.explode(F.array(
-        F.struct(F.lit("studies").alias("m"), F.col("ref_name").alias("k"), F.lit(1).cast("bigint").alias("w")),
-        F.struct(F.lit("samples").alias("m"), F.col("sk").alias("k"), F.col("n").alias("w")),
-        F.struct(F.lit("experiments").alias("m"), F.col("ek").alias("k"), F.col("n").alias("w")),
-    )).alias("e")
-    result_entries = per_result.select(*_group(per_result), measure)
+    grouped = per_result.select(*_group(per_result), F.col("ref_name").alias("study"), "sk", "n")
+    experiments = grouped.groupBy(*GROUP_COLS).agg(F.sum("n").alias("w")).select(
+        *GROUP_COLS, F.lit("experiments").alias("m"), F.lit(None).cast("string").alias("k"), "w"
+    )
+    samples = grouped.select(*GROUP_COLS, F.lit("samples").alias("m"), F.col("sk").alias("k"), F.col("n").alias("w"))
+    studies = grouped.select(
+        *GROUP_COLS, F.lit("studies").alias("m"), F.col("study").alias("k"), F.lit(1).cast("bigint").alias("w")
+    )
     # subjects: donors of the plasma dimension itself, or of the treatment when
     # a virus dimension is grouped without a plasma dimension
     own = _with_article(facts.join(plasma_opts, "ek").join(iso_opts, "ek"))
@@ -241,14 +277,36 @@ def lattice_counts(
         .join(iso_opts.where(F.col("iso_dim").isNotNull()), "ek")
         .join(donors, "ek")
     )
-    subj = F.struct(F.lit("subjects").alias("m"), F.col("subj_key").alias("k"), F.col("subj_n").alias("w")).alias("e")
-    subject_entries = own.select(*_group(own), subj).unionByName(through.select(*_group(through), subj))
-    entries = result_entries.unionByName(subject_entries).select(*GROUP_COLS, "e.m", "e.k", "e.w").distinct()
+    subj = [F.lit("subjects").alias("m"), F.col("subj_key").alias("k"), F.col("subj_n").alias("w")]
+    subjects = own.select(*_group(own), *subj).unionByName(through.select(*_group(through), *subj))
+    keys = samples.unionByName(studies).unionByName(subjects).distinct()
+
+    by_set = F.coalesce(F.col("rx_dim") == F.lit("antibody:any"), F.lit(False))
+    additive = F.col("m") == F.lit("samples")
+    set_sums = keys.where(by_set & additive).unionByName(experiments.where(by_set)).groupBy(
+        *GROUP_COLS, "m"
+    ).agg(F.sum("w").alias("w"))
+    set_keys = keys.where(by_set & ~additive)
+    lab = labels.select(F.col("member_set").alias("rx_val"), "label")
+
+    def relabel(df: DataFrame) -> DataFrame:
+        return df.join(lab, "rx_val").withColumn("rx_val", F.col("label")).drop("label")
+
+    label_sums = relabel(set_sums).groupBy(*GROUP_COLS, "m").agg(F.sum("w").alias("w")).select(
+        *GROUP_COLS, "m", F.lit(None).cast("string").alias("k"), "w"
+    )
+    label_keys = relabel(set_keys).select(*GROUP_COLS, "m", "k", "w").distinct()
+    rows = (
+        keys.where(~by_set)
+        .unionByName(experiments.where(~by_set))
+        .unionByName(label_keys)
+        .unionByName(label_sums)
+    )
 
     def total(m: str) -> Column:
         return F.sum(F.when(F.col("m") == F.lit(m), F.col("w")))
 
-    return entries.groupBy(*GROUP_COLS).agg(
+    return rows.groupBy(*GROUP_COLS).agg(
         F.count(F.when(F.col("m") == F.lit("studies"), F.lit(1))).cast("bigint").alias("num_studies"),
         total("subjects").alias("num_subjects"),
         total("samples").alias("num_samples"),

@@ -209,13 +209,15 @@ class Derived:
             signatures.signature_dimension(pair_sigs, self.mutations, self.t.isolates, self.ignored)
         )
         save = self.checkpointed
+        sets = save(lattice.member_sets(self.t.rx_antibodies))
         counts = lattice.lattice_counts(
             keyed,
-            save(lattice.treatment_options(keyed, members, self.t.rx_antibodies, self.t.antibodies,
-                                           self.cocktails, self.any_labels)),
+            save(lattice.treatment_options(keyed, sets, self.t.rx_antibodies, self.t.antibodies,
+                                           self.cocktails)),
             save(lattice.plasma_options(keyed, members, self.cp, self.vp, self.subjects, self.t.variants)),
             save(lattice.plasma_donors(keyed, members, self.plasma, self.subjects)),
             save(lattice.virus_options(keyed, pair_sigs, sig_dim, self.t.isolates)),
+            save(lattice.set_labels(sets, self.any_labels)),
         )
         return lattice.describe(
             counts, self.cocktails, self.t.antibodies, self.t.variants, sig_dim,
