@@ -162,3 +162,76 @@ def assign_severity(infections: DataFrame, episodes: DataFrame) -> DataFrame:
     return i.join(e, cond, "left").groupBy(*cols, "_copy").agg(
         F.max_by("_sev", F.struct("start_date", "end_date")).alias("_found")
     ).select(*[c for c in cols if c != "severity"], F.coalesce(F.col("_found"), own).alias("severity"))
+
+
+# Dose events of a legacy log that carry the subject's vaccine.
+DOSE_EVENTS = (
+    "1st dose", "1st dose isolation", "2nd dose", "2nd dose isolation",
+    "2nd dose saliva isolation", "3rd dose", "3rd dose isolation",
+)
+
+
+def merge_plasma_lists(cp_list: DataFrame, vp_list: DataFrame, patient_treatments: DataFrame) -> DataFrame:
+    """Convalescent and vaccinee plasma lists as one list, with each treatment's donor.
+
+    Lists carry ref_name, rx_name, collection_date and cumulative_group;
+    ``patient_treatments`` maps (ref_name, rx_name) to patient_name.  A treatment
+    without a donor keeps a null patient.
+    """
+    cols = ["ref_name", "rx_name", "collection_date", "cumulative_group"]
+    donors = patient_treatments.groupBy("ref_name", "rx_name").agg(F.max("patient_name").alias("patient_name"))
+    return cp_list.select(*cols).unionByName(vp_list.select(*cols)).join(
+        donors, ["ref_name", "rx_name"], "left"
+    ).select("ref_name", "rx_name", "patient_name", "collection_date", "cumulative_group")
+
+
+def propagate_vaccine_names(
+    history: DataFrame, vp_list: DataFrame, patient_treatments: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Copy each patient's vaccine onto their dose events, and report what does not fit.
+
+    A patient's vaccine comes from their vaccinee plasma rows.  Problems: a
+    plasma row naming no vaccine, a treatment with no patient, a patient with
+    several vaccine names (their doses stay unnamed), a dose with no known
+    vaccine, and a patient with a vaccine but no dose event.
+    """
+    named = vp_list.where(~_blank("vaccine_name"))
+    rx_patient = patient_treatments.select("ref_name", "rx_name", "patient_name").distinct()
+    with_pt = named.join(rx_patient, ["ref_name", "rx_name"], "left")
+    per_patient = with_pt.where(F.col("patient_name").isNotNull()).groupBy("ref_name", "patient_name").agg(
+        F.array_sort(F.collect_set("vaccine_name")).alias("names")
+    )
+    lookup = per_patient.where(F.size("names") == 1).select(
+        F.col("ref_name").alias("_ref"), F.col("patient_name").alias("_pt"), F.col("names")[0].alias("_vaccine")
+    )
+    is_dose_event = F.col("event").isin(*DOSE_EVENTS)
+    h = history.join(
+        lookup, (F.col("ref_name") == F.col("_ref")) & (F.col("subject_name") == F.col("_pt")) & is_dose_event, "left"
+    )
+    updated = h.select(
+        *[F.when(is_dose_event, F.col("_vaccine")).otherwise(F.col(c)).alias(c) if c == "vaccine_name" else F.col(c)
+          for c in history.columns]
+    )
+
+    def problem(df: DataFrame, pt: Column, text: Column) -> DataFrame:
+        return df.select("ref_name", pt.alias("patient_name"), text.alias("problem"))
+
+    doses = history.where(is_dose_event).select("ref_name", F.col("subject_name").alias("patient_name")).distinct()
+    problems = [
+        problem(vp_list.where(_blank("vaccine_name")), F.lit(None).cast("string"),
+                F.concat(F.lit("no vaccine name for treatment "), F.col("rx_name"))),
+        problem(with_pt.where(F.col("patient_name").isNull()), F.lit(None).cast("string"),
+                F.concat(F.lit("no patient for treatment "), F.col("rx_name"))),
+        problem(per_patient.where(F.size("names") > 1), F.col("patient_name"),
+                F.concat(F.lit("several vaccine names: "), F.array_join("names", ", "))),
+        problem(doses.join(lookup.select(F.col("_ref").alias("ref_name"), F.col("_pt").alias("patient_name")),
+                           ["ref_name", "patient_name"], "left_anti"),
+                F.col("patient_name"), F.lit("dose with no known vaccine")),
+        problem(lookup.select(F.col("_ref").alias("ref_name"), F.col("_pt").alias("patient_name")).join(
+            doses, ["ref_name", "patient_name"], "left_anti"), F.col("patient_name"),
+            F.lit("vaccine known but no dose event")),
+    ]
+    out = problems[0]
+    for p in problems[1:]:
+        out = out.unionByName(p)
+    return updated, out

@@ -118,6 +118,50 @@ def check_isolate_timeline(samples: DataFrame, infections: DataFrame) -> DataFra
     )
 
 
+def check_events_followed(
+    infections: DataFrame, vaccines: DataFrame, plasma: DataFrame, samples: DataFrame
+) -> DataFrame:
+    """Infections and doses with no plasma or isolate sample of the subject on or after them.
+
+    One latest-sample date per subject is joined to the events, so the test is a
+    comparison, not a search.  An event without a date has nothing after it.
+    """
+    subject = ["ref_name", "subject_name"]
+    last = (
+        plasma.select(*subject, "collection_date")
+        .unionByName(samples.select(*subject, "collection_date"))
+        .groupBy(*subject)
+        .agg(F.max("collection_date").alias("last_sample"))
+    )
+    parts = []
+    for events, date_col, table, rule in (
+        (infections, "infection_date", "subject_infections", "infection_followed_by_sample"),
+        (vaccines, "vaccination_date", "subject_vaccines", "dose_followed_by_sample"),
+    ):
+        e = events.join(last, subject, "left")
+        bad = e.where(~F.coalesce(F.col(date_col) <= F.col("last_sample"), F.lit(False)))
+        parts.append(violations(
+            bad, rule, "error", table, join_key("ref_name", "subject_name"),
+            F.concat(F.lit(date_col + "="), F.coalesce(F.col(date_col).cast("string"), F.lit("null")),
+                     F.lit(" last_sample="), F.coalesce(F.col("last_sample").cast("string"), F.lit("null"))),
+        ))
+    return parts[0].unionByName(parts[1])
+
+
+def check_rows(variants: DataFrame, results: DataFrame) -> DataFrame:
+    """Row rules: no variant name starts with '_', every result has a treatment type."""
+    bad_var = variants.where(F.col("var_name").startswith("_"))
+    untyped = results.where(F.col("rx_type").isNull())
+    return violations(
+        bad_var, "variant_name", "error", "variants", F.col("var_name"), F.lit("starts with '_'")
+    ).unionByName(violations(
+        untyped, "result_type", "error", "susc_results",
+        join_key("ref_name", "rx_group", "control_iso_name", "iso_name", "potency_type",
+                 "control_assay_name", "assay_name"),
+        F.lit("rx_type is null"),
+    ))
+
+
 def check_isolates_declared(potency: DataFrame, pairs: DataFrame, unpaired: DataFrame | None = None) -> DataFrame:
     """Measured isolates of a study that are in none of its pairs and not declared unpaired."""
     measured = potency.select("ref_name", "iso_name").distinct()

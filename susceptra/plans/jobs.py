@@ -242,6 +242,18 @@ def check_isolate_timeline(spark: SparkSession, root: str) -> DataFrame:
     return quality.check_isolate_timeline(d.samples, d.infections)
 
 
+def check_events_followed(spark: SparkSession, root: str) -> DataFrame:
+    """Infections and doses with no later (or same-day) sample of their subject."""
+    d = Derived(spark, root)
+    return quality.check_events_followed(d.infections, d.vaccinations, d.plasma, d.samples)
+
+
+def check_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Variant names starting with '_' and results without a treatment type."""
+    d = Derived(spark, root)
+    return quality.check_rows(d.t.variants, d.susc_results)
+
+
 def check_isolates_declared(spark: SparkSession, root: str) -> DataFrame:
     d = Derived(spark, root)
     return quality.check_isolates_declared(d.potency, d.t.ref_isolate_pairs)
@@ -329,6 +341,8 @@ def run_checks(d: Derived) -> DataFrame:
         quality.check_dose_order(d.vaccinations),
         quality.check_plasma_timeline(d.plasma, d.infections, d.vaccinations),
         quality.check_isolate_timeline(d.samples, d.infections),
+        quality.check_events_followed(d.infections, d.vaccinations, d.plasma, d.samples),
+        quality.check_rows(d.t.variants, d.susc_results),
         quality.check_isolates_declared(d.potency, d.t.ref_isolate_pairs),
         quality.check_potency_types(d.potency, d.t.rx_antibodies, d.t.subject_plasma),
         quality.check_coverage(susceptibility.uncovered_measurements(d.potency, d.all_results, d.unlinked)),
