@@ -111,3 +111,60 @@ def resolve_mixtures(calls: DataFrame, threshold: float = MIXTURE_PERCENT) -> Da
         F.col("mut_aa").alias("amino_acid"),
         F.lit(None).cast("int").alias("count"), F.lit(None).cast("int").alias("total"),
     )
+
+
+def _report_parts(reports: DataFrame) -> DataFrame:
+    """Name, accession and date of each reported sequence.
+
+    Deep-sequencing reports name a sequence ``<run>.codfreq...``: the run is both
+    the isolate name and its run accession.  Other reports name it
+    ``<isolate>|<accession>|<date>``.
+    """
+    name = F.col("sequence_name")
+    piped = F.split(name, r"\|")
+    return reports.select(
+        "*",
+        F.when(F.col("ngs"), F.split(name, r"\.codfreq")[0]).otherwise(piped[0]).alias("iso_name"),
+        F.when(~F.col("ngs"), F.regexp_replace(F.try_element_at(piped, F.lit(2)), "^EPI_ISL_", "")).alias("gisaid_id"),
+        F.when(~F.col("ngs"), F.try_element_at(piped, F.lit(3))).alias("reported_date"),
+    )
+
+
+def isolates_from_report(reports: DataFrame, variants: DataFrame) -> DataFrame:
+    """Isolate rows of reported sequences, flagging lineages missing from the variants table.
+
+    ``reports``: report, ngs (deep-sequencing report), sequence_name, lineage.
+    """
+    parts = _report_parts(reports)
+    known = variants.select(F.col("var_name").alias("lineage"), F.lit(True).alias("lineage_known"))
+    return parts.join(known, "lineage", "left").select(
+        "iso_name",
+        F.col("lineage").alias("var_name"),
+        F.lit("FALSE").alias("site_directed"),
+        "gisaid_id",
+        F.lit(None).cast("string").alias("genbank_accn"),
+        F.when(F.col("ngs"), F.col("iso_name")).alias("sra_accn"),
+        F.lit("TRUE").alias("expandable"),
+        F.coalesce("lineage_known", F.lit(False)).alias("lineage_known"),
+    )
+
+
+def seed_timelines(reports: DataFrame, ref_name: Column | str) -> DataFrame:
+    """One nasopharyngeal sample per sequence, its lineage as a placeholder subject,
+    and per subject one infection dated before its first sample ('<')."""
+    study = F.col(ref_name) if isinstance(ref_name, str) and ref_name in reports.columns else (
+        ref_name if isinstance(ref_name, Column) else F.lit(ref_name))
+    parts = _report_parts(reports).select(
+        study.alias("ref_name"),
+        F.col("lineage").alias("subject_name"),
+        "iso_name",
+        F.to_date("reported_date").alias("collection_date"),
+    )
+    first = parts.groupBy("ref_name", "subject_name").agg(F.min("collection_date").alias("infection_date"))
+    return parts.join(first, ["ref_name", "subject_name"]).select(
+        "ref_name", "subject_name",
+        F.lit("=").alias("collection_date_cmp"), "collection_date", "iso_name",
+        F.lit("NP").alias("iso_source"), F.lit("FALSE").alias("iso_culture"),
+        F.lit("<").alias("infection_date_cmp"), "infection_date",
+        F.col("subject_name").alias("infected_var_name"),
+    )
