@@ -168,3 +168,79 @@ def seed_timelines(reports: DataFrame, ref_name: Column | str) -> DataFrame:
         F.lit("<").alias("infection_date_cmp"), "infection_date",
         F.col("subject_name").alias("infected_var_name"),
     )
+
+
+# Sample isolation sources as written in sample attributes, and the source code each means.
+ISOLATION_SOURCES = {
+    "nasopharyngeal": "NP",
+    "nasopharyngeal swab": "NP",
+    "endotracheal aspirate": "ETA",
+    "bronchoalveolar lavage": "BAL",
+    "oropharyngeal": "OP",
+    "oropharyngeal swab": "OP",
+    "plasma": "Plasma",
+    "saliva": "Saliva",
+    "stool": "Stool",
+}
+
+
+def sample_attributes(attrs: DataFrame) -> DataFrame:
+    """(accession, attributes map) from long (accession, tag, value, seq) rows.
+
+    A tag given twice for one accession keeps its last value (by ``seq``); rows
+    without a tag or value are skipped.  Grouping is per accession, so a group
+    is one sample's tags.
+    """
+    kept = attrs.where(~(F.col("tag").isNull() | F.col("value").isNull()))
+    last = kept.groupBy("accession", "tag").agg(F.max_by("value", "seq").alias("value"))
+    return last.groupBy("accession").agg(
+        F.map_from_entries(F.collect_list(F.struct("tag", "value"))).alias("attributes")
+    )
+
+
+def enrich_isolates(
+    isolates: DataFrame,
+    mutations: DataFrame,
+    samples: DataFrame,
+    attributes: DataFrame,
+    rename: bool = False,
+) -> dict[str, DataFrame]:
+    """Overwrite sample date, source and location from the attributes of each isolate's accession.
+
+    Isolates are matched by ``genbank_accn`` (run before run accessions move
+    to ``sra_accn``).  A present attribute overwrites; a missing or empty one
+    leaves the value.  Sources are read through :data:`ISOLATION_SOURCES`
+    (ignoring case), unknown ones kept as written.  With ``rename`` the
+    isolate takes the attributes' ``isolate`` name in all three tables.
+    """
+    by_iso = isolates.where(F.col("genbank_accn").isNotNull() & (F.col("genbank_accn") != F.lit(""))).join(
+        attributes.withColumnRenamed("accession", "genbank_accn"), "genbank_accn"
+    ).select("iso_name", "attributes")
+
+    def attr(name: str) -> Column:
+        v = F.col("attributes")[name]
+        return F.when(v != F.lit(""), v)
+
+    src = attr("isolation_source")
+    source = F.coalesce(_lookup(ISOLATION_SOURCES, F.lower(src)), src)
+    new_name = attr("isolate") if rename else F.lit(None).cast("string")
+    s = samples.join(by_iso, "iso_name", "left")
+    out_samples = s.select(*[
+        F.coalesce(attr("collection_date").try_cast(samples.schema[c].dataType) if c == "collection_date"
+                   else (source if c == "iso_source" else attr("geo_loc_name")), F.col(c)).alias(c)
+        if c in ("collection_date", "iso_source", "location") else
+        (F.coalesce(new_name, F.col(c)).alias(c) if c == "iso_name" else F.col(c))
+        for c in samples.columns
+    ])
+    renames = by_iso.select("iso_name", new_name.alias("_new")).where(F.col("_new").isNotNull())
+
+    def renamed(df: DataFrame) -> DataFrame:
+        j = df.join(renames, "iso_name", "left")
+        return j.select(*[F.coalesce("_new", F.col(c)).alias(c) if c == "iso_name" else F.col(c)
+                          for c in df.columns])
+
+    return {
+        "isolates": renamed(isolates) if rename else isolates,
+        "isolate_mutations": renamed(mutations) if rename else mutations,
+        "subject_isolates": out_samples,
+    }
