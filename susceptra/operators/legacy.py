@@ -235,3 +235,26 @@ def propagate_vaccine_names(
     for p in problems[1:]:
         out = out.unionByName(p)
     return updated, out
+
+
+def backfill_limits(potency: DataFrame, assays: DataFrame, groups: DataFrame) -> DataFrame:
+    """Overwrite potency limits and unit from experiment groups.
+
+    ``assays`` maps assay_name to virus_type; ``groups`` holds ref_name,
+    virus_type, potency_type, potency_upper_limit, potency_lower_limit,
+    potency_unit and ``seq`` (file order; a later row of one key wins).  A
+    potency row whose (study, virus type of its assay, potency type) has a
+    group takes all three values, nulls included; other rows are unchanged.
+    """
+    key = ["ref_name", "virus_type", "potency_type"]
+    vals = ["potency_upper_limit", "potency_lower_limit", "potency_unit"]
+    last = groups.groupBy(*key).agg(F.max_by(F.struct(*vals), "seq").alias("_g")).withColumn(
+        "_matched", F.lit(True)
+    )
+    vt = assays.groupBy("assay_name").agg(F.max("virus_type").alias("virus_type"))
+    j = potency.join(vt, "assay_name", "left").join(last, key, "left")
+    return j.select(*[
+        F.when(F.col("_matched"), F.col("_g." + c)).otherwise(F.col(c)).cast(potency.schema[c].dataType).alias(c)
+        if c in vals else F.col(c)
+        for c in potency.columns
+    ])
