@@ -162,6 +162,58 @@ def check_rows(variants: DataFrame, results: DataFrame) -> DataFrame:
     ))
 
 
+# Declared value domains of enumerated columns.
+AMINO_ACIDS = (
+    "A", "C", "D", "E", "F", "G", "H", "I", "K", "L", "M", "N", "P", "Q", "R", "S", "T", "V",
+    "W", "Y", "X", "stop", "del", "ins",
+)
+COMPARATORS = ("=", ">", "<", "~")
+SEVERITIES = ("Asymptomatic", "Mild", "Moderate", "Severe", "Hospitalized", "Non-Hospitalized")
+IMMUNE_STATUSES = ("HIV", "Primary", "Medical", "Unknown", "None")
+ISOLATE_SOURCES = (
+    "NP", "ETA", "BAL", "OP", "LT", "AN", "CNTS", "Respiratory", "Plasma", "Saliva", "Stool",
+    "Sputum", "Throat", "Urine", "Unknown", "Pending",
+)
+POTENCY_TYPES = (
+    "NT50", "NT80", "NT90", "NT100", "IC50", "IC80", "IC90", "IC100", "EC50", "EC90", "RC50",
+    "NC20", "NC", "Ki", "Kcat/Km",
+)
+POTENCY_UNITS = (
+    "ng/ml", "µM", "pM", "nM", "percent", "IU/ml", "s⁻¹µM⁻¹", "s⁻¹M⁻¹", "min⁻¹µM⁻¹", "min⁻¹M⁻¹",
+)
+
+
+def check_domain(df: DataFrame, table: str, column: str, allowed: Sequence[str], key: Column) -> DataFrame:
+    """Values of an enumerated column outside its domain; nulls pass."""
+    bad = df.where(F.col(column).isNotNull() & ~F.col(column).isin(*allowed))
+    return violations(
+        bad, f"domain_{column}", "error", table, key,
+        F.concat(F.lit(column + "="), F.col(column).cast("string")),
+    )
+
+
+def check_domains(
+    potency: DataFrame, mutations: DataFrame, plasma: DataFrame, infections: DataFrame,
+    vaccines: DataFrame, samples: DataFrame,
+) -> DataFrame:
+    """Every enumerated column of the cleaned tables against its declared domain."""
+    subject = join_key("ref_name", "subject_name")
+    parts = [
+        check_domain(potency, "rx_potency", "potency_type", POTENCY_TYPES, join_key(*POTENCY_KEY)),
+        check_domain(potency, "rx_potency", "potency_unit", POTENCY_UNITS, join_key(*POTENCY_KEY)),
+        check_domain(mutations, "isolate_mutations", "amino_acid", AMINO_ACIDS,
+                     join_key("iso_name", "gene", "position")),
+        check_domain(plasma, "subject_plasma", "collection_date_cmp", COMPARATORS, join_key("ref_name", "rx_name")),
+        check_domain(infections, "subject_infections", "infection_date_cmp", COMPARATORS, subject),
+        check_domain(infections, "subject_infections", "severity", SEVERITIES, subject),
+        check_domain(infections, "subject_infections", "immune_status", IMMUNE_STATUSES, subject),
+        check_domain(vaccines, "subject_vaccines", "vaccination_date_cmp", COMPARATORS, subject),
+        check_domain(samples, "subject_isolates", "collection_date_cmp", COMPARATORS, F.col("iso_name")),
+        check_domain(samples, "subject_isolates", "iso_source", ISOLATE_SOURCES, F.col("iso_name")),
+    ]
+    return union_all(parts)
+
+
 def check_isolates_declared(potency: DataFrame, pairs: DataFrame, unpaired: DataFrame | None = None) -> DataFrame:
     """Measured isolates of a study that are in none of its pairs and not declared unpaired."""
     measured = potency.select("ref_name", "iso_name").distinct()

@@ -248,6 +248,12 @@ def check_events_followed(spark: SparkSession, root: str) -> DataFrame:
     return quality.check_events_followed(d.infections, d.vaccinations, d.plasma, d.samples)
 
 
+def check_domains(spark: SparkSession, root: str) -> DataFrame:
+    """Enumerated columns of the cleaned tables outside their declared domains."""
+    d = Derived(spark, root)
+    return quality.check_domains(d.potency, d.mutations, d.plasma, d.infections, d.vaccinations, d.samples)
+
+
 def check_rows(spark: SparkSession, root: str) -> DataFrame:
     """Variant names starting with '_' and results without a treatment type."""
     d = Derived(spark, root)
@@ -343,6 +349,7 @@ def run_checks(d: Derived) -> DataFrame:
         quality.check_isolate_timeline(d.samples, d.infections),
         quality.check_events_followed(d.infections, d.vaccinations, d.plasma, d.samples),
         quality.check_rows(d.t.variants, d.susc_results),
+        quality.check_domains(d.potency, d.mutations, d.plasma, d.infections, d.vaccinations, d.samples),
         quality.check_isolates_declared(d.potency, d.t.ref_isolate_pairs),
         quality.check_potency_types(d.potency, d.t.rx_antibodies, d.t.subject_plasma),
         quality.check_coverage(susceptibility.uncovered_measurements(d.potency, d.all_results, d.unlinked)),
