@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.aggregates import exact_median_1dp
-from ..operators import clean, facets, quality, resistance, signatures, summary, susceptibility, timeline, views
+from ..operators import clean, facets, lineages, quality, resistance, signatures, summary, susceptibility, timeline, views
 from ..session import new_output_dir
 from . import build
 from ..sources import export
@@ -528,3 +528,8 @@ def resistance_extract(spark: SparkSession, root: str) -> DataFrame:
     ev = spike_evidence(d)
     tabs = export.resistance_tables(d.t.articles, d.t.antibodies, d.spike_calls, ev["attributes"], ev["articles"])
     return export.write_tables(spark, tabs, "resistance")
+
+
+def resolve_lineages(spark: SparkSession, root: str) -> DataFrame:
+    """Each variant's lineage with added and removed mutations, or unresolved."""
+    return lineages.resolve_lineages(Derived(spark, root).t.variants)
