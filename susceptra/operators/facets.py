@@ -11,8 +11,10 @@ the other choices in that family would give.
 
 Every count is a lattice row, so a facet list is a lookup, not an aggregation:
 each lattice row is tagged with the facets and filter restrictions it serves
-(one pass, no per-shape queries), the lists are assembled once per (facet,
-restriction) and then joined to the combinations that share that restriction.
+(one pass, no per-shape queries) and the lists are assembled once per (facet,
+restriction).  Published documents point to those shared lists by path rather
+than repeating them: with many combinations per restriction, inline lists would
+multiply the output by the number of combinations sharing each list.
 """
 
 from __future__ import annotations
@@ -235,21 +237,31 @@ def document_path(params: Column) -> Column:
                     F.substring(h, 5, 60), F.lit(".json"))
 
 
-def facet_documents(counts: DataFrame) -> DataFrame:
-    """One JSON document per combination: its parameters and the nine facet objects."""
-    with_params = counts.withColumn("params", params_json())
-    as_map = F.map_from_entries(F.transform(
-        "counts", lambda x: F.struct(x["key"], x["num_experiments"])
-    ))
-    grouped = with_params.groupBy("params").agg(
-        F.map_from_entries(F.collect_list(F.struct("facet", as_map.alias("m")))).alias("facets")
-    )
-    doc = F.struct(
-        F.from_json("params", "map<string,string>").alias("params"),
-        *[F.col("facets")[name].alias(name) for name in FACET_NAMES],
-    )
-    return grouped.select(
-        document_path(F.col("params")).alias("path"),
-        "params",
-        F.to_json(doc).alias("document"),
+def facet_fragments(lists: DataFrame) -> DataFrame:
+    """Each distinct facet list once, as JSON at a path derived from its (facet, restriction).
+
+    Documents of different filter combinations share most of their lists
+    (every combination of one treatment shares that treatment's study list),
+    so lists are written once and documents point to them.
+    """
+    as_map = F.map_from_entries(F.transform("counts", lambda x: F.struct(x["key"], x["num_experiments"])))
+    return lists.select(
+        "facet", "qkey",
+        document_path(F.concat_ws("\n", F.col("facet"), F.col("qkey"))).alias("fragment"),
+        F.to_json(as_map).alias("list"),
     )
+
+
+def facet_documents(filters: DataFrame) -> DataFrame:
+    """One JSON document per combination: its parameters and, per facet, the path of its list.
+
+    Every reference is computed from the combination itself, so documents need
+    no join or grouping and cost one pass over the combinations.
+    """
+    refs = []
+    for name, family, *_ in FACETS:
+        kept = {p: F.col(p) for p in PARAM_NAMES if FAMILY[p] != family}
+        refs.append(document_path(F.concat_ws("\n", F.lit(name), _qkey(kept))).alias(name))
+    params = params_json()
+    doc = F.struct(F.from_json(params, "map<string,string>").alias("params"), *refs)
+    return filters.select(document_path(params).alias("path"), params.alias("params"), F.to_json(doc).alias("document"))

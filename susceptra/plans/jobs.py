@@ -468,9 +468,20 @@ def facet_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def facet_document_export(spark: SparkSession, root: str) -> DataFrame:
-    """Facet documents written as (path, params, document) under a new shared folder, read back."""
-    docs = facets.facet_documents(Derived(spark, root).facet_counts)
-    return _write_and_read(spark, docs, "facet_documents")
+    """Facet lists and documents written under one new shared folder; returns the documents.
+
+    ``<folder>/lists`` holds (facet, qkey, fragment, list) once per distinct
+    list, ``<folder>/documents`` holds (path, params, document) per
+    combination, each document naming its nine lists by fragment path.
+    """
+    from ..session import new_output_dir
+
+    d = Derived(spark, root)
+    lists = facets.facet_lists(facets.facet_entries(d.lattice_saved))
+    out = new_output_dir(spark, "facet_documents")
+    facets.facet_fragments(lists).write.mode("errorifexists").parquet(f"{out}/lists")
+    facets.facet_documents(d.facet_filters).write.mode("errorifexists").parquet(f"{out}/documents")
+    return spark.read.parquet(f"{out}/documents")
 
 
 # -- sources, builds and releases -------------------------------------------------------

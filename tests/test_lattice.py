@@ -193,15 +193,27 @@ def test_filter_shapes():
         assert len(fams) == len(set(fams))
 
 
-def test_document_paths_and_params(built):
-    d, _, _ = built
-    docs = facets.facet_documents(d.facet_counts).limit(20).collect()
+def test_documents_point_to_their_lists(built):
     import hashlib
     import json
 
+    d, _, _ = built
+    docs = facets.facet_documents(d.facet_filters).orderBy("path").limit(30).collect()
+    lists = facets.facet_lists(facets.facet_entries(d.lattice_saved))
+    fragments = {r["fragment"]: json.loads(r["list"]) for r in facets.facet_fragments(lists).collect()}
+    counts = d.facet_counts
     for r in docs:
         h = hashlib.sha256(r["params"].encode()).hexdigest()
         assert r["path"] == f"{h[:2]}/{h[2:4]}/{h[4:64]}.json"
         doc = json.loads(r["document"])
         assert list(doc) == ["params"] + facets.FACET_NAMES
         assert doc["params"] == json.loads(r["params"])
+        p = doc["params"]
+        cond = " AND ".join(
+            f"{c} = '{p[facets.CAMEL[c]]}'" if facets.CAMEL[c] in p else f"{c} IS NULL" for c in facets.PARAM_NAMES
+        ) if "'" not in r["params"] else None
+        if cond is None:
+            continue
+        for row in counts.where(cond).collect():
+            want = {c["key"]: c["num_experiments"] for c in row["counts"]}
+            assert fragments.get(doc[row["facet"]], {}) == want
