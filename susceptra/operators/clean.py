@@ -418,7 +418,7 @@ WHERE ref_name IS NOT NULL AND subject_name IS NOT NULL
 """
 
 
-# SQL fragments (DuckDB) for the cleaned tables, shared by the reference queries.
+# SQL fragments (DuckDB) for the cleaned tables, shared by the reference SQL statements.
 CLEANED_CTES = """
 pot AS (
   SELECT ref_name, rx_name, iso_name, NULLIF(section, '') AS section, assay_name,

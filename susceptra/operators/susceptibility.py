@@ -6,7 +6,7 @@ control side joins on (study, control isolate, treatment, type, unit).  Every
 join key carries the study *and* the isolate or treatment, so neither the hot
 study nor the shared control isolates put all their rows behind one key; AQE
 splits any skewed partition that remains and broadcasts sides that turn out
-small at run time.  Correlated EXISTS tests of the reference become per-group
+small at run time.  Tests that SQL would write as correlated EXISTS are per-group
 facts computed once (assay sets, preferred-control flags) and joined as columns.
 """
 

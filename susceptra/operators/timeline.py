@@ -2,9 +2,9 @@
 
 Each subject's infections, plasma samples and doses are unioned into one event
 stream and sorted once per subject (a window partitioned by the subject key).
-Running "last non-null" values give the latest earlier infection or dose; this
-replaces the reference's anti self-joins ("no later row exists") with a single
-sort, and it never pairs every sample with every event.  On one date the order
+Running "last non-null" values give the latest earlier infection or dose; one
+sort per subject does what an anti self-join ("no later row exists") would, and
+it never pairs every sample with every event.  On one date the order
 is infection, sample, dose, so a same-day infection counts as "on or before"
 while a same-day dose does not count as "strictly before".
 """
