@@ -448,3 +448,22 @@ vac AS (
   FROM subject_vaccines WHERE vaccination_date IS NOT NULL
 )
 """
+
+
+def flag_ace2_contacts(binding: DataFrame, contacts: DataFrame) -> DataFrame:
+    """Binding-scan rows with blank scores nulled and ``ace2_contact`` set by position.
+
+    ``contacts`` lists positions with a contact flag; a position counts when its
+    flag reads as true (``TRUE``, ``true``, ``yes``, ``1``).  The flagged
+    positions lie within one protein, so the list is bounded by its length.
+    """
+    flag = F.lower(F.trim(F.col("ace2_contact").cast("string"))).isin("true", "yes", "1")
+    positions = contacts.where(flag).select("position").distinct().withColumn("_contact", F.lit(True))
+    blank_null = [
+        F.when(is_blank(c), F.lit(None).cast("string")).otherwise(F.col(c).cast("string")).alias(c)
+        for c in ("ace2_binding", "expression")
+    ]
+    keep = [c for c in binding.columns if c not in ("ace2_binding", "expression", "ace2_contact")]
+    return binding.join(F.broadcast(positions), "position", "left").select(
+        *keep, *blank_null, F.coalesce(F.col("_contact"), F.lit(False)).alias("ace2_contact")
+    )
