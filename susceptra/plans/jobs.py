@@ -38,30 +38,37 @@ def clean_isolates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_mutations(spark: SparkSession, root: str) -> DataFrame:
+    """Mutations with gene aliases and polyprotein positions mapped, del/ins/stop recoded."""
     return Derived(spark, root).mutations
 
 
 def clean_plasma(spark: SparkSession, root: str) -> DataFrame:
+    """Plasma samples with the subject defaulting to the treatment and comparators to '='."""
     return Derived(spark, root).plasma
 
 
 def clean_infections(spark: SparkSession, root: str) -> DataFrame:
+    """Infections with an unknown-variant default, '=' comparators and empty text as null."""
     return Derived(spark, root).infections
 
 
 def clean_vaccinations(spark: SparkSession, root: str) -> DataFrame:
+    """Doses with '=' comparators and empty text as null."""
     return Derived(spark, root).vaccinations
 
 
 def clean_subject_isolates(spark: SparkSession, root: str) -> DataFrame:
+    """In-vivo samples with source 'Pending', culture false and '=' comparators by default."""
     return Derived(spark, root).samples
 
 
 def derive_treatments(spark: SparkSession, root: str) -> DataFrame:
+    """Every (study, treatment) named by the antibody and plasma tables."""
     return Derived(spark, root).treatments
 
 
 def derive_subjects(spark: SparkSession, root: str) -> DataFrame:
+    """Subjects with a plasma or isolate sample, with default attributes."""
     d = Derived(spark, root)
     return clean.derive_subjects(d.plasma, d.samples)
 
@@ -69,18 +76,22 @@ def derive_subjects(spark: SparkSession, root: str) -> DataFrame:
 # -- timelines ----------------------------------------------------------------
 
 def convalescent_plasma(spark: SparkSession, root: str) -> DataFrame:
+    """Plasma without an earlier dose, with its latest infection on or before collection."""
     return Derived(spark, root).cp
 
 
 def vaccinee_plasma(spark: SparkSession, root: str) -> DataFrame:
+    """Plasma with its latest dose strictly before collection, regimen and latest infection."""
     return Derived(spark, root).vp
 
 
 def vaccine_regimens(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct vaccine regimens reached by plasma samples, with sample counts."""
     return timeline.vaccine_regimens(Derived(spark, root).vp)
 
 
 def emergent_mutations(spark: SparkSession, root: str) -> DataFrame:
+    """Mutations first seen in a patient's later sample, per infection."""
     return Derived(spark, root).emergent
 
 
@@ -94,14 +105,17 @@ PAIR_FOLD_COLUMNS = [
 
 
 def pair_fold_results(spark: SparkSession, root: str) -> DataFrame:
+    """Censored fold changes of declared isolate pairs measured by the same treatment."""
     return Derived(spark, root).linked.select(*PAIR_FOLD_COLUMNS)
 
 
 def classify_treatments(spark: SparkSession, root: str) -> DataFrame:
+    """Each treatment labelled antibody, conv-plasma or vacc-plasma by the first matching rule."""
     return Derived(spark, root).types
 
 
 def drop_inactive_antibodies(spark: SparkSession, root: str) -> DataFrame:
+    """Linked results without antibody rows that failed on the control or both sides."""
     return Derived(spark, root).active_linked.select(
         "ref_name", "rx_name", "rx_type", "control_iso_name", "iso_name", "potency_type",
         "control_assay_name", "assay_name", "fold_cmp", "fold", "ineffective",
@@ -109,6 +123,7 @@ def drop_inactive_antibodies(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unlinked_measurements(spark: SparkSession, root: str) -> DataFrame:
+    """Plasma measurements with no paired isolate measured by their treatment, plus orphans."""
     return Derived(spark, root).unlinked
 
 
@@ -120,44 +135,53 @@ COHORT_COLUMNS = [
 
 
 def cohort_fold_results(spark: SparkSession, root: str) -> DataFrame:
+    """Fold changes between pooled cohorts of unlinked plasma."""
     return Derived(spark, root).cohort.select(*COHORT_COLUMNS)
 
 
 def susceptibility_results(spark: SparkSession, root: str) -> DataFrame:
+    """Linked and cohort results, classified, inactive antibodies dropped."""
     return Derived(spark, root).susc_results
 
 
 # -- signatures -----------------------------------------------------------------
 
 def mutation_signature(spark: SparkSession, root: str) -> DataFrame:
+    """Canonical per-gene mutation signature of each isolate."""
     return Derived(spark, root).signatures
 
 
 def isolate_pair_signatures(spark: SparkSession, root: str) -> DataFrame:
+    """Target signatures of each measured isolate pair for S, _3CLpro and RdRP."""
     return Derived(spark, root).pair_signatures
 
 
 def mutation_display(spark: SparkSession, root: str) -> DataFrame:
+    """Readable spike mutation list per isolate, 'Wildtype' when empty."""
     d = Derived(spark, root)
     return signatures.mutation_display(d.t.isolates, d.mutations)
 
 
 def signature_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """Per spike signature: union of mutations, display, variant and single position."""
     d = Derived(spark, root)
     return signatures.signature_dimension(d.pair_signatures, d.mutations, d.t.isolates, d.ignored)
 
 
 def single_mutation_isolates(spark: SparkSession, root: str) -> DataFrame:
+    """Isolates whose spike signature holds exactly one mutation."""
     return signatures.single_mutation_isolates(Derived(spark, root).signatures)
 
 
 def cocktail_names(spark: SparkSession, root: str) -> DataFrame:
+    """Display name, order and visibility of each antibody treatment."""
     return Derived(spark, root).cocktails.select(
         "ref_name", "rx_name", "antibody_names", "antibody_order", "visible"
     )
 
 
 def cocktail_any_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Each antibody treatment with the labels of treatments sharing an antibody."""
     d = Derived(spark, root)
     return signatures.cocktail_any_labels(d.t.rx_antibodies, d.cocktails)
 
@@ -181,18 +205,22 @@ def entry_single_mutation_antibody_escape(spark: SparkSession, root: str) -> Dat
 
 
 def median_antibody_fold(spark: SparkSession, root: str) -> DataFrame:
+    """Median fold per spike mutation and panel antibody (FOLD evidence)."""
     return Derived(spark, root).spike_fold
 
 
 def invivo_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Summed in-vivo emergence counts per spike mutation (INVIVO evidence)."""
     return Derived(spark, root).spike_invivo
 
 
 def call_spike_resistance(spark: SparkSession, root: str) -> DataFrame:
+    """Spike mutations with a median fold of at least 5 for some panel antibody."""
     return Derived(spark, root).spike_calls
 
 
 def evidence_articles(spark: SparkSession, root: str) -> DataFrame:
+    """Studies contributing fold and in-vivo evidence to each spike mutation."""
     d = Derived(spark, root)
     return resistance.fold_articles(d.spike_single, d.mutations, "S").unionByName(
         resistance.invivo_articles(d.emergent, "S")
@@ -212,6 +240,7 @@ def spike_evidence(d: Derived) -> dict[str, DataFrame]:
 
 
 def published_evidence(spark: SparkSession, root: str) -> DataFrame:
+    """Evidence attributes of the called spike mutations."""
     return spike_evidence(Derived(spark, root))["attributes"]
 
 
@@ -221,23 +250,28 @@ def published_evidence(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_potency_values(spark: SparkSession, root: str) -> DataFrame:
+    """Measurements whose potency is missing or not positive."""
     return quality.check_potency_values(Derived(spark, root).potency)
 
 
 def check_limits_and_units(spark: SparkSession, root: str) -> DataFrame:
+    """Potencies whose limits or unit do not fit their potency type."""
     return quality.check_limits_and_units(Derived(spark, root).potency)
 
 
 def check_dose_order(spark: SparkSession, root: str) -> DataFrame:
+    """Doses not strictly later than every lower-numbered dose of the subject."""
     return quality.check_dose_order(Derived(spark, root).vaccinations)
 
 
 def check_plasma_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Plasma collected before any infection or dose of its subject."""
     d = Derived(spark, root)
     return quality.check_plasma_timeline(d.plasma, d.infections, d.vaccinations)
 
 
 def check_isolate_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """In-vivo samples collected before any infection of their subject."""
     d = Derived(spark, root)
     return quality.check_isolate_timeline(d.samples, d.infections)
 
@@ -261,11 +295,13 @@ def check_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_isolates_declared(spark: SparkSession, root: str) -> DataFrame:
+    """Measured isolates of a study in none of its pairs."""
     d = Derived(spark, root)
     return quality.check_isolates_declared(d.potency, d.t.ref_isolate_pairs)
 
 
 def check_potency_types(spark: SparkSession, root: str) -> DataFrame:
+    """Antibody measurements not IC* and plasma measurements not NT* or NC*."""
     d = Derived(spark, root)
     return quality.check_potency_types(d.potency, d.t.rx_antibodies, d.t.subject_plasma)
 
@@ -288,6 +324,7 @@ def _key_tables(d: Derived) -> dict:
 
 
 def check_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Primary-key values that occur more than once."""
     return quality.check_keys(_key_tables(Derived(spark, root)))
 
 
@@ -317,10 +354,12 @@ def _foreign_refs(d: Derived) -> list:
 
 
 def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
+    """References to missing parent rows, skipping null parts."""
     return quality.check_foreign_keys(_foreign_refs(Derived(spark, root)))
 
 
 def check_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Measurements that reached no linked or cohort result."""
     d = Derived(spark, root)
     return quality.check_coverage(
         susceptibility.uncovered_measurements(d.potency, d.all_results, d.unlinked)
@@ -328,11 +367,13 @@ def check_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def warn_signature_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Signatures shared by isolates of several variant names."""
     d = Derived(spark, root)
     return quality.warn_signature_conflicts(d.pair_signatures, d.t.isolates)
 
 
 def warn_unused_plasma(spark: SparkSession, root: str) -> DataFrame:
+    """Per study, plasma samples used in no measurement."""
     d = Derived(spark, root)
     return quality.warn_unused_plasma(d.t.subject_plasma, d.potency)
 
@@ -366,72 +407,87 @@ def validation_report(spark: SparkSession, root: str) -> DataFrame:
 # -- experiment counts ----------------------------------------------------------------
 
 def experiments_by_study(spark: SparkSession, root: str) -> DataFrame:
+    """Per study: results, samples and experiments, fan-out counted once."""
     return summary.experiments_by_study(Derived(spark, root).active_linked)
 
 
 def experiments_by_treatment_type(spark: SparkSession, root: str) -> DataFrame:
+    """Per treatment type and in total: studies and experiments."""
     return summary.experiments_by_treatment_type(Derived(spark, root).active_linked)
 
 
 def experiments_by_antibody(spark: SparkSession, root: str) -> DataFrame:
+    """Per member antibody: studies and experiments of antibody results."""
     d = Derived(spark, root)
     return summary.experiments_by_antibody(d.active_linked, d.t.rx_antibodies)
 
 
 def experiments_by_variant(spark: SparkSession, root: str) -> DataFrame:
+    """Per target variant: studies and experiments."""
     d = Derived(spark, root)
     return summary.experiments_by_variant(d.active_linked, d.t.isolates)
 
 
 def unique_weight_sum(spark: SparkSession, root: str) -> DataFrame:
+    """Per study: sample counts over distinct (treatment, count) pairs."""
     return summary.unique_weight_sum(Derived(spark, root).potency)
 
 
 # -- views ------------------------------------------------------------------------------
 
 def merged_spike_deletions(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of adjacent spike deletions merged into one range per isolate."""
     return views.merged_spike_deletions(Derived(spark, root).mutations)
 
 
 def combo_spike_isolates(spark: SparkSession, root: str) -> DataFrame:
+    """Isolates with several spike mutations, with their pattern and count."""
     return views.combo_spike_isolates(Derived(spark, root).mutations)
 
 
 def single_spike_isolates(spark: SparkSession, root: str) -> DataFrame:
+    """Isolates with exactly one spike mutation, 614G and 683G excluded."""
     return views.single_spike_isolates(Derived(spark, root).mutations)
 
 
 def variant_isolate_patterns(spark: SparkSession, root: str) -> DataFrame:
+    """Spike patterns of isolates that have a variant, 614G and 683G kept."""
     d = Derived(spark, root)
     return views.variant_isolate_patterns(d.t.isolates, d.mutations)
 
 
 def isolate_classes(spark: SparkSession, root: str) -> DataFrame:
+    """Isolates classed wild type or not by their variant's flag."""
     d = Derived(spark, root)
     return views.isolate_classes(d.t.isolates, d.t.variants)
 
 
 def wildtype_infected_plasma(spark: SparkSession, root: str) -> DataFrame:
+    """Convalescent plasma whose infecting variant is unknown or wild type."""
     d = Derived(spark, root)
     return views.wildtype_infected_plasma(d.cp, d.t.variants)
 
 
 def antibody_pair_view(spark: SparkSession, root: str) -> DataFrame:
+    """Every unordered pair of distinct member antibodies within a cocktail."""
     d = Derived(spark, root)
     return views.antibody_pair_view(d.t.rx_antibodies, d.t.antibodies)
 
 
 def susc_results_view(spark: SparkSession, root: str) -> DataFrame:
+    """Linked results plus cohort results expanded to their target-side members."""
     d = Derived(spark, root)
     return views.susc_results_view(d.susc_results, d.unlinked)
 
 
 def aggregated_vs_individual_results(spark: SparkSession, root: str) -> DataFrame:
+    """Results flagged by whether their treatment and pair pool several samples."""
     d = Derived(spark, root)
     return views.flag_aggregated(views.susc_results_view(d.susc_results, d.unlinked))
 
 
 def susc_results_50_wt(spark: SparkSession, root: str) -> DataFrame:
+    """50% potency results against wild-type controls with treatment kind attributes."""
     d = Derived(spark, root)
     view = views.susc_results_view(d.susc_results, d.unlinked)
     classes = views.isolate_classes(d.t.isolates, d.t.variants)
