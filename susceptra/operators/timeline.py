@@ -307,3 +307,20 @@ SELECT ref_name, subject_name, infected_var_name, gene, position, amino_acid, co
        infection_date, appearance_date, immune_status, severity
 FROM ranked WHERE rn = 1
 """
+
+
+def after_treatment(emergent: DataFrame, treatments: DataFrame, panel: list[str]) -> DataFrame:
+    """Emergent mutations of subjects who started a panel drug strictly before the mutation appeared.
+
+    ``treatments``: ref_name, subject_name, agent, start_date (end dates are not
+    used).  The earliest panel start per subject is computed once and compared,
+    so no mutation is paired with every treatment.
+    """
+    first = (
+        treatments.where(F.col("agent").isin(*panel) & F.col("start_date").isNotNull())
+        .groupBy("ref_name", "subject_name")
+        .agg(F.min("start_date").alias("_first_start"))
+    )
+    return emergent.join(first, ["ref_name", "subject_name"]).where(
+        F.col("_first_start") < F.col("appearance_date")
+    ).drop("_first_start")
