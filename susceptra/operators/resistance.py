@@ -193,3 +193,22 @@ def pocket_flags(calls: DataFrame, pockets: DataFrame, drugs) -> DataFrame:
 def publish(evidence: DataFrame, calls: DataFrame) -> DataFrame:
     """Restrict evidence (attributes or articles) to called mutations."""
     return evidence.join(calls.select(*MUT), MUT, "left_semi")
+
+
+def median_fitness(
+    results: DataFrame, signatures: DataFrame, mutations: DataFrame, gene: str = "_3CLpro"
+) -> DataFrame:
+    """``FITNESS``: median fold of enzyme-kinetics results per mutation, any agent.
+
+    Only targets with one countable mutation in ``gene`` count, and each raw
+    mutation of such a target in ``gene`` gets the median.
+    """
+    one_mut = signatures.where((F.col("gene") == F.lit(gene)) & (F.col("num_mutations") == 1)).select("iso_name")
+    kinetics = results.where(F.col("rx_type") == F.lit("enzyme-kinetics")).join(one_mut, "iso_name", "left_semi")
+    target_muts = distinct_mutations(mutations).where(F.col("gene") == F.lit(gene))
+    med = kinetics.select("iso_name", "fold").join(target_muts, "iso_name").groupBy(*MUT).agg(
+        exact_median_1dp("fold").alias("median")
+    )
+    return med.where(F.col("median").isNotNull()).select(
+        *MUT, F.lit("FITNESS").alias("col_name"), F.col("median").cast("string").alias("col_value")
+    )

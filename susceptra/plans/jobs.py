@@ -600,3 +600,9 @@ def resistance_extract(spark: SparkSession, root: str) -> DataFrame:
 def resolve_lineages(spark: SparkSession, root: str) -> DataFrame:
     """Each variant's lineage with added and removed mutations, or unresolved."""
     return lineages.resolve_lineages(Derived(spark, root).t.variants)
+
+
+def median_fitness(spark: SparkSession, root: str) -> DataFrame:
+    """Median enzyme-kinetics fold per _3CLpro mutation (FITNESS evidence)."""
+    d = Derived(spark, root)
+    return resistance.median_fitness(d.susc_results, d.signatures, d.mutations)
