@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from susceptra.llm import bpe_codec, token_counts
+from susceptra.llm import bpe_codec, language_id, quality, token_counts, toxicity
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -29,3 +29,18 @@ def bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
     """Size of every document in bytes and tokens, and whether it exceeds the context."""
     return token_counts.context_budget(table(spark, root, "documents"), tokenizer_file(WORD_VOCABULARY))
+
+
+def text_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of every document."""
+    return quality.rate(table(spark, root, "documents"), table(spark, root, "labels"))
+
+
+def text_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity score of every document, disguised words restored."""
+    return toxicity.rate(table(spark, root, "documents"), table(spark, root, "labels"))
+
+
+def text_language(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted language of every document."""
+    return language_id.label(table(spark, root, "documents"))

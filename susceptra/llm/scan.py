@@ -95,24 +95,24 @@ def lowered(data: np.ndarray) -> np.ndarray:
     return np.where((data >= 65) & (data <= 90), data | 32, data).astype(np.uint8)
 
 
-def words(block: Block, data: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end and text number of each run of bytes other than space, tab and line breaks.
-
-    Words never cross texts, even where one text ends and the next begins without white space.
-    """
-    data = block.data if data is None else data
-    solid = np.zeros(len(data) + 2, bool)
-    solid[1:-1] = ~((data == 32) | ((data >= 9) & (data <= 13)))
-    edge = solid[1:] != solid[:-1]
-    first = block.starts[:-1][block.lengths > 0]
-    inner = first[solid[first] & solid[first + 1]]
-    starts = np.flatnonzero(edge & solid[1:])
-    ends = np.flatnonzero(edge & solid[:-1])
+def spans(solid: np.ndarray, block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and text number of each run of bytes marked solid; runs never cross texts."""
+    padded = np.zeros(len(solid) + 2, bool)
+    padded[1:-1] = solid
+    edge = padded[1:] != padded[:-1]
+    starts, ends = np.flatnonzero(edge & padded[1:]), np.flatnonzero(edge & padded[:-1])
+    first = np.unique(block.starts[:-1][block.lengths > 0])
+    inner = first[padded[first] & padded[first + 1]]
     if len(inner):
         starts, ends = np.sort(np.concatenate([starts, inner])), np.sort(np.concatenate([ends, inner]))
     return starts, ends, np.searchsorted(block.starts, starts, "right") - 1
 
 
+def words(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Spans without space, tab and line breaks."""
+    return spans(~((block.data == 32) | ((block.data >= 9) & (block.data <= 13))), block)
+
+
 def shingles(hashes: np.ndarray, owner: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hash and first word of each run of ``size`` words with one owner."""
     n = len(hashes) - size + 1
