@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from susceptra.llm import bpe_codec, language_id, quality, token_counts, toxicity
+from susceptra.llm import bpe_codec, jaccard_join, language_id, quality, token_counts, toxicity
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -44,3 +44,8 @@ def text_toxicity(spark: SparkSession, root: str) -> DataFrame:
 def text_language(spark: SparkSession, root: str) -> DataFrame:
     """Predicted language of every document."""
     return language_id.label(table(spark, root, "documents"))
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents with largely the same word shingles."""
+    return jaccard_join.similar_texts(table(spark, root, "documents"))
