@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from susceptra.llm import bpe_codec, jaccard_join, language_id, quality, token_counts, toxicity
+from susceptra.llm import bpe_codec, decontaminate, jaccard_join, language_id, quality, token_counts, toxicity
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -49,3 +49,8 @@ def text_language(spark: SparkSession, root: str) -> DataFrame:
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents with largely the same word shingles."""
     return jaccard_join.similar_texts(table(spark, root, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Benchmark items found in documents."""
+    return decontaminate.contaminated(table(spark, root, "documents"), table(spark, root, "benchmark"))
