@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from susceptra.llm import bpe_codec, decontaminate, jaccard_join, language_id, quality, token_counts, toxicity
+from susceptra.llm import bpe_codec, decontaminate, jaccard_join, language_id, quality, suffix_dedup, token_counts, toxicity
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -54,3 +54,8 @@ def similar_documents(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Benchmark items found in documents."""
     return decontaminate.contaminated(table(spark, root, "documents"), table(spark, root, "benchmark"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document repeats earlier text."""
+    return suffix_dedup.removal_report(table(spark, root, "documents"))
