@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from susceptra.llm import bpe_codec, decontaminate, jaccard_join, language_id, quality, suffix_dedup, token_counts, toxicity
+from susceptra.llm import bpe_codec, decontaminate, jaccard_join, language_id, near_vectors, quality, suffix_dedup, token_counts, toxicity
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -59,3 +59,8 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """How much of every document repeats earlier text."""
     return suffix_dedup.removal_report(table(spark, root, "documents"))
+
+
+def near_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Near-equal embeddings: links, components and the one to keep of each."""
+    return near_vectors.near_duplicates(table(spark, root, "embeddings"))
