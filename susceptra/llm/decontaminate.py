@@ -7,7 +7,7 @@ A multi-index over fingerprint blocks returns every item within RADIUS bits: wit
 block, and each block's table lists items under all values that near.  The exact
 similarity, shared over combined shingles counted with repetition, decides.
 
-A window needs SIMILARITY of its shingles in the benchmark to match at all, so
+A window can only match if SIMILARITY of its shingles stand in items of its size, so
 others are not fingerprinted.  Words are lower-cased in A-Z.  Null, empty and blank
 texts and items match nothing; items of fewer than five words are one shingle and
 must stand in the text exactly.  Repeated items are all reported.
@@ -62,6 +62,10 @@ class Items:
         self.words = np.array([n for _, n, _ in items])
         self.shingles = [s for _, _, s in items]
         self.known = np.unique(np.concatenate(self.shingles))
+        self.lengths = np.unique(self.words)
+        self.stands_in = np.zeros((len(self.lengths), len(self.known)), bool)  # whether an item of a length has a shingle
+        for length, found in zip(self.words, self.shingles):
+            self.stands_in[np.searchsorted(self.lengths, length), np.searchsorted(self.known, found)] = True
         self.near = np.zeros(1 << 22, bool)
         self.near[(self.known >> np.uint64(42)).astype(np.intp)] = True
         self.prints = np.concatenate([fingerprints(s[None]) for s in self.shingles])
@@ -81,20 +85,22 @@ class Items:
         """(text, item, first word in the block, similarity) of the windows that match."""
         found, first = shingles(word, owner, self.size)
         maybe = np.flatnonzero(self.near[(found >> np.uint64(42)).astype(np.intp)])
-        hit = first[maybe[np.isin(found[maybe], self.known)]]
-        if not len(hit):
+        place = np.minimum(np.searchsorted(self.known, found[maybe]), len(self.known) - 1)
+        real = self.known[place] == found[maybe]
+        known, place = first[maybe[real]], place[real]
+        if not len(known):
             return
         at = np.zeros(len(word), np.uint64)
         at[first] = found
-        hits = np.zeros(len(word) + 1, np.int64)
-        hits[hit + 1] = 1
-        hits = hits.cumsum()
-        for length in np.unique(self.words):
+        for length, stands_in in zip(self.lengths, self.stands_in):
+            hit = known[stands_in[place]]
+            if not len(hit):
+                continue
             n = int(length) - self.size + 1
             least = -int(-n * SIMILARITY // 1)
             begin = np.unique(hit[:, None] - np.arange(n - least + 1))
             begin = begin[(begin >= 0) & (begin + length <= len(word))]
-            begin = begin[(owner[begin] == owner[begin + length - 1]) & (hits[begin + n] - hits[begin] >= least)]
+            begin = begin[(owner[begin] == owner[begin + length - 1]) & (np.searchsorted(hit, begin + n) - np.searchsorted(hit, begin) >= least)]
             for a in range(0, len(begin), 4096):
                 some = begin[a : a + 4096]
                 rows = at[some[:, None] + np.arange(n)]
