@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from susceptra.session import new_output_dir
 
@@ -12,3 +13,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_output_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+#: Most ids that are sent to every task to pick rows by; more are joined by a shuffle.
+MOST_BROADCAST = 2_000_000
+
+
+def matching(df: DataFrame, ids: DataFrame, how: str = "left_semi", key: str = "doc_id") -> DataFrame:
+    """The rows of df whose key is in ids, or with how="left_anti" those whose key is not."""
+    ids = stored(ids.select(key).distinct(), "ids")
+    return df.join(F.broadcast(ids) if ids.count() <= MOST_BROADCAST else ids, key, how).select(df.columns)
