@@ -38,6 +38,15 @@ def is_dose() -> Column:
     return F.col("event").endswith("dose") & ~F.col("event").endswith("dose isolation")
 
 
+def of_dose() -> Column:
+    """A dose, or a sample drawn after one: any event that starts with an ordinal and 'dose'."""
+    return F.coalesce(F.col("event").rlike(r"^\d+(st|nd|rd|th) dose\b"), F.lit(False))
+
+
+def dose_number() -> Column:
+    return F.expr(r"try_cast(regexp_extract(event, '^\\d+', 0) AS INT)")
+
+
 def split_history(history: DataFrame, plasma_lists: DataFrame, isolates: DataFrame) -> dict[str, DataFrame]:
     """Route an event log into infections, plasma, isolates and doses, with unmatched reports.
 
@@ -91,7 +100,7 @@ def split_history(history: DataFrame, plasma_lists: DataFrame, isolates: DataFra
         F.col("event_date_cmp").alias("vaccination_date_cmp"),
         F.col("event_date").alias("vaccination_date"),
         "vaccine_name",
-        F.expr("try_cast(substring(event, 1, 1) AS INT)").alias("dosage"),
+        dose_number().alias("dosage"),
         "location",
         F.lit(None).cast("string").alias("section"),
     )
@@ -116,6 +125,15 @@ def split_history(history: DataFrame, plasma_lists: DataFrame, isolates: DataFra
     }
 
 
+def tagged_parts(parts: dict[str, DataFrame]) -> DataFrame:
+    """Several tables as one: table_name, and every column that any of them has."""
+    out = None
+    for name, part in parts.items():
+        rows = part.withColumn("table_name", F.lit(name))
+        out = rows if out is None else out.unionByName(rows, allowMissingColumns=True)
+    return out.select("table_name", *[c for c in out.columns if c != "table_name"])
+
+
 def severity_episodes(history: DataFrame) -> DataFrame:
     """Episodes opened by infections with a severity, in file order per subject.
 
@@ -164,13 +182,6 @@ def assign_severity(infections: DataFrame, episodes: DataFrame) -> DataFrame:
     ).select(*[c for c in cols if c != "severity"], F.coalesce(F.col("_found"), own).alias("severity"))
 
 
-# Dose events of a legacy log that carry the subject's vaccine.
-DOSE_EVENTS = (
-    "1st dose", "1st dose isolation", "2nd dose", "2nd dose isolation",
-    "2nd dose saliva isolation", "3rd dose", "3rd dose isolation",
-)
-
-
 def merge_plasma_lists(cp_list: DataFrame, vp_list: DataFrame, patient_treatments: DataFrame) -> DataFrame:
     """Convalescent and vaccinee plasma lists as one list, with each treatment's donor.
 
@@ -204,7 +215,7 @@ def propagate_vaccine_names(
     lookup = per_patient.where(F.size("names") == 1).select(
         F.col("ref_name").alias("_ref"), F.col("patient_name").alias("_pt"), F.col("names")[0].alias("_vaccine")
     )
-    is_dose_event = F.col("event").isin(*DOSE_EVENTS)
+    is_dose_event = of_dose()
     h = history.join(
         lookup, (F.col("ref_name") == F.col("_ref")) & (F.col("subject_name") == F.col("_pt")) & is_dose_event, "left"
     )

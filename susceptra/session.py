@@ -34,10 +34,10 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared work folder, taken from ``spark.checkpoint.dir``.
 
     On a cluster the setting must name storage every executor can reach.  Only a
-    local session without the setting gets a fresh folder of its own, which is
-    then recorded in the session so later calls reuse it.
+    local session without the setting gets a fresh folder of its own, which later
+    calls find as the session's checkpoint folder.
     """
-    path = spark.conf.get(CHECKPOINT_CONF, None)
+    path = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not path:
         master = spark.sparkContext.master or ""
         if not master.startswith("local"):
@@ -45,8 +45,8 @@ def shared_dir(spark: SparkSession) -> str:
                 f"set {CHECKPOINT_CONF} to a folder shared by all executors"
             )
         path = tempfile.mkdtemp(prefix="susceptra-")
-        spark.conf.set(CHECKPOINT_CONF, path)
-    spark.sparkContext.setCheckpointDir(path)
+        spark.sparkContext.setCheckpointDir(path)
+        path = spark.sparkContext.getCheckpointDir()
     return path.rstrip("/")
 
 

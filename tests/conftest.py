@@ -6,11 +6,9 @@ The folder holding sf0.001, sf0.01 and sf0.1 comes from TEST_DATA_DIR.
 from __future__ import annotations
 
 import os
-import tempfile
-
 import pytest
 
-from susceptra.session import CHECKPOINT_CONF, local_session
+from susceptra.session import local_session
 
 
 def data_dir() -> str:
@@ -20,8 +18,6 @@ def data_dir() -> str:
 @pytest.fixture(scope="session")
 def spark():
     s = local_session(cores=8, shuffle_partitions=8)
-    if not s.conf.get(CHECKPOINT_CONF, None):
-        s.conf.set(CHECKPOINT_CONF, tempfile.mkdtemp(prefix="susceptra-test-"))
     yield s
 
 
