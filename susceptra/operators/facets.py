@@ -82,9 +82,20 @@ def _combo_struct(values: dict[str, Column]) -> Column:
     ])
 
 
+# For each family, the column that holds what a combination restricts when the family's own filter is left out.
+RESTRICTIONS = {family: f"without_{family}" for family in ("ref", "rx", "virus")}
+
+
+def restriction(family: str) -> Column:
+    """The restriction under which a combination's facets of one family are counted."""
+    return _qkey({p: F.col(p) for p in PARAM_NAMES if FAMILY[p] != family})
+
+
 def facet_filters(summary: DataFrame) -> DataFrame:
     """Observed value combinations for the 32 filter shapes, with 'any' for treatment kinds.
 
+    The columns of RESTRICTIONS join a combination to its nine facets in :func:`facet_counts`.
+
     One scan of the lattice tags each row with every shape whose parameters it
     fills; ``distinct`` then keeps each combination once.
     """
@@ -113,7 +124,8 @@ def facet_filters(summary: DataFrame) -> DataFrame:
     observed = summary.select(F.explode(F.array(*options)).alias("c")).where(F.col("c").isNotNull())
     spark = summary.sparkSession
     const = spark.range(1).select(F.explode(F.array(*[_combo_struct(v) for v in fixed])).alias("c"))
-    return observed.unionByName(const).select("c.*").distinct()
+    found = observed.unionByName(const).select("c.*").distinct()
+    return found.select("*", *[restriction(family).alias(name) for family, name in RESTRICTIONS.items()])
 
 
 def _qkey(values: dict[str, Column]) -> Column:
@@ -194,37 +206,29 @@ def facet_entries(summary: DataFrame) -> DataFrame:
     return out
 
 
-def facet_lists(entries: DataFrame) -> DataFrame:
-    """One ordered count list per (facet, restriction); a repeated key keeps its largest count."""
-    best = entries.groupBy("facet", "qkey", "key").agg(
+def facet_counts(entries: DataFrame) -> DataFrame:
+    """One row per facet, restriction and key: its experiments, and the columns that order a facet's keys.
+
+    A repeated key keeps its largest count.  Combinations that share a restriction
+    share its rows, so nothing is copied per combination and no list is collected.
+    """
+    return entries.groupBy("facet", F.col("qkey").alias("restriction"), "key").agg(
         F.max_by(F.struct("rank", "s_int", "s_text", "num_experiments"), "num_experiments").alias("s")
-    )
-    return best.groupBy("facet", "qkey").agg(
+    ).select("facet", "restriction", "key", "s.num_experiments", F.col("s.rank").alias("order_kind"),
+             F.col("s.s_int").alias("order_number"), F.col("s.s_text").alias("order_text"))
+
+
+def facet_lists(counts: DataFrame) -> DataFrame:
+    """One ordered count list per (facet, restriction), for the published documents."""
+    order = F.struct("order_kind", "order_number", "order_text", "num_experiments", "key")
+    return counts.groupBy("facet", F.col("restriction").alias("qkey")).agg(
         F.transform(
-            F.array_sort(F.collect_list(F.struct(
-                "s.rank", "s.s_int", "s.s_text", "s.num_experiments", "key"
-            ))),
+            F.array_sort(F.collect_list(order)),
             lambda x: F.struct(x["key"].alias("key"), x["num_experiments"].alias("num_experiments")),
         ).alias("counts")
     )
 
 
-def facet_counts(summary: DataFrame, filters: DataFrame) -> DataFrame:
-    """Per filter combination and facet: the ordered (key, num_experiments) list."""
-    lists = facet_lists(facet_entries(summary))
-    per_facet = []
-    for name, family, *_ in FACETS:
-        kept = {p: F.col(p) for p in PARAM_NAMES if FAMILY[p] != family}
-        per_facet.append(F.struct(F.lit(name).alias("facet"), _qkey(kept).alias("qkey")))
-    wanted = filters.select(*PARAM_NAMES, F.explode(F.array(*per_facet)).alias("f")).select(
-        *PARAM_NAMES, "f.facet", "f.qkey"
-    )
-    empty = F.array().cast("array<struct<key:string,num_experiments:bigint>>")
-    return wanted.join(lists, ["facet", "qkey"], "left").select(
-        *PARAM_NAMES, "facet", F.coalesce(F.col("counts"), empty).alias("counts")
-    )
-
-
 def params_json(prefix: str = "") -> Column:
     """Compact JSON of the present filter parameters, camel-cased, in parameter order."""
     return F.to_json(F.struct(*[F.col(prefix + p).alias(CAMEL[p]) for p in PARAM_NAMES]))
@@ -260,8 +264,7 @@ def facet_documents(filters: DataFrame) -> DataFrame:
     """
     refs = []
     for name, family, *_ in FACETS:
-        kept = {p: F.col(p) for p in PARAM_NAMES if FAMILY[p] != family}
-        refs.append(document_path(F.concat_ws("\n", F.lit(name), _qkey(kept))).alias(name))
+        refs.append(document_path(F.concat_ws("\n", F.lit(name), F.col(RESTRICTIONS[family]))).alias(name))
     params = params_json()
     doc = F.struct(F.from_json(params, "map<string,string>").alias("params"), *refs)
     return filters.select(document_path(params).alias("path"), params.alias("params"), F.to_json(doc).alias("document"))

@@ -36,7 +36,6 @@ RESULT_KEY = [
     "ref_name", "rx_group", "control_iso_name", "iso_name", "potency_type",
     "control_assay_name", "assay_name",
 ]
-KEY_SEP = "$##$"
 
 # Group columns of the lattice before descriptive attributes are attached.
 GROUP_COLS = ["aggregate_by", "rx_type", "ref_name", "rx_dim", "rx_val", "iso_dim", "iso_val", "iso_val2"]
@@ -50,6 +49,11 @@ SUMMARY_COLUMNS = [
 ]
 
 
+def _key(*columns: str) -> Column:
+    """One text for several columns; different values never give the same text."""
+    return F.to_json(F.array(*[F.col(c).cast("string") for c in columns]))
+
+
 def _s(c) -> Column:
     return F.lit(c).cast("string") if c is None or isinstance(c, str) else c
 
@@ -62,7 +66,7 @@ def keyed_results(results: DataFrame) -> DataFrame:
     """
     return results.select(
         F.monotonically_increasing_id().alias("ek"),
-        F.concat_ws(KEY_SEP, "ref_name", F.coalesce(F.col("rx_group"), F.lit(""))).alias("sk"),
+        _key("ref_name", "rx_group").alias("sk"),
         "ref_name", "rx_name", "rx_group", "rx_type", "control_iso_name", "iso_name",
         F.coalesce(F.col("cumulative_count").cast("bigint"), F.lit(1).cast("bigint")).alias("n"),
     )
@@ -98,15 +102,19 @@ def member_sets(rx_antibodies: DataFrame) -> DataFrame:
     )
 
 
-def set_labels(sets: DataFrame, any_labels: DataFrame) -> DataFrame:
-    """(member_set, label): the labels a treatment gains depend only on its members.
+def set_labels(sets: DataFrame, cocktails: DataFrame) -> DataFrame:
+    """(member_set, label): a treatment's own label, and those of cocktails that share an antibody with it.
 
-    Both columns come from the antibody catalog's combinations, so the table
-    stays bounded however many studies use them.
+    A label depends only on the members, and a single antibody lends its label to
+    no other treatment.  Both columns come from the antibody catalog's
+    combinations, so the table stays bounded however many studies use them.
     """
-    return any_labels.join(sets, ["ref_name", "rx_name"]).select(
+    own = cocktails.join(sets, ["ref_name", "rx_name"]).select(
         "member_set", F.col("antibody_names").alias("label")
     ).distinct()
+    members = own.select("member_set", "label", F.explode(F.split("member_set", "\u0001")).alias("ab"))
+    shared = members.where(F.col("member_set").contains("\u0001")).select("label", "ab").distinct()
+    return own.unionByName(members.select("member_set", "ab").join(shared, "ab").select("member_set", "label")).distinct()
 
 
 def treatment_options(
@@ -151,7 +159,7 @@ def plasma_options(
     base = keyed.select("ek", "ref_name", "rx_group").join(members, ["ref_name", "rx_group"])
     subj = subjects.select(
         "ref_name", "subject_name",
-        F.concat_ws(KEY_SEP, "ref_name", "subject_name").alias("subj_key"),
+        _key("ref_name", "subject_name").alias("subj_key"),
         F.col("num_subjects").cast("bigint").alias("subj_n"),
     )
     vac = base.join(
@@ -179,7 +187,7 @@ def plasma_donors(keyed: DataFrame, members: DataFrame, plasma: DataFrame, subje
     ).join(subjects.select("ref_name", "subject_name", "num_subjects"), ["ref_name", "subject_name"])
     return donors.select(
         "ek",
-        F.concat_ws(KEY_SEP, "ref_name", "subject_name").alias("subj_key"),
+        _key("ref_name", "subject_name").alias("subj_key"),
         F.col("num_subjects").cast("bigint").alias("subj_n"),
     ).distinct()
 
@@ -240,6 +248,51 @@ def _group(df: DataFrame) -> list[Column]:
     ]
 
 
+def _relabel(df: DataFrame, labels: DataFrame) -> DataFrame:
+    """Groups by member set as groups by each of the set's labels."""
+    lab = labels.select(F.col("member_set").alias("rx_val"), "label")
+    return df.join(lab, "rx_val").withColumn("rx_val", F.col("label")).drop("label")
+
+
+def experiment_counts(
+    keyed: DataFrame, rx_opts: DataFrame, plasma_opts: DataFrame, iso_opts: DataFrame, labels: DataFrame
+) -> DataFrame:
+    """Only the number of experiments per (grouping set, group): sums, without any distinct keys."""
+    rx_all = rx_opts.unionByName(plasma_opts.drop("subj_key", "subj_n")).distinct()
+    per_result = _with_article(keyed.select("ek", "ref_name", "n").join(rx_all, "ek").join(iso_opts, "ek"))
+    sums = per_result.select(*_group(per_result), "n").groupBy(*GROUP_COLS).agg(F.sum("n").alias("num_experiments"))
+    by_set = F.coalesce(F.col("rx_dim") == F.lit("antibody:any"), F.lit(False))
+    labelled = _relabel(sums.where(by_set), labels).groupBy(*GROUP_COLS).agg(
+        F.sum("num_experiments").alias("num_experiments")
+    )
+    return sums.where(~by_set).unionByName(labelled)
+
+
+def facet_groups(counts: DataFrame, cocktails: DataFrame, antibodies: DataFrame, variants: DataFrame) -> DataFrame:
+    """Experiment counts with one column per filter parameter, as the facets read them."""
+    orders = cocktails.groupBy(F.col("antibody_names").alias("rx_val")).agg(
+        F.max("antibody_order").cast("int").alias("antibody_order")
+    )
+    wild = F.broadcast(variants.where("as_wildtype").select(F.col("var_name").alias("rx_val"), F.lit(True).alias("wild")))
+    rx, iso = F.col("rx_dim"), F.col("iso_dim")
+
+    def when(dim: Column, name: str, value: Column | str) -> Column:
+        return F.when(dim == F.lit(name), F.col(value) if isinstance(value, str) else value)
+
+    infected = F.when(F.col("wild"), F.lit("Wild Type")).otherwise(F.col("rx_val"))
+    return counts.where(F.coalesce(rx != F.lit("antibody:indiv"), F.lit(True))).join(orders, "rx_val", "left").join(
+        wild, "rx_val", "left"
+    ).select(
+        "aggregate_by", "rx_type", "ref_name",
+        F.when(rx.isin("antibody", "antibody:any"), F.col("rx_val")).alias("antibody_names"), "antibody_order",
+        when(rx, "vaccine", "rx_val").alias("vaccine_name"), F.lit(None).cast("int").alias("vaccine_order"),
+        when(rx, "infected_variant", infected).alias("infected_var_name"),
+        when(iso, "variant", "iso_val").alias("var_name"), when(iso, "isolate_agg", "iso_val").alias("iso_aggkey"),
+        when(iso, "isolate", "iso_val2").alias("iso_name"), when(iso, "position", "iso_val").alias("position"),
+        "num_experiments",
+    )
+
+
 def lattice_counts(
     keyed: DataFrame,
     rx_opts: DataFrame,
@@ -269,12 +322,13 @@ def lattice_counts(
     studies = grouped.select(
         *GROUP_COLS, F.lit("studies").alias("m"), F.col("study").alias("k"), F.lit(1).cast("bigint").alias("w")
     )
-    # subjects: donors of the plasma dimension itself, or of the treatment when
-    # a virus dimension is grouped without a plasma dimension
+    # subjects: donors of the plasma dimension itself, or of the treatment when a
+    # variant, signature or isolate is grouped without a plasma dimension; a
+    # position by itself counts none
     own = _with_article(facts.join(plasma_opts, "ek").join(iso_opts, "ek"))
     through = _with_article(
         facts.join(rx_opts, "ek")
-        .join(iso_opts.where(F.col("iso_dim").isNotNull()), "ek")
+        .join(iso_opts.where(F.col("iso_dim").isin("variant", "isolate_agg", "isolate")), "ek")
         .join(donors, "ek")
     )
     subj = [F.lit("subjects").alias("m"), F.col("subj_key").alias("k"), F.col("subj_n").alias("w")]
@@ -287,15 +341,10 @@ def lattice_counts(
         *GROUP_COLS, "m"
     ).agg(F.sum("w").alias("w"))
     set_keys = keys.where(by_set & ~additive)
-    lab = labels.select(F.col("member_set").alias("rx_val"), "label")
-
-    def relabel(df: DataFrame) -> DataFrame:
-        return df.join(lab, "rx_val").withColumn("rx_val", F.col("label")).drop("label")
-
-    label_sums = relabel(set_sums).groupBy(*GROUP_COLS, "m").agg(F.sum("w").alias("w")).select(
+    label_sums = _relabel(set_sums, labels).groupBy(*GROUP_COLS, "m").agg(F.sum("w").alias("w")).select(
         *GROUP_COLS, "m", F.lit(None).cast("string").alias("k"), "w"
     )
-    label_keys = relabel(set_keys).select(*GROUP_COLS, "m", "k", "w").distinct()
+    label_keys = _relabel(set_keys, labels).select(*GROUP_COLS, "m", "k", "w").distinct()
     rows = (
         keys.where(~by_set)
         .unionByName(experiments.where(~by_set))

@@ -147,7 +147,7 @@ class Derived:
 
     @cached_property
     def pair_signatures(self) -> DataFrame:
-        return signatures.isolate_pair_signatures(self.susc_results, self.signatures)
+        return signatures.isolate_pair_signatures(self.linked, self.signatures)
 
     @cached_property
     def signature_dim(self) -> DataFrame:
@@ -200,42 +200,47 @@ class Derived:
 
     # -- summary lattice and facets --------------------------------------
     @cached_property
-    def lattice(self) -> DataFrame:
-        """The summary lattice; results are checkpointed first, as six plans reuse them."""
-        keyed = self.checkpointed(lattice.keyed_results(self.susc_results))
-        members = lattice.group_members(keyed, self.unlinked)
-        pair_sigs = self.checkpointed(signatures.isolate_pair_signatures(keyed, self.signatures))
-        sig_dim = self.checkpointed(
-            signatures.signature_dimension(pair_sigs, self.mutations, self.t.isolates, self.ignored)
-        )
+    def lattice_inputs(self) -> dict[str, DataFrame]:
+        """What every grouping of results reads, each written once."""
         save = self.checkpointed
+        keyed = save(lattice.keyed_results(self.susc_results))
+        pairs = save(signatures.isolate_pair_signatures(keyed, self.signatures))
+        sig_dim = save(signatures.signature_dimension(pairs, self.mutations, self.t.isolates, self.ignored))
+        members = lattice.group_members(keyed, self.unlinked)
         sets = save(lattice.member_sets(self.t.rx_antibodies))
-        counts = lattice.lattice_counts(
-            keyed,
-            save(lattice.treatment_options(keyed, sets, self.t.rx_antibodies, self.t.antibodies,
-                                           self.cocktails)),
-            save(lattice.plasma_options(keyed, members, self.cp, self.vp, self.subjects, self.t.variants)),
-            save(lattice.plasma_donors(keyed, members, self.plasma, self.subjects)),
-            save(lattice.virus_options(keyed, pair_sigs, sig_dim, self.t.isolates)),
-            save(lattice.set_labels(sets, self.any_labels)),
-        )
+        return {
+            "keyed": keyed, "pairs": pairs, "sig_dim": sig_dim, "members": members,
+            "rx": save(lattice.treatment_options(keyed, sets, self.t.rx_antibodies, self.t.antibodies, self.cocktails)),
+            "plasma": save(lattice.plasma_options(keyed, members, self.cp, self.vp, self.subjects, self.t.variants)),
+            "virus": save(lattice.virus_options(keyed, pairs, sig_dim, self.t.isolates)),
+            "labels": save(lattice.set_labels(sets, self.cocktails)),
+        }
+
+    @cached_property
+    def lattice(self) -> DataFrame:
+        """The summary lattice."""
+        i = self.lattice_inputs
+        donors = self.checkpointed(lattice.plasma_donors(i["keyed"], i["members"], self.plasma, self.subjects))
+        counts = lattice.lattice_counts(i["keyed"], i["rx"], i["plasma"], donors, i["virus"], i["labels"])
         return lattice.describe(
-            counts, self.cocktails, self.t.antibodies, self.t.variants, sig_dim,
-            pair_sigs, self.t.isolates, self.displays,
+            counts, self.cocktails, self.t.antibodies, self.t.variants, i["sig_dim"],
+            i["pairs"], self.t.isolates, self.displays,
         )
 
     @cached_property
-    def lattice_saved(self) -> DataFrame:
-        """The lattice cut from its lineage, for jobs that read it more than once."""
-        return self.checkpointed(self.lattice)
+    def facet_groups(self) -> DataFrame:
+        """Experiments per group, the part of the lattice that facets need, written once."""
+        i = self.lattice_inputs
+        counts = lattice.experiment_counts(i["keyed"], i["rx"], i["plasma"], i["virus"], i["labels"])
+        return self.checkpointed(lattice.facet_groups(counts, self.cocktails, self.t.antibodies, self.t.variants))
 
     @cached_property
     def facet_filters(self) -> DataFrame:
-        return facets.facet_filters(self.lattice_saved)
+        return facets.facet_filters(self.facet_groups)
 
     @cached_property
     def facet_counts(self) -> DataFrame:
-        return facets.facet_counts(self.lattice_saved, self.facet_filters)
+        return facets.facet_counts(facets.facet_entries(self.facet_groups))
 
     def checkpointed(self, df: DataFrame) -> DataFrame:
         """Cut the lineage of a shared intermediate: write it once to the shared folder, read it back.
@@ -250,11 +255,3 @@ class Derived:
         out = new_output_dir(self.spark, "stage")
         df.write.mode("errorifexists").parquet(out)
         return self.spark.read.parquet(out)
-
-
-def empty_like(spark: SparkSession, ddl: str) -> DataFrame:
-    return spark.createDataFrame([], ddl)
-
-
-def lit_null(t: str):
-    return F.lit(None).cast(t)

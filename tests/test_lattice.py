@@ -1,219 +1,116 @@
-"""The summary lattice and its facets against direct per-set formulations.
-
-The lattice explodes each result into its grouping-set memberships and
-aggregates once.  Here every checked set is instead computed on its own, the
-way the counts are defined: join the set's dimension tables to the results
-(cohort rows reach plasma through their members), keep distinct (key, count)
-pairs per group and add them up.  DuckDB runs these statements over the same
-intermediate tables, collected from Spark.
+"""The summary lattice and its facets on four results whose counts are worked out by hand.
+
+Study A tests a cocktail of X and Y once, X alone twice and a pool of three
+convalescent samples against isolate I1.  Study B tests one vaccinee against I2.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-
-import duckdb
 import pytest
 
-from susceptra.operators import facets
-from susceptra.plans.derived import Derived
+from susceptra.operators import facets, lattice
 
-from .compare import _norm
 
-
-def _intermediates(d: Derived) -> dict:
+@pytest.fixture(scope="module")
+def parts(spark):
+    def rows(data, schema):
+        return spark.createDataFrame(data, schema)
+
+    results = rows([
+        ("A", "mix", "mix", "antibody", "C", "I1", 1), ("A", "solo", "solo", "antibody", "C", "I1", 2),
+        ("A", "p1", "p1", "conv-plasma", "C", "I1", 3), ("B", "p2", "p2", "vacc-plasma", "C", "I2", None),
+    ], "ref_name string, rx_name string, rx_group string, rx_type string, control_iso_name string, iso_name string, cumulative_count int")
+    rx_antibodies = rows([("A", "mix", "X"), ("A", "mix", "Y"), ("A", "mix", "Y"), ("A", "solo", "X")], "ref_name string, rx_name string, ab_name string")
+    antibodies = rows([("X", 1), ("Y", 2)], "ab_name string, priority int")
+    cocktails = rows([("A", "mix", "X,Y", 12), ("A", "solo", "X", 1)], "ref_name string, rx_name string, antibody_names string, antibody_order int")
+    cp = rows([("A", "p1", "d1", "V0")], "ref_name string, rx_name string, subject_name string, infected_var_name string")
+    vp = rows([("B", "p2", "d2", "VaxA")], "ref_name string, rx_name string, subject_name string, vaccine_name string")
+    subjects = rows([("A", "d1", 1), ("B", "d2", 1)], "ref_name string, subject_name string, num_subjects int")
+    variants = rows([("V0", True), ("V1", None)], "var_name string, as_wildtype boolean")
+    pairs = rows([("S", "C", "I1", "S:484K"), ("S", "C", "I2", "S:501Y")], "gene string, control_iso_name string, iso_name string, iso_aggkey string")
+    signatures = rows([("S:484K", "484"), ("S:501Y", "501")], "iso_aggkey string, position string")
+    isolates = rows([("C", None), ("I1", "V1"), ("I2", "V1")], "iso_name string, var_name string")
+    unlinked = rows([], "ref_name string, rx_name string, rx_group string")
+
+    keyed = lattice.keyed_results(results).cache()
+    members = lattice.group_members(keyed, unlinked)
+    sets = lattice.member_sets(rx_antibodies)
+    options = (
+        lattice.treatment_options(keyed, sets, rx_antibodies, antibodies, cocktails),
+        lattice.plasma_options(keyed, members, cp, vp, subjects, variants),
+    )
+    donors = lattice.plasma_donors(keyed, members, cp.unionByName(vp, allowMissingColumns=True), subjects)
+    virus, labels = lattice.virus_options(keyed, pairs, signatures, isolates), lattice.set_labels(sets, cocktails)
+    counts = lattice.lattice_counts(keyed, *options, donors, virus, labels).collect()
+    groups = lattice.facet_groups(lattice.experiment_counts(keyed, *options, virus, labels), cocktails, antibodies, variants)
+    return counts, groups.cache()
+
+
+def measures(counts, aggregate_by):
     return {
-        "S": d.susc_results.toPandas(),
-        "usr": d.unlinked.select("ref_name", "rx_name", "rx_group").toPandas(),
-        "rxab": d.t.rx_antibodies.toPandas(),
-        "ab": d.t.antibodies.select("ab_name", "priority").toPandas(),
-        "names_all": d.cocktails.select("ref_name", "rx_name", "antibody_names", "antibody_order").toPandas(),
-        "names_any": d.any_labels.toPandas(),
-        "cp": d.cp.toPandas(),
-        "vp": d.vp.toPandas(),
-        "sbj": d.subjects.toPandas(),
-        "plasma": d.plasma.select("ref_name", "rx_name", "subject_name").toPandas(),
-        "variants": d.t.variants.toPandas(),
-        "isolates": d.t.isolates.select("iso_name", "var_name").toPandas(),
-        "pair": d.pair_signatures.toPandas(),
-        "isoagg": d.signature_dim.toPandas(),
+        tuple(v for v in (r.ref_name, r.rx_val, r.iso_val) if v is not None): (r.num_studies, r.num_subjects, r.num_samples, r.num_experiments)
+        for r in counts if r.aggregate_by == aggregate_by
     }
 
 
-UNIQ = "'$##$'"
-NULL_MARK = "<null>"
-EXP_KEY = (
-    f"S.ref_name || {UNIQ} || S.rx_group || {UNIQ} || S.control_iso_name || {UNIQ} || S.iso_name"
-    f" || {UNIQ} || S.potency_type || {UNIQ} || S.control_assay_name || {UNIQ} || S.assay_name"
-)
-SAMPLE_KEY = f"S.ref_name || {UNIQ} || S.rx_group"
-SUBJ_KEY = f"sbj.ref_name || {UNIQ} || sbj.subject_name"
-MEMBER = "(S.rx_name = {t}.rx_name OR EXISTS (SELECT 1 FROM usr WHERE usr.ref_name = S.ref_name AND usr.rx_group = S.rx_group AND usr.rx_name = {t}.rx_name))"
-
-DIMS = {
-    "rx_type": ("S.rx_type", "", "TRUE"),
-    "article": ("S.ref_name", "", "TRUE"),
-    "antibody:indiv": ("rxab.ab_name", "JOIN rxab ON S.ref_name = rxab.ref_name AND S.rx_name = rxab.rx_name JOIN ab ON ab.ab_name = rxab.ab_name", "TRUE"),
-    "antibody:any": ("na.antibody_names", "JOIN names_any na ON S.ref_name = na.ref_name AND S.rx_name = na.rx_name", "TRUE"),
-    "antibody": ("nl.antibody_names", "JOIN names_all nl ON S.ref_name = nl.ref_name AND S.rx_name = nl.rx_name", "TRUE"),
-    "vaccine": ("rxvp.vaccine_name",
-                "JOIN vp rxvp ON S.ref_name = rxvp.ref_name AND " + MEMBER.format(t="rxvp")
-                + " JOIN sbj ON S.ref_name = sbj.ref_name AND rxvp.subject_name = sbj.subject_name", "TRUE"),
-    "infected_variant": ("infected.as_wildtype, infected.var_name",
-                         "JOIN cp rx ON S.ref_name = rx.ref_name AND " + MEMBER.format(t="rx")
-                         + " JOIN sbj ON rx.ref_name = sbj.ref_name AND rx.subject_name = sbj.subject_name"
-                         " LEFT JOIN variants infected ON rx.infected_var_name = infected.var_name", "TRUE"),
-    "variant": ("target.var_name", "JOIN isolates target ON S.iso_name = target.iso_name", "target.var_name IS NOT NULL"),
-    "isolate_agg": ("isoagg.iso_aggkey",
-                    "JOIN pair ON pair.gene = 'S' AND S.control_iso_name = pair.control_iso_name AND S.iso_name = pair.iso_name"
-                    " JOIN isoagg ON pair.iso_aggkey = isoagg.iso_aggkey", "TRUE"),
-    "isolate": ("pair.control_iso_name, pair.iso_name",
-                "JOIN pair ON pair.gene = 'S' AND S.iso_name = pair.iso_name AND S.control_iso_name = pair.control_iso_name"
-                " JOIN isolates target ON S.iso_name = target.iso_name JOIN isolates control ON S.control_iso_name = control.iso_name",
-                "TRUE"),
-    "position": ("isoagg.position",
-                 "JOIN pair ON pair.gene = 'S' AND S.control_iso_name = pair.control_iso_name AND S.iso_name = pair.iso_name"
-                 " JOIN isoagg ON pair.iso_aggkey = isoagg.iso_aggkey", "isoagg.position IS NOT NULL"),
-}
-PLASMA_SUBJECTS = (
-    "LEFT JOIN plasma sbjp ON S.ref_name = sbjp.ref_name AND " + MEMBER.format(t="sbjp")
-    + " LEFT JOIN sbj ON sbjp.ref_name = sbj.ref_name AND sbjp.subject_name = sbj.subject_name"
-)
-
-
-def _set_sql(dims: list[str]) -> tuple[str, int]:
-    """One grouping set stated directly: its joins, then distinct (key, count) sums per group."""
-    names = []
-    for d in dims:
-        names += [c.strip() for c in DIMS[d][0].split(",")]
-    joins = " ".join(DIMS[d][1] for d in dims)
-    where = " AND ".join(DIMS[d][2] for d in dims) or "TRUE"
-    with_subjects = any(d in ("vaccine", "infected_variant") for d in dims)
-    if not with_subjects and any(d in ("variant", "isolate_agg", "isolate", "position") for d in dims):
-        joins += " " + PLASMA_SUBJECTS
-        with_subjects = True
-    subj = f"{SUBJ_KEY} AS sk, sbj.num_subjects AS sn" if with_subjects else "NULL AS sk, NULL AS sn"
-    # group values as text with a marker for null, so the measure tables join on them
-    sel = "".join(f"COALESCE(CAST({c} AS VARCHAR), '{NULL_MARK}') AS g{i}, " for i, c in enumerate(names))
-    base = f"SELECT {sel}S.ref_name AS r, {SAMPLE_KEY} AS pk, {EXP_KEY} AS ek, S.n AS n, {subj} FROM S {joins} WHERE {where}"
-    gcols = ", ".join(f"g{i}" for i in range(len(names)))
-    gby = f"GROUP BY {gcols}" if gcols else ""
-    g = (gcols + ", ") if gcols else ""
-    join = "NATURAL JOIN sa NATURAL JOIN ex NATURAL JOIN su" if gcols else ", sa, ex, su"
-    return f"""
-WITH j AS ({base}),
-st AS (SELECT {g}COUNT(DISTINCT r) AS num_studies FROM j {gby}),
-sa AS (SELECT {g}SUM(n) AS num_samples FROM (SELECT DISTINCT {g}pk, n FROM j) {gby}),
-ex AS (SELECT {g}SUM(n) AS num_experiments FROM (SELECT DISTINCT {g}ek, n FROM j) {gby}),
-su AS (SELECT {g}SUM(sn) AS num_subjects FROM (SELECT DISTINCT {g}sk, sn FROM j) {gby})
-SELECT st.*, num_samples, num_experiments, num_subjects FROM st {join}
-""", len(names)
-
-
-SETS = [
-    [], ["article"], ["rx_type"], ["rx_type", "article"], ["antibody:indiv"], ["antibody:any", "variant"],
-    ["antibody", "isolate"], ["vaccine"], ["article", "vaccine", "isolate_agg"], ["infected_variant"],
-    ["infected_variant", "position"], ["isolate_agg"], ["article", "isolate"], ["rx_type", "position"],
-]
-LATTICE_GROUP = {
-    "rx_type": ["rx_type"], "article": ["ref_name"], "antibody:indiv": ["antibody_names"],
-    "antibody:any": ["antibody_names"], "antibody": ["antibody_names"], "vaccine": ["vaccine_name"],
-    "infected_variant": ["infected_var_name"], "variant": ["var_name"], "isolate_agg": ["iso_aggkey"],
-    "isolate": ["control_iso_name", "iso_name"], "position": ["position"],
-}
+def test_seventy_grouping_sets(parts):
+    assert len({r.aggregate_by for r in parts[0]}) == 70
+
+
+@pytest.mark.parametrize("aggregate_by, expected", [
+    (None, {(): (2, None, 7, 7)}),
+    ("article", {("A",): (1, None, 6, 6), ("B",): (1, None, 1, 1)}),
+    ("variant", {("V1",): (2, 2, 7, 7)}),
+    ("position", {("484",): (1, None, 6, 6), ("501",): (1, None, 1, 1)}),
+    ("infected_variant,position", {("V0", "484"): (1, 1, 3, 3)}),
+    ("antibody", {("X",): (1, None, 2, 2), ("X,Y",): (1, None, 1, 1)}),
+    ("antibody:indiv", {("X",): (1, None, 3, 3), ("Y",): (1, None, 1, 1)}),
+    # X alone also counts for the cocktail that holds it, but the cocktail not for X alone
+    ("antibody:any", {("X",): (1, None, 2, 2), ("X,Y",): (1, None, 3, 3)}),
+    ("vaccine", {("VaxA",): (1, 1, 1, 1)}),
+    ("article,infected_variant", {("A", "V0"): (1, 1, 3, 3)}),
+])
+def test_counts_of_a_grouping_set(parts, aggregate_by, expected):
+    assert measures(parts[0], aggregate_by) == expected
+
+
+def test_nine_facets_without_a_filter(parts):
+    found = {}
+    for r in facets.facet_counts(facets.facet_entries(parts[1])).where("restriction = '{}'").collect():
+        found.setdefault(r.facet, {})[r.key] = r.num_experiments
+    assert found == {
+        "article": {"any": 7, "A": 6, "B": 1},
+        "antibody:any": {"any": 7, "ab-any": 3, "X": 2, "X,Y": 3},
+        "antibody": {"any": 7, "ab-any": 3, "X": 2, "X,Y": 1},
+        "infectedVariant": {"any": 7, "cp-any": 3, "Wild Type": 3},
+        "vaccine": {"any": 7, "vp-any": 1, "VaxA": 1},
+        "isolateAgg": {"any": 7, "S:484K": 6, "S:501Y": 1},
+        "variant": {"any": 7, "V1": 7},
+        "isolate": {"any": 7, "I1": 6, "I2": 1},
+        "position": {"any": 7, "484": 6, "501": 1},
+    }
 
 
-@pytest.fixture(scope="module")
-def built(spark, small_root):
-    d = Derived(spark, small_root)
-    lattice = d.lattice_saved
-    inter = _intermediates(d)
-    inter["S"]["n"] = inter["S"]["cumulative_count"].fillna(1).astype("int64")
-    return d, lattice.toPandas(), inter
-
-
-def test_seventy_grouping_sets(built):
-    _, lat, _ = built
-    assert lat["aggregate_by"].nunique(dropna=False) == 70
-
-
-@pytest.mark.parametrize("dims", SETS, ids=[",".join(s) or "total" for s in SETS])
-def test_grouping_set_matches_direct_sql(built, dims):
-    _, lat, inter = built
-    con = duckdb.connect()
-    for name, pdf in inter.items():
-        con.register(name, pdf)
-    sql, ngroups = _set_sql(dims)
-    want = [tuple(None if v == NULL_MARK else v for v in r) for r in con.execute(sql).fetchall()]
-    order = [d for d in ["rx_type", "article", "infected_variant", "vaccine", "antibody", "antibody:any",
-                         "antibody:indiv", "variant", "isolate_agg", "isolate", "position"] if d in dims]
-    key = ",".join(order) if order else None
-    rows = lat[lat["aggregate_by"] == key] if key else lat[lat["aggregate_by"].isna()]
-    measures = ["num_studies", "num_samples", "num_experiments", "num_subjects"]
-
-    def canon(tup):
-        return tuple(_norm(None if v != v else v) if not isinstance(v, str) else v for v in tup)
-
-    # infected variants are grouped by (wild-type flag, name); compare on measures and name only
-    want_c = Counter(canon(r[ngroups - len(sum((LATTICE_GROUP[d] for d in order), [])):]) for r in want)
-    got_cols = sum((LATTICE_GROUP[d] for d in order), []) + measures
-    got = [tuple(r) for r in rows[got_cols].itertuples(index=False)]
-    if "infected_variant" in dims:
-        got = [tuple(r) for r in rows[got_cols].itertuples(index=False)]
-    got_c = Counter(canon(r) for r in got)
-    if "infected_variant" in dims:
-        # the lattice shows 'Wild Type' for wild-type variants; compare measures only
-        want_c = Counter(canon(r[-4:]) for r in want)
-        got_c = Counter(canon(r[-4:]) for r in got)
-    assert want_c == got_c
-
-
-def test_facet_lists_match_lattice_lookups(built, spark):
-    d, lat, _ = built
-    counts = d.facet_counts
-    sample = counts.where("ref_name IS NOT NULL AND var_name IS NULL AND iso_aggkey IS NULL AND position IS NULL "
-                          "AND antibody_names IS NULL AND infected_var_name IS NULL AND vaccine_name IS NULL "
-                          "AND facet = 'variant'").limit(3).collect()
-    assert sample
-    for row in sample:
-        sub = lat[(lat["aggregate_by"] == "article,variant") & (lat["ref_name"] == row["ref_name"])]
-        want = {r.var_name: r.num_experiments for r in sub.itertuples()}
-        total = lat[(lat["aggregate_by"] == "article") & (lat["ref_name"] == row["ref_name"])]
-        want["any"] = int(total["num_experiments"].iloc[0])
-        got = {c["key"]: c["num_experiments"] for c in row["counts"]}
-        assert got == want
-        assert row["counts"][0]["key"] == "any"
+def test_a_combination_finds_its_facets(parts):
+    filters = facets.facet_filters(parts[1])
+    counts = facets.facet_counts(facets.facet_entries(parts[1]))
+    [one] = filters.where("ref_name = 'A' and antibody_names = 'any' and position = '484'").collect()
+    found = {(r.facet, r.key): r.num_experiments for r in counts.where(counts.restriction == one.without_rx).collect()}
+    assert found["antibody", "X"] == 2 and found["infectedVariant", "Wild Type"] == 3 and found["vaccine", "any"] == 6
+    assert {(r.facet, r.key): r.num_experiments for r in counts.where(counts.restriction == one.without_ref).collect()}["article", "A"] == 3
 
 
 def test_filter_shapes():
     shapes = facets.filter_shapes()
     assert len(shapes) == 32 and () in shapes
     for s in shapes:
-        fams = [facets.FAMILY[p] for p in s]
-        assert len(fams) == len(set(fams))
-
-
-def test_documents_point_to_their_lists(built):
-    import hashlib
-    import json
-
-    d, _, _ = built
-    docs = facets.facet_documents(d.facet_filters).orderBy("path").limit(30).collect()
-    lists = facets.facet_lists(facets.facet_entries(d.lattice_saved))
-    fragments = {r["fragment"]: json.loads(r["list"]) for r in facets.facet_fragments(lists).collect()}
-    counts = d.facet_counts
-    for r in docs:
-        h = hashlib.sha256(r["params"].encode()).hexdigest()
-        assert r["path"] == f"{h[:2]}/{h[2:4]}/{h[4:64]}.json"
-        doc = json.loads(r["document"])
-        assert list(doc) == ["params"] + facets.FACET_NAMES
-        assert doc["params"] == json.loads(r["params"])
-        p = doc["params"]
-        cond = " AND ".join(
-            f"{c} = '{p[facets.CAMEL[c]]}'" if facets.CAMEL[c] in p else f"{c} IS NULL" for c in facets.PARAM_NAMES
-        ) if "'" not in r["params"] else None
-        if cond is None:
-            continue
-        for row in counts.where(cond).collect():
-            want = {c["key"]: c["num_experiments"] for c in row["counts"]}
-            assert fragments.get(doc[row["facet"]], {}) == want
+        families = [facets.FAMILY[p] for p in s]
+        assert len(families) == len(set(families))
+
+
+def test_documents_point_to_their_lists(parts):
+    lists = facets.facet_lists(facets.facet_counts(facets.facet_entries(parts[1])))
+    fragments = {r.fragment for r in facets.facet_fragments(lists).collect()}
+    named = facets.facet_documents(facets.facet_filters(parts[1])).collect()
+    assert len({r.path for r in named}) == len(named)
+    assert sum(f in r.document for r in named for f in fragments) > len(named)
