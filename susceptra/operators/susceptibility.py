@@ -269,7 +269,7 @@ def unlinked_measurements(
         ineffective = F.col("potency") <= F.col("potency_lower_limit")
         return df.join(groups, ["ref_name", "rx_name"], "left").select(
             "ref_name", "rx_name", "rx_group", "iso_name", "assay_name", "potency_type",
-            "potency", "cumulative_count", ineffective.alias("ineffective"),
+            "potency", "cumulative_count", ineffective.alias("ineffective"), "potency_unit", "section", "date_added",
         )
 
     first = shape(pot.join(linked, ["ref_name", "rx_name", "iso_name"], "left_anti"))
@@ -294,43 +294,42 @@ def unlinked_measurements(
     return first.unionByName(second)
 
 
-def cohort_potency(potency: DataFrame, unlinked: DataFrame) -> DataFrame:
-    """Count-weighted geometric mean potency of each cohort at each isolate/assay/type/unit."""
-    members = potency.join(
-        unlinked.select(*UNLINKED_KEY, "rx_group").where(F.col("rx_group").isNotNull()),
-        UNLINKED_KEY,
-    )
+def cohort_potency(unlinked: DataFrame) -> DataFrame:
+    """Count-weighted geometric mean potency of each cohort at each isolate, assay and type.
+
+    Every unlinked row of a cohort is a member once.  A member without a positive
+    potency has no logarithm, so its cohort has no mean.  The unit is that of all
+    members, or null if they differ.
+    """
     w = F.col("cumulative_count")
-    mean = F.when(
-        F.count_if(F.col("potency").isNull()) == 0, weighted_geomean("potency", w)
-    )
-    return members.groupBy(
-        "ref_name", "rx_group", "iso_name", "assay_name", "potency_type", "potency_unit"
-    ).agg(
-        round_decimal(mean, 10, 3).alias("potency"),
+    sound = F.count_if(F.coalesce(F.col("potency") <= 0, F.lit(True))) == 0
+    unit = F.coalesce("potency_unit", F.lit(""))
+    return unlinked.where(F.col("rx_group").isNotNull()).groupBy(*COHORT_SIDE).agg(
+        round_decimal(F.when(sound, weighted_geomean("potency", w)), 10, 3).alias("potency"),
         F.sum(w).cast("bigint").alias("cumulative_count"),
+        F.when(F.min(unit) == F.max(unit), F.max("potency_unit")).alias("potency_unit"),
     )
 
 
+COHORT_SIDE = ["ref_name", "rx_group", "iso_name", "assay_name", "potency_type"]
+
+
 def cohort_results(
     potency: DataFrame, pairs: DataFrame, unlinked: DataFrame, preferred: DataFrame
 ) -> DataFrame:
     """Fold results between pooled cohorts of unlinked plasma (all susc columns).
 
-    Each side is first reduced to distinct (study, cohort, isolate, type, unit,
-    assay, member's assay set) with the latest control date or the target
-    sections, so the pairing never multiplies cohort members against each other.
+    Each side is first reduced to distinct (cohort, isolate, assay, type, member's
+    assay set) with the latest control date or the target sections, so the pairing
+    never multiplies cohort members against each other.  ``potency`` only tells
+    with which assays a member was measured.
     """
-    sets = assay_sets(potency)
-    members = potency.join(
-        unlinked.select(*UNLINKED_KEY, "rx_group").where(F.col("rx_group").isNotNull()),
-        UNLINKED_KEY,
-    ).join(sets, MEASURE)
+    members = unlinked.where(F.col("rx_group").isNotNull()).join(assay_sets(potency), MEASURE)
     pref = preferred.select("ref_name", "rx_name", "iso_name", "preferred", "has_preferred")
     ctl_members = members.join(pref, ["ref_name", "rx_name", "iso_name"], "left").where(
         _eligible(F.col("preferred"), F.col("has_preferred"))
     )
-    side_key = ["ref_name", "rx_group", "iso_name", "potency_type", "potency_unit", "assay_name", "assays"]
+    side_key = [*COHORT_SIDE, "assays"]
     ctl = ctl_members.groupBy(*side_key).agg(F.max("date_added").alias("date_added"))
     tgt = members.groupBy(*side_key).agg(F.collect_set("section").alias("sections"))
     ctl = _prefixed(ctl, "c_", side_key + ["date_added"])
@@ -347,7 +346,6 @@ def cohort_results(
         tgt.t_rx_group == ctl.c_rx_group,
         tgt.control_iso_name == ctl.c_iso_name,
         tgt.t_potency_type == ctl.c_potency_type,
-        tgt.t_potency_unit.eqNullSafe(ctl.c_potency_unit),
     ]
     joined = tgt.join(ctl, cond).where(
         assays_compatible(F.col("c_assay_name"), F.col("t_assay_name"), F.col("c_assays"), F.col("t_assays"))
@@ -358,7 +356,6 @@ def cohort_results(
         F.col("control_iso_name"),
         F.col("t_iso_name").alias("iso_name"),
         F.col("t_potency_type").alias("potency_type"),
-        F.col("t_potency_unit").alias("potency_unit"),
         F.col("c_assay_name").alias("control_assay_name"),
         F.col("t_assay_name").alias("assay_name"),
     ]
@@ -366,28 +363,14 @@ def cohort_results(
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("t_sections")))).alias("sections"),
         F.max("c_date_added").alias("date_added"),
     )
-    acc = cohort_potency(potency, unlinked)
-    side_cols = ["ref_name", "rx_group", "potency_type", "potency_unit"]
-    c_acc = acc.select(
-        *side_cols,
-        F.col("iso_name").alias("control_iso_name"),
-        F.col("assay_name").alias("control_assay_name"),
-        F.col("potency").alias("control_potency"),
-        F.col("cumulative_count").alias("control_cumulative_count"),
-    )
-    t_acc = acc.select(*side_cols, "iso_name", "assay_name", "potency", "cumulative_count")
+    acc = cohort_potency(unlinked)
+    control = acc.drop("potency_unit").withColumnsRenamed({
+        "iso_name": "control_iso_name", "assay_name": "control_assay_name",
+        "potency": "control_potency", "cumulative_count": "control_cumulative_count",
+    })
     out = grouped.join(
-        c_acc,
-        [grouped[c].eqNullSafe(c_acc[c]) if c == "potency_unit" else grouped[c] == c_acc[c]
-         for c in side_cols + ["control_iso_name", "control_assay_name"]],
-        "left",
-    ).select(grouped["*"], "control_potency", "control_cumulative_count")
-    out = out.join(
-        t_acc,
-        [out[c].eqNullSafe(t_acc[c]) if c == "potency_unit" else out[c] == t_acc[c]
-         for c in side_cols + ["iso_name", "assay_name"]],
-        "left",
-    ).select(out["*"], "potency", "cumulative_count")
+        control, ["ref_name", "rx_group", "potency_type", "control_iso_name", "control_assay_name"], "left"
+    ).join(acc, COHORT_SIDE, "left")
     ptype = F.col("potency_type")
     return out.select(
         "ref_name",
@@ -462,186 +445,3 @@ def uncovered_measurements(
     ).select("ref_name", "rx_name", "iso_name")
     covered = by_rx.unionByName(by_member).distinct()
     return measured.join(covered, ["ref_name", "rx_name", "iso_name"], "left_anti")
-
-
-def _fold_sql(num: str, den: str) -> str:
-    """Exact fold num/den rounded half up to one decimal, in integer arithmetic."""
-    n = f"CAST(ROUND({num} * 1000) AS HUGEINT)"
-    d = f"CAST(ROUND({den} * 1000) AS HUGEINT)"
-    q = f"((20 * {n} + {d}) // (2 * {d}))"
-    return (
-        f"CASE WHEN {d} = 0 OR {q} >= 10000000000 THEN NULL "
-        f"ELSE CAST(CAST({q} AS DECIMAL(11,0)) * 0.1 AS DECIMAL(10,1)) END"
-    )
-
-
-def _linked_sql() -> str:
-    from .timeline import PLASMA_CTES
-
-    titer = "(c.potency_type LIKE 'NT%' OR c.potency_type LIKE 'NC%')"
-    c_cens = f"CASE WHEN {titer} THEN c.potency <= c.potency_lower_limit ELSE c.potency >= c.potency_upper_limit END"
-    t_cens = f"CASE WHEN {titer} THEN t.potency <= t.potency_lower_limit ELSE t.potency >= t.potency_upper_limit END"
-    return "WITH " + PLASMA_CTES + f""",
-pinf AS (SELECT ref_name, rx_name, infected_var_name FROM cp
-         UNION ALL SELECT ref_name, rx_name, infected_var_name FROM vp),
-wt AS (SELECT var_name FROM variants WHERE as_wildtype),
-cand AS (
-  SELECT pr.ref_name, c.rx_name, c.rx_name AS rx_group, pr.control_iso_name, pr.iso_name,
-         t.section,
-         CASE WHEN ({c_cens}) AND ({t_cens}) THEN '='
-              WHEN NOT ({c_cens}) AND ({t_cens}) THEN '>'
-              WHEN ({c_cens}) AND NOT ({t_cens}) THEN '<' ELSE '=' END AS fold_cmp,
-         CASE WHEN {titer} THEN {_fold_sql('c.potency', 't.potency')}
-              ELSE {_fold_sql('t.potency', 'c.potency')} END AS fold,
-         t.potency_type, c.potency AS control_potency, t.potency, t.potency_unit,
-         CAST(NULL AS VARCHAR) AS resistance_level,
-         CASE WHEN ({c_cens}) AND ({t_cens}) THEN 'both'
-              WHEN NOT ({c_cens}) AND ({t_cens}) THEN 'experimental'
-              WHEN ({c_cens}) AND NOT ({t_cens}) THEN 'control' END AS ineffective,
-         CAST(c.cumulative_count AS BIGINT) AS control_cumulative_count,
-         CAST(t.cumulative_count AS BIGINT) AS cumulative_count,
-         c.assay_name AS control_assay_name, t.assay_name, c.date_added
-  FROM ref_isolate_pairs pr
-  JOIN pot c ON c.ref_name = pr.ref_name AND c.iso_name = pr.control_iso_name
-  JOIN pot t ON t.ref_name = pr.ref_name AND t.iso_name = pr.iso_name
-   AND t.rx_name = c.rx_name AND t.potency_type = c.potency_type
-   AND t.potency_unit IS NOT DISTINCT FROM c.potency_unit
-  LEFT JOIN isolates ci ON ci.iso_name = pr.control_iso_name
-  WHERE (c.assay_name = t.assay_name OR NOT (
-          EXISTS (SELECT 1 FROM pot x WHERE x.ref_name = t.ref_name AND x.rx_name = t.rx_name
-                  AND x.iso_name = t.iso_name AND x.potency_type = t.potency_type
-                  AND x.assay_name = c.assay_name)
-          OR EXISTS (SELECT 1 FROM pot x WHERE x.ref_name = c.ref_name AND x.rx_name = c.rx_name
-                  AND x.iso_name = c.iso_name AND x.potency_type = c.potency_type
-                  AND x.assay_name = t.assay_name)))
-    AND NOT EXISTS (
-      SELECT 1 FROM pinf pi WHERE pi.ref_name = c.ref_name AND pi.rx_name = c.rx_name
-       AND NOT (COALESCE(ci.var_name IN (SELECT var_name FROM wt), FALSE)
-                OR COALESCE(ci.var_name = pi.infected_var_name, FALSE)
-                OR NOT EXISTS (
-                  SELECT 1 FROM pot x JOIN isolates xi ON xi.iso_name = x.iso_name
-                  WHERE x.ref_name = pi.ref_name AND x.rx_name = pi.rx_name
-                    AND (xi.var_name IN (SELECT var_name FROM wt)
-                         OR xi.var_name = pi.infected_var_name))))
-),
-linked AS (
-  SELECT * EXCLUDE (rn) FROM (
-    SELECT *, ROW_NUMBER() OVER (
-      PARTITION BY ref_name, rx_name, control_iso_name, iso_name, potency_type,
-                   control_assay_name, assay_name
-      ORDER BY rx_group NULLS FIRST, section NULLS FIRST, fold_cmp NULLS FIRST,
-               fold NULLS FIRST, control_potency NULLS FIRST, potency NULLS FIRST,
-               potency_unit NULLS FIRST, resistance_level NULLS FIRST, ineffective NULLS FIRST,
-               control_cumulative_count NULLS FIRST, cumulative_count NULLS FIRST,
-               date_added NULLS FIRST) AS rn
-    FROM cand) z WHERE rn = 1
-),
-treatments AS (SELECT ref_name, rx_name FROM rx_antibodies UNION SELECT ref_name, rx_name FROM subject_plasma),
-types AS (
-  SELECT t.ref_name, t.rx_name,
-         CASE WHEN EXISTS (SELECT 1 FROM rx_antibodies a WHERE a.ref_name = t.ref_name AND a.rx_name = t.rx_name) THEN 'antibody'
-              WHEN EXISTS (SELECT 1 FROM cp WHERE cp.ref_name = t.ref_name AND cp.rx_name = t.rx_name) THEN 'conv-plasma'
-              WHEN EXISTS (SELECT 1 FROM vp WHERE vp.ref_name = t.ref_name AND vp.rx_name = t.rx_name) THEN 'vacc-plasma'
-         END AS rx_type
-  FROM treatments t
-),
-classified AS (
-  SELECT l.*, ty.rx_type FROM linked l
-  LEFT JOIN types ty ON ty.ref_name = l.ref_name AND ty.rx_name = l.rx_name
-),
-active AS (
-  SELECT * FROM classified
-  WHERE NOT COALESCE(rx_type = 'antibody' AND ineffective IN ('both', 'control'), FALSE)
-)
-"""
-
-
-PAIR_FOLD_RESULTS_SQL = "WITH " + _linked_sql()[len("WITH "):] + """
-SELECT ref_name, rx_name, control_iso_name, iso_name, potency_type, control_assay_name,
-       assay_name, fold_cmp, fold, ineffective, control_potency, potency, potency_unit, section,
-       date_added
-FROM linked
-"""
-
-CLASSIFY_TREATMENTS_SQL = _linked_sql() + "SELECT ref_name, rx_name, rx_type FROM types"
-
-DROP_INACTIVE_ANTIBODIES_SQL = _linked_sql() + """
-SELECT ref_name, rx_name, rx_type, control_iso_name, iso_name, potency_type,
-       control_assay_name, assay_name, fold_cmp, fold, ineffective
-FROM active
-"""
-
-
-def _unlinked_sql() -> str:
-    return _linked_sql() + """,
-grp AS (
-  SELECT ref_name, rx_name,
-         '$$cp$$' || COALESCE(infected_var_name, 'null') || '$$' || COALESCE(CAST(timing AS VARCHAR), '0')
-           || '$$' || COALESCE(severity, 'null') || '$$' AS rx_group FROM cp
-  UNION ALL
-  SELECT ref_name, rx_name,
-         '$$vp$$' || COALESCE(infected_var_name, 'null') || '$$' || COALESCE(vaccine_name, 'null')
-           || '$$' || COALESCE(CAST(timing AS VARCHAR), '0') || '$$'
-           || COALESCE(CAST(dosage AS VARCHAR), '0') || '$$' FROM vp
-),
-ppot AS (
-  SELECT p.*, g.rx_group FROM pot p
-  LEFT JOIN grp g ON g.ref_name = p.ref_name AND g.rx_name = p.rx_name
-  WHERE EXISTS (SELECT 1 FROM subject_plasma sp WHERE sp.ref_name = p.ref_name AND sp.rx_name = p.rx_name)
-),
-first_raw AS (
-  SELECT p.* FROM ppot p
-  WHERE NOT EXISTS (
-    SELECT 1 FROM ref_isolate_pairs pr
-    WHERE pr.ref_name = p.ref_name AND (
-      (pr.control_iso_name = p.iso_name AND EXISTS (
-         SELECT 1 FROM pot p2 WHERE p2.ref_name = p.ref_name AND p2.rx_name = p.rx_name
-          AND p2.iso_name = pr.iso_name))
-      OR (pr.iso_name = p.iso_name AND EXISTS (
-         SELECT 1 FROM pot p2 WHERE p2.ref_name = p.ref_name AND p2.rx_name = p.rx_name
-          AND p2.iso_name = pr.control_iso_name))))
-),
-shaped1 AS (
-  SELECT ref_name, rx_name, rx_group, iso_name, assay_name, potency_type, potency,
-         cumulative_count, potency <= potency_lower_limit AS ineffective
-  FROM first_raw
-),
-u1 AS (
-  SELECT * EXCLUDE (rn) FROM (
-    SELECT *, ROW_NUMBER() OVER (PARTITION BY ref_name, rx_name, iso_name, assay_name, potency_type
-      ORDER BY rx_group NULLS FIRST, potency NULLS FIRST, cumulative_count NULLS FIRST,
-               ineffective NULLS FIRST) AS rn
-    FROM shaped1) z WHERE rn = 1
-),
-second_raw AS (
-  SELECT p.* FROM ppot p
-  WHERE NOT EXISTS (SELECT 1 FROM u1 WHERE u1.ref_name = p.ref_name AND u1.rx_name = p.rx_name
-                    AND u1.iso_name = p.iso_name AND u1.assay_name = p.assay_name
-                    AND u1.potency_type = p.potency_type)
-    AND EXISTS (
-      SELECT 1 FROM ref_isolate_pairs pr,
-        (SELECT pr.control_iso_name AS me, pr.iso_name AS other
-         UNION ALL SELECT pr.iso_name, pr.control_iso_name) e
-      WHERE pr.ref_name = p.ref_name AND e.me = p.iso_name
-        AND EXISTS (SELECT 1 FROM u1 WHERE u1.ref_name = p.ref_name AND u1.iso_name = e.other
-                    AND u1.rx_name <> p.rx_name)
-        AND NOT EXISTS (SELECT 1 FROM pot p2 WHERE p2.ref_name = p.ref_name
-                        AND p2.rx_name = p.rx_name AND p2.iso_name = e.other))
-),
-shaped2 AS (
-  SELECT ref_name, rx_name, rx_group, iso_name, assay_name, potency_type, potency,
-         cumulative_count, potency <= potency_lower_limit AS ineffective
-  FROM second_raw
-),
-u2 AS (
-  SELECT * EXCLUDE (rn) FROM (
-    SELECT *, ROW_NUMBER() OVER (PARTITION BY ref_name, rx_name, iso_name, assay_name, potency_type
-      ORDER BY rx_group NULLS FIRST, potency NULLS FIRST, cumulative_count NULLS FIRST,
-               ineffective NULLS FIRST) AS rn
-    FROM shaped2) z WHERE rn = 1
-),
-unlinked AS (SELECT * FROM u1 UNION ALL SELECT * FROM u2)
-"""
-
-
-UNLINKED_MEASUREMENTS_SQL = _unlinked_sql() + "SELECT * FROM unlinked"

@@ -32,7 +32,7 @@ def test_cohort_fold_is_ratio_of_weighted_geometric_means(spark):
     ], POTENCY_DDL)
     pairs = spark.createDataFrame([("S1", "C", "T"), ("S2", "C", "T")],
                                   "ref_name string, control_iso_name string, iso_name string")
-    unlinked = potency.select("ref_name", "rx_name", "iso_name", "assay_name", "potency_type").withColumn(
+    unlinked = potency.withColumn(
         "rx_group", susceptibility.F.when(susceptibility.F.col("ref_name") == "S1", "$$cp$$G$$1$$null$$")
         .otherwise("$$cp$$H$$1$$null$$")
     )
@@ -51,3 +51,35 @@ def test_cohort_fold_is_ratio_of_weighted_geometric_means(spark):
     assert r["section"] == "fig 2"
     assert r["date_added"] == dt.date(2021, 1, 9)
     assert r["rx_type"] == "conv-plasma"
+
+
+def _cohort(spark, rows):
+    """One cohort of study S1 from (treatment, isolate, potency, count, unit), through the search for unlinked rows."""
+    potency = spark.createDataFrame(
+        [("S1", rx, iso, None, "A", "NT50", potency and Decimal(potency), count, None, None, unit, dt.date(2021, 1, 1)) for rx, iso, potency, count, unit in rows],
+        POTENCY_DDL,
+    )
+    pairs = spark.createDataFrame([("S1", "C", "T")], "ref_name string, control_iso_name string, iso_name string")
+    plasma = potency.select("ref_name", "rx_name").distinct()
+    groups = plasma.withColumn("rx_group", susceptibility.F.lit("$$cp$$G$$1$$null$$"))
+    preferred = potency.select("ref_name", "rx_name", "iso_name").distinct().selectExpr("*", "true AS preferred", "true AS has_preferred")
+    unlinked = susceptibility.unlinked_measurements(potency, pairs, plasma, groups)
+    return susceptibility.cohort_results(potency, pairs, unlinked, preferred).collect()
+
+
+def test_a_member_without_a_positive_potency_leaves_no_mean(spark):
+    for none in ("0", None):
+        [r] = _cohort(spark, [("r1", "C", "100", 1, None), ("r2", "C", none, 1, None), ("r3", "T", "10", 1, None)])
+        assert r["control_potency"] is None and r["fold"] is None
+        assert (r["control_cumulative_count"], r["potency"]) == (2, Decimal("10.000"))
+
+
+def test_a_repeated_measurement_is_one_member(spark):
+    [r] = _cohort(spark, [("r1", "C", "100", 1, None), ("r1", "C", "900", 1, None), ("r3", "T", "10", 1, None)])
+    assert (r["control_potency"], r["control_cumulative_count"], r["fold"]) == (Decimal("100.000"), 1, Decimal("10.0"))
+
+
+def test_units_do_not_split_a_result(spark):
+    rows = [("r1", "C", "100", 1, "x"), ("r2", "C", "100", 1, "y"), ("r3", "T", "10", 1, "x"), ("r4", "T", "10", 1, "y")]
+    [r] = _cohort(spark, rows)
+    assert (r["control_cumulative_count"], r["cumulative_count"], r["potency_unit"]) == (2, 2, None)
