@@ -156,6 +156,21 @@ def clean_potency(potency: DataFrame) -> DataFrame:
 RUN_ACCESSION_PREFIXES = ("CRR", "ERR", "SRR", "SAMN")
 
 
+def clean_reported_folds(folds: DataFrame) -> DataFrame:
+    """Fold changes reported by authors, with the blanks that have a default filled in.  Cleaning twice changes nothing."""
+    def or_null(c: str) -> Column:
+        return F.nullif(F.col(c), F.lit(""))
+
+    kind = F.coalesce(or_null("potency_type"), F.lit("0"))
+    return folds.withColumns({
+        "fold_cmp": F.when(F.col("fold").isNotNull(), F.coalesce(or_null("fold_cmp"), F.lit("="))),
+        "control_iso_name": F.coalesce(or_null("control_iso_name"), F.lit("Control")),
+        "cumulative_count": F.coalesce("cumulative_count", F.lit(1)),
+        "potency_type": F.when(kind.isin("0", "50"), "IC50").when(kind == "90", "IC90").otherwise(kind),
+        **{c: or_null(c) for c in ("resistance_level", "ineffective", "assay_name")},
+    })
+
+
 def _text_flag(c: str, true_text: str | None = None, false_text: str | None = None) -> Column:
     v = F.col(c)
     if true_text is not None:
@@ -344,59 +359,6 @@ SELECT ref_name, subject_name,
 FROM subject_isolates
 """
 
-CLEAN_MUTATIONS_SQL = """
-WITH m AS (SELECT *, lower(gene) AS g FROM isolate_mutations)
-SELECT iso_name,
-  CASE WHEN gene IS NULL OR position IS NULL OR amino_acid IS NULL THEN gene
-       WHEN g IN ('orf1a', 'orf1ab') THEN
-         CASE WHEN position <= 180 THEN 'nsp1' WHEN position <= 818 THEN 'nsp2'
-              WHEN position <= 2763 THEN 'PLpro' WHEN position <= 3263 THEN 'nsp4'
-              WHEN position <= 3569 THEN '_3CLpro' WHEN position <= 3859 THEN 'nsp6'
-              WHEN position <= 3942 THEN 'nsp7' WHEN position <= 4140 THEN 'nsp8'
-              WHEN position <= 4253 THEN 'nsp9' WHEN position <= 4392 THEN 'nsp10'
-              ELSE 'RdRP' END
-       WHEN g = 'orf1b' THEN
-         CASE WHEN position <= 923 THEN 'RdRP' WHEN position <= 1524 THEN 'nsp13'
-              WHEN position <= 2051 THEN 'nsp14' WHEN position <= 2397 THEN 'nsp15'
-              ELSE 'nsp16' END
-       WHEN g = 'nsp3' THEN 'PLpro'
-       WHEN g IN ('nsp5', '3clpro', '3cl', 'mpro', 'mainpro') THEN '_3CLpro'
-       WHEN g = 'nsp11' THEN 'RdRP'
-       WHEN g = 'nsp12' THEN 'nsp12'
-       WHEN g IN ('s', 'spike', 'ns2', 'orf2', 'gp02') THEN 'S'
-       WHEN g IN ('ns3', 'orf3', 'gp03') THEN 'ORF3'
-       WHEN g IN ('e', 'ns4', 'orf4', 'gp04') THEN 'E'
-       WHEN g IN ('m', 'ns5', 'orf5', 'gp05') THEN 'M'
-       WHEN g IN ('ns6', 'orf6', 'gp06') THEN 'ORF6'
-       WHEN g IN ('ns7a', 'orf7a', 'gp07') THEN 'ORF7a'
-       WHEN g IN ('ns7b', 'orf7b', 'gp08') THEN 'ORF7b'
-       WHEN g IN ('ns8', 'orf8', 'gp09') THEN 'ORF8'
-       WHEN g IN ('n', 'ns9', 'orf9', 'gp10') THEN 'N'
-       WHEN g IN ('ns10', 'orf10', 'gp11') THEN 'ORF10'
-       WHEN g LIKE 'nsp%' THEN g
-       ELSE gene END AS gene,
-  CASE WHEN gene IS NULL OR position IS NULL OR amino_acid IS NULL THEN position
-       WHEN g IN ('orf1a', 'orf1ab') THEN
-         CASE WHEN position <= 180 THEN position WHEN position <= 818 THEN position - 180
-              WHEN position <= 2763 THEN position - 818 WHEN position <= 3263 THEN position - 2763
-              WHEN position <= 3569 THEN position - 3263 WHEN position <= 3859 THEN position - 3569
-              WHEN position <= 3942 THEN position - 3859 WHEN position <= 4140 THEN position - 3942
-              WHEN position <= 4253 THEN position - 4140 WHEN position <= 4392 THEN position - 4253
-              ELSE position - 4392 END
-       WHEN g = 'orf1b' THEN
-         CASE WHEN position <= 923 THEN position + 9 WHEN position <= 1524 THEN position - 923
-              WHEN position <= 2051 THEN position - 1524 WHEN position <= 2397 THEN position - 2051
-              ELSE position - 2397 END
-       ELSE position END AS position,
-  CASE WHEN gene IS NULL OR position IS NULL OR amino_acid IS NULL THEN amino_acid
-       WHEN amino_acid = '-' THEN 'del'
-       WHEN amino_acid LIKE '%\\_%' ESCAPE '\\' THEN 'ins'
-       WHEN amino_acid = '*' THEN 'stop'
-       ELSE amino_acid END AS amino_acid,
-  count, total
-FROM m
-"""
-
 DERIVE_TREATMENTS_SQL = """
 SELECT ref_name, rx_name FROM rx_antibodies
 UNION

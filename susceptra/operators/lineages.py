@@ -3,7 +3,7 @@
 A variant is known by its name, its name after the first '/' (a label like
 ``Alpha/B.1.1.7``) or a synonym.  The first of these that reads as a lineage
 name, optionally followed by ``/<mutations added>`` and `` w/o <mutations
-removed>`` (``+``-joined, spike unless a ``gene:`` prefix says otherwise),
+removed>`` (``+``-joined spike mutations),
 gives its lineage.  The consensus is the lineage's mutations plus the added
 minus the removed, with one rule for ORF8 residue 84: a variant that mentions
 that position drops ``84L``, one that does not gains ``84S``.
@@ -18,21 +18,84 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MUT_TOKEN = r"[A-Z]\d+(?:[A-Z]|ins|del|stop)\+?"
-LINEAGE_NAME = rf"^([A-Z]+(?:\.\d+)*)(?:/((?:{MUT_TOKEN})+))?(?:\sw/o\s((?:{MUT_TOKEN})+))?$"
+from susceptra.operators.clean import canonical_gene_position
+
 # Lineages that need no consensus feed (the root lineage).
 ROOT_LINEAGES = ("A",)
 MUT_STRUCT = "array<struct<gene:string,position:int,amino_acid:string>>"
 
 
 def parse_mutation_list(text: Column) -> Column:
-    """``E484K+N501Y`` (or ``ORF8:84L``) as an array of (gene, position, amino_acid)."""
-    parts = F.filter(F.split(text, r"\+"), lambda m: m != F.lit(""))
-    return F.transform(parts, lambda m: F.struct(
-        F.coalesce(F.nullif(F.regexp_extract(m, r"^([^:]+):", 1), F.lit("")), F.lit("S")).alias("gene"),
-        F.regexp_extract(m, r"(\d+)", 1).cast("int").alias("position"),
-        F.regexp_extract(m, r"([A-Z]|ins|del|stop)$", 1).alias("amino_acid"),
-    ))
+    """``E484K+H69del`` as an array of spike (gene, position, amino_acid); null text gives none."""
+    def parse(m: Column) -> Column:
+        position = F.regexp_extract(m, "[0-9]+", 0)
+        return F.struct(
+            F.lit("S").alias("gene"), position.cast("int").alias("position"),
+            F.split_part(m, position, F.lit(-1)).alias("amino_acid"),
+        )
+
+    return F.coalesce(F.transform(F.split(text, r"\+"), parse), F.array().cast(MUT_STRUCT))
+
+
+def _is_mutation_list(text: Column) -> Column:
+    """Whether every part is a reference letter, a position and what stands there instead."""
+    def sound(m: Column) -> Column:
+        digits = F.regexp_extract(m, "[0-9]+", 0)
+        instead = F.split_part(m, digits, F.lit(-1))
+        return (
+            (digits != F.lit("")) & F.split_part(m, digits, F.lit(1)).rlike("^[A-Z]$")
+            & (instead.isin("ins", "del", "stop") | instead.rlike("^[A-Z]$"))
+        )
+
+    return text.isNull() | F.forall(F.split(text, r"\+"), sound)
+
+
+def read_lineage(name: Column) -> Column:
+    """(lineage, added, removed) of a name like ``B.1/E484K w/o H69del``, or null if it reads otherwise.
+
+    The removed mutations are split off first, then the added ones; what is left
+    must be capital letters and numbers between dots.
+    """
+    halves = F.split(name, " w/o ", 2)
+    head = F.split(halves[0], "/", 2)
+    added, removed = F.try_element_at(head, F.lit(2)), F.try_element_at(halves, F.lit(2))
+    steps = F.split(head[0], r"\.")
+    lineage = steps[0].rlike("^[A-Z]+$") & F.forall(F.slice(steps, 2, F.size(steps)), lambda s: s.rlike("^[0-9]+$"))
+    return F.when(
+        lineage & _is_mutation_list(added) & _is_mutation_list(removed),
+        F.struct(head[0].alias("lineage"), added.alias("added"), removed.alias("removed")),
+    )
+
+
+def expand_lineage_mutations(lineages: DataFrame) -> DataFrame:
+    """(lineage, gene, position, amino_acid) of a lineage feed: one row per deleted position, in canonical genes.
+
+    Entries without a gene, a position or a residue give nothing, nor does a range
+    that ends before it starts.
+    """
+    each = lineages.select("lineage", F.explode("mutations").alias("m")).select("lineage", "m.*")
+    last = F.coalesce("codon_end", "codon_num")
+    deleted = each.where("type = 'deletion'").where(last >= F.col("codon_num")).select(
+        "lineage", "gene", F.explode(F.sequence("codon_num", last)).alias("position"), F.lit("del").alias("amino_acid")
+    )
+    others = each.where("type is null or type <> 'deletion'").where("alt_aa <> ''").select(
+        "lineage", "gene", F.col("codon_num").alias("position"),
+        F.when(F.col("alt_aa") == F.lit("*"), F.lit("stop")).otherwise(F.col("alt_aa")).alias("amino_acid"),
+    )
+    rows = deleted.unionByName(others).where("gene is not null and position is not null")
+    gene, position = canonical_gene_position(F.col("gene"), F.col("position"))
+    return rows.select("lineage", gene.alias("gene"), position.cast("int").alias("position"), "amino_acid").distinct()
+
+
+def synonyms(variants: DataFrame, lineages: DataFrame) -> DataFrame:
+    """(var_name, synonym, seq): the names that the feed lists under a variant's exact name, in its order."""
+    listed = lineages.select(F.col("lineage").alias("var_name"), F.posexplode("synonyms").alias("seq", "synonym"))
+    return variants.select("var_name").join(listed, "var_name")
+
+
+def variant_consensus(variants: DataFrame, lineages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Consensus mutations of every variant by a lineage feed, and whether each variant has one."""
+    return build_consensus(resolve_lineages(variants, synonyms(variants, lineages)), expand_lineage_mutations(lineages))
 
 
 def resolve_lineages(variants: DataFrame, synonyms: DataFrame | None = None) -> DataFrame:
@@ -53,23 +116,15 @@ def resolve_lineages(variants: DataFrame, synonyms: DataFrame | None = None) ->
         candidates = candidates.unionByName(synonyms.select(
             "var_name", (F.col("seq") + 2).alias("rank"), F.col("synonym").alias("name")
         ))
-    matched = candidates.where(F.col("name").rlike(LINEAGE_NAME)).groupBy("var_name").agg(
-        F.min_by("name", "rank").alias("name")
-    )
-    resolved = matched.select(
-        "var_name",
-        F.regexp_extract("name", LINEAGE_NAME, 1).alias("lineage"),
-        F.regexp_extract("name", LINEAGE_NAME, 2).alias("_with"),
-        F.regexp_extract("name", LINEAGE_NAME, 3).alias("_without"),
-    )
-    empty = F.array().cast(MUT_STRUCT)
+    resolved = candidates.withColumn("read", read_lineage(F.col("name"))).where("read is not null").groupBy(
+        "var_name"
+    ).agg(F.min_by("read", "rank").alias("read"))
     return variants.select("var_name", "consensus_availability").join(resolved, "var_name", "left").select(
         "var_name",
-        "lineage",
-        F.when(F.col("_with") != F.lit(""), parse_mutation_list(F.col("_with"))).otherwise(empty).alias("added"),
-        F.when(F.col("_without") != F.lit(""), parse_mutation_list(F.col("_without"))).otherwise(empty)
-        .alias("removed"),
-        F.col("lineage").isNotNull().alias("resolved"),
+        "read.lineage",
+        parse_mutation_list(F.col("read.added")).alias("added"),
+        parse_mutation_list(F.col("read.removed")).alias("removed"),
+        F.col("read").isNotNull().alias("resolved"),
         "consensus_availability",
     )
 

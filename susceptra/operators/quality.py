@@ -318,3 +318,25 @@ def union_all(parts: Sequence[DataFrame]) -> DataFrame:
         p = p.select(*VIOLATION_COLUMNS)
         out = p if out is None else out.unionByName(p)
     return out
+
+
+# Variants that name an infection but never a measured isolate.
+INFECTION_ONLY_VARIANTS = ("B.1.177.75", "B.1.160", "D.2", "L452R variants", "Unknown variant")
+# The variant that is its own reference and has no consensus of its own.
+REFERENCE_VARIANT = "B"
+
+
+def check_variants(
+    isolates: DataFrame, variants: DataFrame, potency: DataFrame, folds: DataFrame, consensus: DataFrame
+) -> DataFrame:
+    """Measured isolates of infection-only variants, and variants marked as having a consensus that have none."""
+    measured = potency.select("iso_name").union(folds.select("iso_name")).union(folds.select("control_iso_name"))
+    wrong = isolates.where(F.col("var_name").isin(*INFECTION_ONLY_VARIANTS)).join(measured, "iso_name", "left_semi")
+    marked = variants.where(F.col("consensus_availability") & (F.col("var_name") != REFERENCE_VARIANT))
+    missing = marked.join(consensus.select("var_name"), "var_name", "left_anti")
+    return violations(
+        wrong, "infection_only_variant", "error", "isolates", F.col("iso_name"),
+        F.concat(F.lit("measured isolate of "), F.col("var_name")),
+    ).unionByName(violations(
+        missing, "consensus_missing", "error", "variants", F.col("var_name"), F.lit("marked as having a consensus, but has none"),
+    ))

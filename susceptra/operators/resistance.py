@@ -138,15 +138,6 @@ def invitro_counts(selection: DataFrame, gene: str) -> DataFrame:
     )
 
 
-def median_fitness(results: DataFrame, mutations: DataFrame, signatures: DataFrame, gene: str) -> DataFrame:
-    """Median enzyme-kinetics fold per mutation of single-mutation targets: FITNESS."""
-    r = results.where(F.col("rx_type") == F.lit("enzyme-kinetics"))
-    one_mut = signatures.where((F.col("gene") == F.lit(gene)) & (F.col("num_mutations") == 1)).select("iso_name")
-    r = r.join(one_mut, "iso_name", "left_semi").withColumn("label", F.lit(""))
-    out = median_fold(r, mutations, gene, prefix="FITNESS")
-    return out
-
-
 def max_escape(dms: DataFrame, members: DataFrame, panel: DataFrame, gene: str = "S",
                min_score: float = 0.1) -> DataFrame:
     """Largest escape score of at least ``min_score`` per mutation and single panel antibody."""
@@ -176,12 +167,6 @@ def call_resistance(evidence: DataFrame, ignored: DataFrame, profile: Resistance
     return calls.select(*MUT).distinct().join(F.broadcast(ignored), MUT, "left_anti")
 
 
-def consensus_flags(calls: DataFrame, consensus: DataFrame, variants=CONSENSUS_VARIANTS) -> DataFrame:
-    """VARCONS = 1 for called mutations in the consensus of the named variants."""
-    c = consensus.where(F.col("var_name").isin(*variants)).select(*MUT).distinct()
-    return calls.join(c, MUT).select(*MUT, F.lit("VARCONS").alias("col_name"), F.lit("1").alias("col_value"))
-
-
 def pocket_flags(calls: DataFrame, pockets: DataFrame, drugs) -> DataFrame:
     """POCKET:<drug> = 1 where the called position is in a panel drug's binding pocket."""
     p = pockets.where(F.col("drug_name").isin(*drugs)).select("gene", "position", "drug_name").distinct()

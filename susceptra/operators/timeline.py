@@ -263,52 +263,6 @@ WHERE vaccine_name IS NOT NULL GROUP BY vaccine_name
 """
 
 
-def _emergent_sql() -> str:
-    from .clean import CLEAN_MUTATIONS_SQL, CLEANED_CTES
-
-    return "WITH " + CLEANED_CTES + ", cm AS (" + CLEAN_MUTATIONS_SQL + """),
-s AS (
-  SELECT ref_name, subject_name, iso_name, collection_date,
-         CASE collection_date_cmp WHEN '<' THEN CAST(collection_date - INTERVAL 1 DAY AS DATE)
-                                  WHEN '>' THEN CAST(collection_date + INTERVAL 1 DAY AS DATE)
-                                  ELSE collection_date END AS cd
-  FROM subject_isolates
-),
-carriers AS (
-  SELECT s.ref_name, s.subject_name, s.cd, s.collection_date, m.gene, m.position, m.amino_acid,
-         COALESCE(m.count, 1) AS count, COALESCE(m.total, 1) AS total
-  FROM s JOIN cm m ON m.iso_name = s.iso_name
-  WHERE m.gene IS NOT NULL AND m.position IS NOT NULL AND m.amino_acid IS NOT NULL
-),
-emergent AS (
-  SELECT c.* FROM carriers c
-  WHERE EXISTS (SELECT 1 FROM s s2 WHERE s2.ref_name = c.ref_name
-                  AND s2.subject_name = c.subject_name AND s2.cd < c.cd)
-    AND NOT EXISTS (SELECT 1 FROM carriers c2 WHERE c2.ref_name = c.ref_name
-                  AND c2.subject_name = c.subject_name AND c2.gene = c.gene
-                  AND c2.position = c.position AND c2.amino_acid = c.amino_acid AND c2.cd < c.cd)
-),
-ranked AS (
-  SELECT e.ref_name, e.subject_name, i.infected_var_name, e.gene, e.position, e.amino_acid,
-         e.count, e.total, i.infection_date, e.collection_date AS appearance_date,
-         i.immune_status, i.severity,
-         ROW_NUMBER() OVER (
-           PARTITION BY e.ref_name, e.subject_name, i.infected_var_name, e.gene, e.position,
-                        e.amino_acid
-           ORDER BY e.cd, e.collection_date, e.count, e.total, i.infection_date NULLS FIRST,
-                    i.immune_status NULLS FIRST, i.severity NULLS FIRST) AS rn
-  FROM emergent e JOIN inf i ON i.ref_name = e.ref_name AND i.subject_name = e.subject_name
-)
-"""
-
-
-EMERGENT_MUTATIONS_SQL = _emergent_sql() + """
-SELECT ref_name, subject_name, infected_var_name, gene, position, amino_acid, count, total,
-       infection_date, appearance_date, immune_status, severity
-FROM ranked WHERE rn = 1
-"""
-
-
 def after_treatment(emergent: DataFrame, treatments: DataFrame, panel: list[str]) -> DataFrame:
     """Emergent mutations of subjects who started a panel drug strictly before the mutation appeared.
 

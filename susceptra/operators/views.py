@@ -16,6 +16,44 @@ COMMON_SPIKE_MUTATIONS = ((614, "G"), (683, "G"))
 SPIKE_DOMAINS = (("NTD", 1, 305), ("RBD", 306, 534), ("CTD", 535, 686), ("S2", 687, 1273))
 
 
+def mutations_with_domain(mutations: DataFrame, residues: DataFrame) -> DataFrame:
+    """Each isolate's distinct mutations with the reference residue, a readable name and the spike domain."""
+    domain = F.lit("")
+    for name, first, last in SPIKE_DOMAINS:
+        domain = F.when((F.col("gene") == "S") & F.col("position").between(first, last), name).otherwise(domain)
+    ref = residues.select("gene", "position", F.col("amino_acid").alias("ref"))
+    return mutations.select("iso_name", "gene", "position", "amino_acid").distinct().join(ref, ["gene", "position"]).select(
+        "iso_name", "gene", "position", "amino_acid", "ref",
+        F.when(F.col("amino_acid") == "del", "∆").otherwise(F.col("amino_acid")).alias("display_amino_acid"),
+        F.concat("ref", F.col("position").cast("string"), "amino_acid").alias("single_mut_name"),
+        domain.alias("domain"),
+    )
+
+
+def plasma_infecting_variants(cp: DataFrame, vp: DataFrame, variants: DataFrame) -> DataFrame:
+    """Convalescent and vaccinee plasma with the infecting variant and whether it counts as wild type."""
+    def rows(plasma: DataFrame, kind: str) -> DataFrame:
+        return plasma.groupBy("ref_name", "rx_name").agg(F.min("infected_var_name").alias("infected_var_name")).withColumn("rx_type", F.lit(kind))
+
+    wild = variants.select(F.col("var_name").alias("infected_var_name"), F.col("as_wildtype").alias("infected_as_wildtype"))
+    both = rows(cp, "conv-plasma").unionByName(rows(vp, "vacc-plasma")).join(wild, "infected_var_name", "left")
+    return both.select("ref_name", "rx_name", "rx_type", "infected_var_name", "infected_as_wildtype")
+
+
+def variant_family_results(
+    results: DataFrame, isolates: DataFrame, variants: DataFrame, family: str, sublineage: str
+) -> DataFrame:
+    """Half-maximal results whose control's variant is of a family, marking controls of one sublineage."""
+    known = isolates.join(variants.select("var_name"), "var_name", "left_semi").where(
+        F.lower("var_name").startswith(family.lower())
+    )
+    control = known.select(F.col("iso_name").alias("control_iso_name"), F.col("var_name").alias("control_var_name"))
+    return results.where(F.col("potency_type").isin("IC50", "NT50")).join(control, "control_iso_name").select(
+        "ref_name", "rx_name", "rx_type", "control_iso_name", "iso_name", "potency_type", "control_assay_name",
+        "assay_name", "fold_cmp", "fold", "control_var_name", (F.col("control_var_name") == sublineage).alias("in_sublineage"),
+    )
+
+
 def merged_spike_deletions(mutations: DataFrame) -> DataFrame:
     """One row per run of consecutive spike deletions of an isolate."""
     dels = distinct_mutations(mutations).where((F.col("gene") == "S") & (F.col("amino_acid") == "del"))

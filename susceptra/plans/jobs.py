@@ -124,7 +124,7 @@ def drop_inactive_antibodies(spark: SparkSession, root: str) -> DataFrame:
 
 def unlinked_measurements(spark: SparkSession, root: str) -> DataFrame:
     """Plasma measurements with no paired isolate measured by their treatment, plus orphans."""
-    return Derived(spark, root).unlinked
+    return Derived(spark, root).unlinked.drop("potency_unit", "section", "date_added")
 
 
 COHORT_COLUMNS = [
@@ -519,7 +519,7 @@ def facet_filters(spark: SparkSession, root: str) -> DataFrame:
 
 
 def facet_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Nine ordered facet count lists per filter combination."""
+    """Counts of nine facets per restriction; the filter combinations name their three restrictions."""
     return Derived(spark, root).facet_counts
 
 
@@ -533,7 +533,7 @@ def facet_document_export(spark: SparkSession, root: str) -> DataFrame:
     from ..session import new_output_dir
 
     d = Derived(spark, root)
-    lists = facets.facet_lists(facets.facet_entries(d.lattice_saved))
+    lists = facets.facet_lists(d.facet_counts)
     out = new_output_dir(spark, "facet_documents")
     facets.facet_fragments(lists).write.mode("errorifexists").parquet(f"{out}/lists")
     facets.facet_documents(d.facet_filters).write.mode("errorifexists").parquet(f"{out}/documents")
@@ -599,7 +599,68 @@ def resistance_extract(spark: SparkSession, root: str) -> DataFrame:
 
 def resolve_lineages(spark: SparkSession, root: str) -> DataFrame:
     """Each variant's lineage with added and removed mutations, or unresolved."""
-    return lineages.resolve_lineages(Derived(spark, root).t.variants)
+    variants = Derived(spark, root).t.variants
+    return lineages.resolve_lineages(variants, lineages.synonyms(variants, _landed(spark, root, "lineages")))
+
+
+def _landed(spark: SparkSession, root: str, name: str) -> DataFrame:
+    return spark.read.parquet(table_path(root, name))
+
+
+def _consensus(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    return lineages.variant_consensus(Derived(spark, root).t.variants, _landed(spark, root, "lineages"))
+
+
+def expand_lineage_mutations(spark: SparkSession, root: str) -> DataFrame:
+    """Single mutations of each lineage of the feed, in canonical genes."""
+    return lineages.expand_lineage_mutations(_landed(spark, root, "lineages"))
+
+
+def build_variant_consensus(spark: SparkSession, root: str) -> DataFrame:
+    """Consensus mutations of each variant, and whether it has one; a variant without any has a single row."""
+    consensus, available = _consensus(spark, root)
+    return available.join(consensus, "var_name", "left")
+
+
+def variant_consensus_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Called spike mutations found in the consensus of a named variant."""
+    return lineages.consensus_flags(Derived(spark, root).spike_calls, _consensus(spark, root)[0])
+
+
+def variants_extract(spark: SparkSession, root: str) -> DataFrame:
+    """Variants edition of the release: consensus mutations and reference residues, written on their own."""
+    mutation = ["gene", "position", "amino_acid"]
+    consensus = _consensus(spark, root)[0].selectExpr("'variant_consensus' AS table_name", "var_name", *mutation)
+    residues = _landed(spark, root, "reference_residues").selectExpr("'ref_amino_acid' AS table_name", "CAST(NULL AS string) AS var_name", *mutation)
+    return _write_and_read(spark, consensus.unionByName(residues), "variants_edition")
+
+
+def check_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Variants that are measured but must not be, or that lack their consensus."""
+    t = Derived(spark, root).t
+    return quality.check_variants(t.isolates, t.variants, t.rx_potency, _landed(spark, root, "rx_fold"), _consensus(spark, root)[0])
+
+
+def clean_reported_folds(spark: SparkSession, root: str) -> DataFrame:
+    """Fold changes reported by authors, cleaned and written to a new location."""
+    return _write_and_read(spark, clean.clean_reported_folds(_landed(spark, root, "rx_fold")), "reported_folds")
+
+
+def mutations_with_domain(spark: SparkSession, root: str) -> DataFrame:
+    """Each isolate's mutations with reference residue, readable name and spike domain."""
+    return views.mutations_with_domain(Derived(spark, root).mutations, _landed(spark, root, "reference_residues"))
+
+
+def plasma_infecting_variants(spark: SparkSession, root: str) -> DataFrame:
+    """The variant behind each plasma sample."""
+    d = Derived(spark, root)
+    return views.plasma_infecting_variants(d.cp, d.vp, d.t.variants)
+
+
+def variant_family_results(spark: SparkSession, root: str, family: str = "Q.3", sublineage: str = "Q.3.5") -> DataFrame:
+    """Half-maximal results measured against a control of one variant family."""
+    d = Derived(spark, root)
+    return views.variant_family_results(d.active_linked, d.t.isolates, d.t.variants, family, sublineage)
 
 
 def median_fitness(spark: SparkSession, root: str) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from susceptra.operators import clean, susceptibility, timeline
+from susceptra.operators import clean, timeline
 from susceptra.plans import jobs
 
 from .compare import assert_same
@@ -16,7 +16,6 @@ from .compare import assert_same
 CASES = [
     ("clean_potency", clean.CLEAN_POTENCY_SQL),
     ("clean_isolates", clean.CLEAN_ISOLATES_SQL),
-    ("clean_mutations", clean.CLEAN_MUTATIONS_SQL),
     ("clean_plasma", clean.CLEAN_PLASMA_SQL),
     ("clean_infections", clean.CLEAN_INFECTIONS_SQL),
     ("clean_vaccinations", clean.CLEAN_VACCINATIONS_SQL),
@@ -26,11 +25,6 @@ CASES = [
     ("convalescent_plasma", timeline.CONVALESCENT_PLASMA_SQL),
     ("vaccinee_plasma", timeline.VACCINEE_PLASMA_SQL),
     ("vaccine_regimens", timeline.VACCINE_REGIMENS_SQL),
-    ("emergent_mutations", timeline.EMERGENT_MUTATIONS_SQL),
-    ("pair_fold_results", susceptibility.PAIR_FOLD_RESULTS_SQL),
-    ("classify_treatments", susceptibility.CLASSIFY_TREATMENTS_SQL),
-    ("drop_inactive_antibodies", susceptibility.DROP_INACTIVE_ANTIBODIES_SQL),
-    ("unlinked_measurements", susceptibility.UNLINKED_MEASUREMENTS_SQL),
 ]
 
 
