@@ -150,23 +150,21 @@ def isolates_from_report(reports: DataFrame, variants: DataFrame) -> DataFrame:
     )
 
 
-def seed_timelines(reports: DataFrame, ref_name: Column | str) -> DataFrame:
-    """One nasopharyngeal sample per sequence, its lineage as a placeholder subject,
-    and per subject one infection dated before its first sample ('<')."""
+def seed_timelines(reports: DataFrame, ref_name: Column | str) -> tuple[DataFrame, DataFrame]:
+    """(samples, infections): one nasopharyngeal sample per sequence with its lineage as a
+    placeholder subject, and one infection per subject, dated before its first sample ('<')."""
     study = F.col(ref_name) if isinstance(ref_name, str) and ref_name in reports.columns else (
         ref_name if isinstance(ref_name, Column) else F.lit(ref_name))
-    parts = _report_parts(reports).select(
+    samples = _report_parts(reports).select(
         study.alias("ref_name"),
         F.col("lineage").alias("subject_name"),
-        "iso_name",
+        F.lit("=").alias("collection_date_cmp"),
         F.to_date("reported_date").alias("collection_date"),
+        "iso_name", F.lit("NP").alias("iso_source"), F.lit("FALSE").alias("iso_culture"),
     )
-    first = parts.groupBy("ref_name", "subject_name").agg(F.min("collection_date").alias("infection_date"))
-    return parts.join(first, ["ref_name", "subject_name"]).select(
-        "ref_name", "subject_name",
-        F.lit("=").alias("collection_date_cmp"), "collection_date", "iso_name",
-        F.lit("NP").alias("iso_source"), F.lit("FALSE").alias("iso_culture"),
-        F.lit("<").alias("infection_date_cmp"), "infection_date",
+    infections = samples.groupBy("ref_name", "subject_name").agg(F.min("collection_date").alias("infection_date"))
+    return samples, infections.select(
+        "ref_name", "subject_name", F.lit("<").alias("infection_date_cmp"), "infection_date",
         F.col("subject_name").alias("infected_var_name"),
     )
 
