@@ -8,11 +8,12 @@ components.  Instead of comparing texts pair by pair:
 2. Every set is reduced to its first shingles in one order for all texts, common
    shingles last.  Alike sets must share a known number of these, so a shingle
    that only one set has is dropped at once.
-3. Each set is compared with the set that heads most of its shared shingles; the
-   links found partition the texts into groups.
-4. A token-group matrix holds which shingles occur in which group.  It bounds how
-   much a set can share with any member of a group, and only groups that can
-   reach the threshold are opened and their members compared.
+3. Each set joins the set that heads most of its kept shingles, which partitions
+   similar texts into groups.  A token-group matrix holds which shingles occur in
+   which group.  It bounds how much a set can share with any member of another
+   group; groups that can reach the threshold are opened to the set and become one.
+4. Each group is compared in pairs of blocks, each in one task that returns only
+   which sets hang together.
 
 All comparisons are on whole sets, so the components are exact up to collisions
 of 64-bit hashes.  Null, empty and blank texts have no shingles and link with
@@ -30,15 +31,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from susceptra.llm.components import components
+from susceptra.llm.near_vectors import lowest_linked
 from susceptra.llm.scan import WORD_BASE, Block, blocks, lowered, mix, prefix_hashes, shingles, span_hashes, words
-from susceptra.llm.store import stored
+from susceptra.llm.store import matching, stored
 
 SIZE = 5
 PERCENT = 80
 #: Buckets in which shingles are counted to tell common ones; any choice of common ones gives the same links.
 BUCKETS = 1 << 20
-#: Most ids that are broadcast to pick texts; more are joined by a shuffle.
-MOST_BROADCAST = 2_000_000
+#: About how many sets of a group a block holds.
+BLOCK = 500
 
 
 def shingle_sets(block: Block, size: int = SIZE) -> list[np.ndarray]:
@@ -113,35 +115,15 @@ def signatures(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(sign, "doc_id long, n long, digest binary, first array<long>")
 
 
-def picked(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The docs with these ids; few ids go to the docs, many are joined by a shuffle."""
-    ids = stored(ids.distinct(), "ids")
-    return docs.join(F.broadcast(ids) if ids.count() <= MOST_BROADCAST else ids, "doc_id", "left_semi")
-
-
-def alike(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """Those pairs (a, b) of ids whose whole sets reach the threshold."""
+def shingle_table(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """(doc_id, set) of the texts with these ids; a set is its ascending hashes in one binary."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [s.tobytes() for block in blocks(batch.column("text")) for s in shingle_sets(block)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.binary())], names=["doc_id", "set"])
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for x, y in zip(batch.column("x"), batch.column("y")):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                shared = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(100 * shared >= PERCENT * (len(x) + len(y) - shared))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    pairs = stored(pairs.select("a", "b").distinct(), "pairs")
-    ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select(F.col("b").alias("doc_id")))
-    sets = stored(picked(docs.select("doc_id", "text"), ids).mapInArrow(build, "doc_id long, set binary"), "sets")
-    x = sets.select(F.col("doc_id").alias("a"), F.col("set").alias("x"))
-    y = sets.select(F.col("doc_id").alias("b"), F.col("set").alias("y"))
-    return stored(pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(compare, "a long, b long"), "alike")
+    return matching(docs.select("doc_id", "text"), ids).mapInArrow(build, "doc_id long, set binary")
 
 
 def shared_shingles(representatives: DataFrame) -> DataFrame:
@@ -152,25 +134,76 @@ def shared_shingles(representatives: DataFrame) -> DataFrame:
     return stored(found.where("sets > 1").drop("sets"), "shared-shingles")
 
 
-def grouped(shared: DataFrame, links: DataFrame) -> DataFrame:
-    """shared with the group of each set: its component, or itself while it has no link."""
-    group = components(links).select(F.col("node").alias("doc"), "component")
-    return shared.join(group, "doc", "left").withColumn("group", F.coalesce("component", "doc")).drop("component")
+def partition(shared: DataFrame) -> DataFrame:
+    """shared with the group of each set, so that no set can be alike with a member of another group.
+
+    Groups start from the heads and take in whatever the token-group matrix does not rule out.
+    """
+    heads = shared.where("doc <> head").groupBy("doc", "n", "head").count().where(F.col("count") >= least_shared(F.col("n")))
+    near = heads.groupBy("doc").agg(F.max_by("head", F.struct("count", "head")).alias("b")).withColumnRenamed("doc", "a")
+    while True:
+        group = components(near).withColumnRenamed("node", "doc")
+        members = shared.select("token", "doc", "n").join(group, "doc", "left").withColumn("group", F.coalesce("component", "doc"))
+        members = stored(members.drop("component"), "groups")
+        more = stored(qualifying(token_groups(members)), "qualifying")
+        if more.isEmpty():
+            return members
+        near = near.union(more)
+
+
+def compare_group(rows: pa.Table) -> pa.Table:
+    """Links within two blocks of a group, as the lowest set that each one reaches."""
+    docs, block = rows.column("doc").to_numpy(), rows.column("block").to_numpy()
+    sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in rows.column("set")]
+    size = np.array([len(s) for s in sets])
+    token, place, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    owner = np.repeat(np.arange(len(sets)), size)
+    several = count > 1
+    column = (np.cumsum(several) - 1)[place]
+    owner, column = owner[several[place]], column[several[place]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    shared = np.zeros((len(sets), len(sets)), np.float32)
+    for start in range(0, int(several.sum()), 4096):
+        a, b = np.searchsorted(column, (start, start + 4096))
+        holds = np.zeros((len(sets), 4096), np.float32)
+        holds[owner[a:b], column[a:b] - start] = 1
+        shared += holds @ holds.T
+    linked = 100 * shared >= PERCENT * (size[:, None] + size - shared)
+    np.fill_diagonal(linked, False)
+    low = lowest_linked(linked, docs)
+    some = low < docs
+    return pa.table({"a": docs[some], "b": low[some]})
+
+
+def within_groups(members: DataFrame, docs: DataFrame) -> DataFrame:
+    """(a, b): links that connect what is alike within each group, compared in pairs of blocks of bounded size."""
+    each = members.select("doc", "group").distinct()
+    sizes = each.groupBy("group").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"), F.count("*").alias("docs")).where("docs > 1")
+    dealt = each.join(sizes, "group").withColumn("block", F.pmod(F.xxhash64("doc"), F.col("blocks")))
+    dealt = stored(dealt.select("doc", "group", "block", "blocks"), "group-blocks")
+    sets = shingle_table(docs, dealt.select(F.col("doc").alias("doc_id"))).withColumnRenamed("doc_id", "doc")
+    pairs = dealt.join(sets, "doc").withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    pairs = pairs.select("group", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"), "doc", "block", "set")
+    return stored(pairs.groupBy("group", "x", "y").applyInArrow(compare_group, "a long, b long"), "group-links")
+
+
+def token_groups(members: DataFrame) -> DataFrame:
+    """The token-group matrix: members' rows of the shingles that occur in several groups."""
+    by = Window.partitionBy("token")
+    both = members.withColumn("low", F.min("group").over(by)).withColumn("high", F.max("group").over(by)).where("low < high")
+    return stored(both.select("token", "doc", "n", "group"), "token-groups")
 
 
-def qualifying(members: DataFrame) -> DataFrame:
-    """(a, b): sets to compare, from the groups that the token-group matrix does not rule out."""
-    by = Window.partitionBy("token")
-    matrix = members.withColumn("low", F.min("group").over(by)).withColumn("high", F.max("group").over(by)).where("low < high")
-    matrix = stored(matrix.select("token", "doc", "n", "group"), "token-groups")
-    sizes = matrix.groupBy("group").agg(F.min("n").alias("least"), F.max("n").alias("most"))
-    held = matrix.select("token", F.col("group").alias("other")).distinct().join(sizes.withColumnRenamed("group", "other"), "other")
+def qualifying(matrix: DataFrame) -> DataFrame:
+    """(a, b): sets, and larger groups of which some member may be alike by the matrix."""
+    sizes = matrix.groupBy("group").agg(F.count_distinct("doc").alias("docs"), F.min("n").alias("least"), F.max("n").alias("most"))
+    held = matrix.select("token", "group").distinct().join(sizes, "group").withColumnRenamed("group", "other")
+    own = matrix.join(sizes.select("group", F.col("docs").alias("own")), "group")
     fits = (F.col("least") * PERCENT <= F.col("n") * 100) & (F.col("n") * PERCENT <= F.col("most") * 100)
-    bound = matrix.join(held, "token").where((F.col("other") < F.col("group")) & fits).groupBy("doc", "n", "other").count()
-    opened = bound.where(F.col("count") >= least_shared(F.col("n")))
-    inside = matrix.select(F.col("group").alias("other"), F.col("doc").alias("b"), F.col("n").alias("m")).distinct()
-    near = (F.col("m") * PERCENT <= F.col("n") * 100) & (F.col("n") * PERCENT <= F.col("m") * 100)
-    return opened.join(inside, "other").where(near).select(F.col("doc").alias("a"), "b")
+    larger = F.expr("struct(own, group) < struct(docs, other)")
+    bound = own.join(held, "token").where(larger & fits).groupBy("doc", "n", "other").count()
+    return bound.where(F.col("count") >= least_shared(F.col("n"))).select(F.col("doc").alias("a"), F.col("other").alias("b"))
 
 
 def similar_texts(docs: DataFrame) -> DataFrame:
@@ -178,9 +211,7 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     signed = stored(signatures(docs), "signatures")
     sets = signed.where("n > 0").groupBy("digest").agg(F.min("doc_id").alias("doc"), F.first("n").alias("n"), F.first("first").alias("first"))
     shared = shared_shingles(sets)
-    heads = shared.where("doc <> head").groupBy("doc", "head").count().groupBy("doc").agg(F.max_by("head", F.struct("count", "head")).alias("b"))
-    links = alike(heads.select(F.col("doc").alias("a"), "b"), docs)
-    links = links.union(alike(qualifying(grouped(shared, links)), docs))
+    links = within_groups(partition(shared), docs)
     found = components(links).select(F.col("node").alias("doc"), "component")
     groups = sets.select("digest", "doc").join(found, "doc", "left").select("digest", F.coalesce("component", "doc").alias("component_id"))
     out = signed.select("doc_id", "n", "digest").join(groups, "digest", "left")
