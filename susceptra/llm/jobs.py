@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from susceptra.llm import bpe_codec, decontaminate, jaccard_join, language_id, near_vectors, quality, suffix_dedup, token_counts, toxicity
+from susceptra.llm.store import small_batches
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -18,6 +19,8 @@ def tokenizer_file(name: str) -> str:
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A table of the folder; from here on texts go to Python in small batches."""
+    small_batches(spark)
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 

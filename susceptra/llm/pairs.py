@@ -36,7 +36,7 @@ def merge(parts: list, rank: Callable[[Hashable, Hashable], int | None]) -> list
 class Remembered(dict):
     """Results of a function by argument, forgotten together when there are too many."""
 
-    def __init__(self, compute: Callable, most: int = 400_000):
+    def __init__(self, compute: Callable, most: int = 200_000):
         super().__init__()
         self.compute, self.most = compute, most
 

@@ -2,12 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from susceptra.session import new_output_dir
 
 
+#: Most texts in one batch that Spark hands to Python; whole texts are large rows.
+BATCH_ROWS = 1000
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Lower the session's batch size to BATCH_ROWS, so that a worker never holds thousands of long texts."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= BATCH_ROWS:
+        spark.conf.set(setting, BATCH_ROWS)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """df written once and read back: computed a single time, and still there when an executor is lost."""
     path = new_output_dir(df.sparkSession, name)
