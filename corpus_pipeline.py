@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from susceptra.llm import bpe_codec, decontaminate, jaccard_join, language_id, suffix_dedup
 from susceptra.llm.jobs import RANKS, table, tokenizer_file
-from susceptra.llm.store import matching, stored
+from susceptra.llm.store import matching, small_batches, stored
 
 #: Least share of its windows by which a text's language must win.
 LEAST_SCORE = 0.3
@@ -20,6 +20,7 @@ LEAST_SCORE = 0.3
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents with a recognisable language."""
+    small_batches(spark)
     found = language_id.identify(docs, language_id.train(docs))
     return found.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= LEAST_SCORE)).select(docs.columns)
 
