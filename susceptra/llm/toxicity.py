@@ -48,6 +48,22 @@ def _marked(characters: str) -> np.ndarray:
 
 
 STAND_INS = _marked("".join(STANDS_FOR).replace(" ", ""))
+#: Signs that never stand for a letter, and characters that may be a word of their own beside letters set apart.
+SEPARATORS = "".join(c for c, options in STANDS_FOR.items() if options == [""])
+ALONE = "ai" + "".join(c for c in STANDS_FOR if c not in SEPARATORS)
+#: Fewest characters of a word whose letters are set apart, and most characters in ALONE that it may begin or end with.
+FEWEST_APART = 3
+MOST_ALONE = 4
+
+
+def readings(run: str) -> list[str]:
+    """The words that single characters in a row may spell: all of them, or without some at the edges that are words of their own."""
+    run = "".join(c for c in run if c not in SEPARATORS)
+    first, last = len(run) - len(run.lstrip(ALONE)), len(run.rstrip(ALONE))
+    starts = {0, *range(max(first - MOST_ALONE, 0), first + 1)}
+    ends = {len(run), *range(last, min(last + MOST_ALONE, len(run)) + 1)}
+    found = {run[a:b] for a in starts for b in ends if b - a >= FEWEST_APART}
+    return sorted(word for word in found if any("a" <= c <= "z" for c in word))
 
 
 def trigrams(block: Block) -> np.ndarray:
@@ -122,6 +138,7 @@ class Restorer:
         if not len(starts):
             return [], []
         solid = letter | ((low >= 48) & (low <= 57)) | (low >= 128)
+        sign = (ends - starts == 1) & STAND_INS[low[starts]]
         last = np.maximum.accumulate(np.where(solid, np.arange(len(low)), -1))[ends - 1] + 1
         ends = np.maximum(last, starts)  # signs that close a word are punctuation
         triple = np.zeros(len(low), bool)
@@ -136,12 +153,15 @@ class Restorer:
         raw = low.tobytes().decode("latin-1")
         found = [self.known[raw[a:b]] for a, b in zip(starts[odd].tolist(), ends[odd].tolist())]
         of = owner[odd].tolist()
-        single = (ends - starts == 1) & (letters == 1)
-        edges = np.flatnonzero(np.diff(np.concatenate([[False], single, [False]]).astype(np.int8)))
+        single = sign | ((ends - starts == 1) & (letter | STAND_INS[low])[starts])
+        joined = single[1:] & single[:-1] & (owner[1:] == owner[:-1])
+        edges = np.flatnonzero(np.diff(np.concatenate([[False], joined, [False]]).astype(np.int8)))
+        some = np.concatenate([[0], np.cumsum(letter[starts] & single)])
         for a, b in edges.reshape(-1, 2).tolist():
-            if b - a >= 4 and owner[a] == owner[b - 1]:  # letters set apart
-                found.append(self.known[" ".join(raw[i] for i in starts[a:b].tolist())])
-                of.append(int(owner[a]))
+            if b - a + 1 >= FEWEST_APART and some[b + 1] > some[a]:  # letters set apart
+                for word in readings("".join(raw[i] for i in starts[a : b + 1].tolist())):
+                    found.append(self.known[" ".join(word)])
+                    of.append(int(owner[a]))
         return found, of
 
 

@@ -3,9 +3,11 @@
 import random
 import zlib
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from susceptra.llm import language_id, quality, samples, toxicity
+from susceptra.llm import language_id, quality, samples, scan, toxicity
 
 ODD = [None, "", " \n\t", "12 34", "é" * 40_000, "x"]
 
@@ -63,6 +65,22 @@ def test_toxicity_with_disguised_words(corpus):
     assert sum(judged) / len(judged) > 0.95
 
 
+def test_letters_set_apart():
+    # invented texts; a letter model without preferences but for "idiot"
+    counts = np.ones((toxicity.LETTERS,) * 3)
+    for a, b, c in zip("idio", "diot", "iot "):
+        counts[ord(a) - 96, ord(b) - 96, max(ord(c) - 96, 0)] += 50
+    restorer = toxicity.Restorer(np.log(counts / counts.sum(2, keepdims=True)).ravel())
+    texts = ["you i d 1 o t", "such a l o s e r", "a r a t", "so r a t !", "top 5 l o s e r", "am I a l o s e r", "l - o - s - e - r", "one l o s e r", "i see 1 2 3 4", "a b"]
+    held = [set() for _ in texts]
+    for block in scan.blocks(pa.array(texts)):
+        for word, text in zip(*restorer.found(block)):
+            held[block.first + text].add(word)
+    wanted = ["idiot", "loser", "rat", "rat", "loser", "loser", "loser", "loser"]
+    assert [w for w, words in zip(wanted, held) if w not in words] == []
+    assert held[8:] == [set(), set()]
+
+
 def test_language(corpus):
     docs, _ = corpus
     truth = {r.doc_id: r.lang for r in docs.collect()}
