@@ -1,6 +1,7 @@
 """Benchmark items inside texts, found by fingerprints of windows of the items' own size.
 
-An item of m words is compared with every window of m words that could match it.
+An item of m words is compared with every window of m words that could match it;
+a text of fewer words is one window.
 Windows and items have 128-bit SimHash fingerprints over their five-word shingles.
 A multi-index over fingerprint blocks returns every item within RADIUS bits: with
 16 blocks, fingerprints that close differ by at most RADIUS // 16 bits in some
@@ -17,7 +18,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import chain, combinations
 
 import numpy as np
 import pyarrow as pa
@@ -92,6 +93,8 @@ class Items:
             return
         at = np.zeros(len(word), np.uint64)
         at[first] = found
+        starts = np.flatnonzero(np.diff(owner, prepend=-1))
+        ends = np.append(starts[1:], len(owner))
         for length, stands_in in zip(self.lengths, self.stands_in):
             hit = known[stands_in[place]]
             if not len(hit):
@@ -101,10 +104,12 @@ class Items:
             begin = np.unique(hit[:, None] - np.arange(n - least + 1))
             begin = begin[(begin >= 0) & (begin + length <= len(word))]
             begin = begin[(owner[begin] == owner[begin + length - 1]) & (np.searchsorted(hit, begin + n) - np.searchsorted(hit, begin) >= least)]
-            for a in range(0, len(begin), 4096):
-                some = begin[a : a + 4096]
-                rows = at[some[:, None] + np.arange(n)]
-                for s, row, print_ in zip(some.tolist(), rows, fingerprints(rows)):
+            whole = (begin[a : a + 4096, None] + np.arange(n) for a in range(0, len(begin), 4096))
+            short = (ends - starts < length) & (np.searchsorted(hit, ends) - np.searchsorted(hit, starts) >= least)
+            texts = (np.arange(a, b - self.size + 1)[None] for a, b in zip(starts[short], ends[short]))
+            for some in chain(whole, texts):
+                rows = at[some]
+                for s, row, print_ in zip(some[:, 0].tolist(), rows, fingerprints(rows)):
                     for item in self.within_radius(print_):
                         if self.words[item] == length and (close := similarity(row, self.shingles[item])) >= SIMILARITY:
                             yield int(owner[s]), self.ids[item], s, close
