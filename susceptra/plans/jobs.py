@@ -19,6 +19,10 @@ from ..sources.tables import STUDY_TABLES, table_path
 from .derived import Derived
 
 
+#: The variant family whose results have a view of their own, and the sublineage marked in it.
+FAMILY, SUBLINEAGE = "Q.3", "Q.3.5"
+
+
 def _write_and_read(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     out = new_output_dir(spark, name)
     df.write.mode("errorifexists").parquet(out)
@@ -494,6 +498,27 @@ def susc_results_50_wt(spark: SparkSession, root: str) -> DataFrame:
     return views.results_50_wt(view, classes, d.types)
 
 
+def analyst_views(d: Derived) -> dict[str, DataFrame]:
+    """Every view of this section and of the lineage section by name, over one derived database."""
+    residues = _landed(d.spark, d.root, "reference_residues")
+    results = views.susc_results_view(d.susc_results, d.unlinked)
+    return {
+        "merged_spike_deletions": views.merged_spike_deletions(d.mutations),
+        "combo_spike_isolates": views.combo_spike_isolates(d.mutations),
+        "single_spike_isolates": views.single_spike_isolates(d.mutations),
+        "variant_isolate_patterns": views.variant_isolate_patterns(d.t.isolates, d.mutations),
+        "isolate_classes": views.isolate_classes(d.t.isolates, d.t.variants),
+        "wildtype_infected_plasma": views.wildtype_infected_plasma(d.cp, d.t.variants),
+        "antibody_pair_view": views.antibody_pair_view(d.t.rx_antibodies, d.t.antibodies),
+        "susc_results_view": results,
+        "aggregated_vs_individual_results": views.flag_aggregated(results),
+        "susc_results_50_wt": views.results_50_wt(results, views.isolate_classes(d.t.isolates, d.t.variants), d.types),
+        "mutations_with_domain": views.mutations_with_domain(d.mutations, residues),
+        "plasma_infecting_variants": views.plasma_infecting_variants(d.cp, d.vp, d.t.variants),
+        "variant_family_results": views.variant_family_results(d.active_linked, d.t.isolates, d.t.variants, FAMILY, SUBLINEAGE),
+    }
+
+
 # -- summary lattice and facets ----------------------------------------------------
 
 def summary_lattice(spark: SparkSession, root: str) -> DataFrame:
@@ -575,7 +600,7 @@ def rebuild_after_stop(spark: SparkSession, root: str) -> DataFrame:
 
 
 def release_export(spark: SparkSession, root: str) -> DataFrame:
-    """Full, slim and resistance-only editions with accession columns redacted (manifest)."""
+    """Full edition with all views, slim, resistance-only and variants editions, accession columns redacted (manifest)."""
     return build.release(spark, root)
 
 
@@ -627,11 +652,21 @@ def variant_consensus_flags(spark: SparkSession, root: str) -> DataFrame:
     return lineages.consensus_flags(Derived(spark, root).spike_calls, _consensus(spark, root)[0])
 
 
+def variants_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The variants edition: consensus mutations and reference residues."""
+    mutation = ["gene", "position", "amino_acid"]
+    return {
+        "variant_consensus": _consensus(spark, root)[0].select("var_name", *mutation),
+        "ref_amino_acid": _landed(spark, root, "reference_residues").select(*mutation),
+    }
+
+
 def variants_extract(spark: SparkSession, root: str) -> DataFrame:
     """Variants edition of the release: consensus mutations and reference residues, written on their own."""
+    tables = variants_tables(spark, root)
     mutation = ["gene", "position", "amino_acid"]
-    consensus = _consensus(spark, root)[0].selectExpr("'variant_consensus' AS table_name", "var_name", *mutation)
-    residues = _landed(spark, root, "reference_residues").selectExpr("'ref_amino_acid' AS table_name", "CAST(NULL AS string) AS var_name", *mutation)
+    consensus = tables["variant_consensus"].selectExpr("'variant_consensus' AS table_name", "var_name", *mutation)
+    residues = tables["ref_amino_acid"].selectExpr("'ref_amino_acid' AS table_name", "CAST(NULL AS string) AS var_name", *mutation)
     return _write_and_read(spark, consensus.unionByName(residues), "variants_edition")
 
 
@@ -657,7 +692,7 @@ def plasma_infecting_variants(spark: SparkSession, root: str) -> DataFrame:
     return views.plasma_infecting_variants(d.cp, d.vp, d.t.variants)
 
 
-def variant_family_results(spark: SparkSession, root: str, family: str = "Q.3", sublineage: str = "Q.3.5") -> DataFrame:
+def variant_family_results(spark: SparkSession, root: str, family: str = FAMILY, sublineage: str = SUBLINEAGE) -> DataFrame:
     """Half-maximal results measured against a control of one variant family."""
     d = Derived(spark, root)
     return views.variant_family_results(d.active_linked, d.t.isolates, d.t.variants, family, sublineage)

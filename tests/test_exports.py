@@ -66,3 +66,23 @@ def test_slim_edition_prunes_in_order(spark, small_root):
     results = jobs.susceptibility_results(spark, small_root).select("ref_name")
     invivo = jobs.emergent_mutations(spark, small_root).select("ref_name")
     assert articles.select("ref_name").exceptAll(results.unionByName(invivo).distinct()).count() == 0
+
+
+def test_release_holds_views_and_variants_edition(spark, small_root):
+    editions = {}
+    for r in jobs.release_export(spark, small_root).collect():
+        editions.setdefault(r["edition"], {})[r["table_name"]] = r
+    assert set(editions) == {"full", "slim", "resistance", "variants"}
+    assert set(editions["variants"]) == {"variant_consensus", "ref_amino_acid"}
+    assert sum(r["row_count"] for r in editions["variants"].values()) == jobs.variants_extract(spark, small_root).count()
+    views = {
+        "merged_spike_deletions", "combo_spike_isolates", "single_spike_isolates", "variant_isolate_patterns",
+        "isolate_classes", "wildtype_infected_plasma", "antibody_pair_view", "susc_results_view",
+        "aggregated_vs_individual_results", "susc_results_50_wt", "mutations_with_domain",
+        "plasma_infecting_variants", "variant_family_results",
+    }
+    assert views <= set(editions["full"]) and not views & set(editions["slim"])
+    for view in (jobs.susc_results_view, jobs.isolate_classes, jobs.plasma_infecting_variants):
+        written = spark.read.parquet(editions["full"][view.__name__]["path"])
+        alone = view(spark, small_root)
+        assert written.columns == alone.columns and written.count() == alone.count(), view.__name__
