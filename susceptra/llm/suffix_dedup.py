@@ -15,7 +15,8 @@ distinct phrases.
 
 Every byte of a string that also starts earlier (in a smaller id, or before in the
 same text) is removed, judged on the input.  Null texts count as empty, texts under
-100 bytes stay whole, and of equal texts the one with the smallest id stays.
+100 bytes stay whole, and of equal texts the one with the smallest id stays.  Copies of
+one row are the same text and keep the same bytes.  A row without an id stays whole.
 """
 
 from __future__ import annotations
@@ -99,10 +100,11 @@ def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         same = entry[1:, 0] == entry[:-1, 0]
         shares[1:] |= same
         shares[:-1] |= same
-        out = np.concatenate([rows[~new], entry[shares & (entry[:, 5] == 0)]])
+        again = ~new & (rows[:, 2:4] != entry[np.cumsum(new) - 1][:, 2:4]).any(1)  # a copy of the row that holds the first one is no repetition
+        out = np.concatenate([rows[again], entry[shares & (entry[:, 5] == 0)]])
         held = entry[-1:].copy()
         held[:, 5] |= shares[-1]
-        repeated = np.arange(len(out)) < (~new).sum()
+        repeated = np.arange(len(out)) < again.sum()
         yield pa.RecordBatch.from_arrays([*(pa.array(out[:, k]) for k in (0, 2, 3, 4)), pa.array(repeated)], names=["trigger", "doc_id", "start", "starts", "repeated"])
 
 
@@ -131,7 +133,7 @@ def runs(text: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
 
 def later_starts(rows: list[tuple[int, int, int, bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Of phrases (doc_id, start, starts, bytes): the runs of starts whose string an earlier phrase holds."""
-    rows = sorted(rows, key=lambda r: r[:2])
+    rows = sorted(set(rows))
     data = np.frombuffer(b"".join(r[3] for r in rows), np.uint8)
     doc, begin, starts, size = (np.array(c, np.int64) for c in zip(*((r[0], r[1], r[2], len(r[3])) for r in rows)))
     phrase = np.repeat(np.arange(len(rows)), starts)
@@ -165,14 +167,16 @@ def overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each string of 100 bytes of each phrase as a row of its hash and place."""
     for batch in batches:
-        for doc, start, starts, phrase in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "start", "starts", "phrase"))):
+        for trigger, doc, start, starts, phrase in zip(*(batch.column(c).to_pylist() for c in ("trigger", "doc_id", "start", "starts", "phrase"))):
             at = np.arange(starts)
             found = span_hashes(prefix_hashes(np.frombuffer(phrase, np.uint8)), at, at + LENGTH)
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(np.full(starts, doc)), pa.array(start + at)], names=["string", "doc_id", "start"])
+            columns = [np.full(starts, trigger), found.view(np.int64), np.full(starts, doc), start + at]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["trigger", "string", "doc_id", "start"])
 
 
 def repeated_starts(docs: DataFrame) -> DataFrame:
     """(doc_id, start, starts): runs of places at which a string of 100 bytes begins that also stands earlier."""
+    docs = docs.where("doc_id is not null")
     order = ["trigger", "content", "doc_id", "start"]
     marked = stored(parse(docs).repartition("trigger").sortWithinPartitions(*order).mapInArrow(mark, MARKS), "phrases")
     entries = marked.where("not repeated").drop("repeated")
@@ -190,9 +194,9 @@ def repeated_starts(docs: DataFrame) -> DataFrame:
     dictionary = stored(dictionary, "dictionary")
     places = "doc_id long, start long, starts long"
     some = dictionary.where("not large").repartition("trigger").sortWithinPartitions("trigger").mapInArrow(overlaps, places)
-    rows = dictionary.where("large").mapInArrow(strings, "string long, doc_id long, start long")
-    first = rows.groupBy("string").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    many = rows.join(first, "string").where("struct(doc_id, start) <> first").select("doc_id", "start", F.lit(1).cast("long").alias("starts"))
+    rows = dictionary.where("large").mapInArrow(strings, "trigger long, string long, doc_id long, start long")
+    first = rows.groupBy("trigger", "string").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    many = rows.join(first, ["trigger", "string"]).where("struct(doc_id, start) <> first").select("doc_id", "start", F.lit(1).cast("long").alias("starts"))
     return marked.where("repeated").select("doc_id", "start", "starts").union(some).union(many)
 
 

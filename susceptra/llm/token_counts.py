@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from susceptra.llm.bpe_codec import _mapped, share
-from susceptra.llm.codepoint_classes import SPACE, classes, contraction_lengths
+from susceptra.llm.codepoint_classes import SPACE, classes, contraction_lengths, small_letters
 from susceptra.llm.pairs import Remembered, merge
 from susceptra.llm.scan import Block, blocks, codepoints, run_automaton
 
@@ -105,7 +105,7 @@ class Counter:
             parts = self._segments(text) if text and "<|" in text else [text or ""]
             out[i] += len(parts) - 1
             for part in parts:
-                plain.append(unicodedata.normalize("NFC", part).replace("Σ", "σ").lower())
+                plain.append(small_letters(unicodedata.normalize("NFC", part)))
                 owner.append(i)
         for block in blocks(pa.array(plain, pa.large_string())):
             raw = block.data.tobytes()

@@ -42,5 +42,15 @@ def test_removed_bytes_are_those_that_stand_earlier(spark, monkeypatch, most):
     assert found == brute_force(rows)
 
 
+@pytest.mark.parametrize("most", [4000, 1])
+def test_copies_of_a_row_are_one_text(spark, monkeypatch, most):
+    monkeypatch.setattr(suffix_dedup, "MOST_PHRASES", most)
+    texts = [" ".join(f"{w}{i}" for i in range(40)) for w in ("alpha", "beta", "gamma")]
+    rows = [(1, texts[0] + texts[1]), (2, texts[2] + texts[0]), (3, texts[1]), (None, texts[0])]
+    found = suffix_dedup.deduplicate(spark.createDataFrame(rows * 3, "doc_id long, text string").repartition(4)).collect()
+    expected = {(1, texts[0] + texts[1]), (2, texts[2]), (3, ""), (None, texts[0])}
+    assert len(found) == 12 and {(r.doc_id, bytes(r.kept).decode()) for r in found} == expected
+
+
 def test_empty_table(spark):
     assert suffix_dedup.removal_report(spark.createDataFrame([], "doc_id long, text string")).count() == 0

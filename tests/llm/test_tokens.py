@@ -4,6 +4,7 @@ import base64
 import hashlib
 import os
 import random
+import sys
 
 import numpy as np
 import pytest
@@ -60,6 +61,23 @@ def test_counts_are_those_of_the_library(docs, texts, vocabularies):
     assert all(r.over_limit == (r.n_tokens > 2048) for r in rows.values())
 
 
+def test_every_codepoint_counts_as_in_the_libraries(spark, vocabularies):
+    points = [chr(c) for c in range(sys.maxunicode + 1) if not 0xD800 <= c < 0xE000]
+    made = ["".join(f"a{c}b 1{c}2 !{c}? {c}{c}\n{c}" for c in points[i : i + 8]) for i in range(0, len(points), 8)]
+    rows = spark.createDataFrame(list(enumerate(made)), "doc_id long, text string").repartition(8)
+    path = os.path.join(vocabularies, "byte_bpe_multi_50k.tiktoken")
+    with open(path, "rb") as f:
+        ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, f)}
+    library = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    expected = [np.array(ids, "<u4").tobytes() for ids in library.encode_ordinary_batch(made)]
+    found = bpe_codec.encode(rows, path).orderBy("doc_id").toArrow().column("ids").to_pylist()
+    assert [i for i, (a, b) in enumerate(zip(found, expected)) if bytes(a) != b] == []
+    path = os.path.join(vocabularies, "word_bpe_49k.json")
+    expected = [len(e.ids) for e in Tokenizer.from_file(path).encode_batch(made, add_special_tokens=False)]
+    found = token_counts.count_tokens(rows, path).orderBy("doc_id").toArrow().column("n_tokens").to_pylist()
+    assert [i for i, (a, b) in enumerate(zip(found, expected)) if a != b] == []
+
+
 def test_empty_tables(docs, vocabularies):
     none = docs.where(F.lit(False))
     assert bpe_codec.round_trip_digests(none, os.path.join(vocabularies, "byte_bpe_multi_50k.tiktoken")).count() == 0
