@@ -10,14 +10,16 @@ Equal vectors are filed once and counted with their number.  A long list is deal
 into blocks, and each pair of blocks is a group of bounded size.  Groups return a
 count of links and the lowest linked vector for each vector, never the pairs.
 
-Vectors that are null, zero, hold null or non-finite components, or have another
-length than most, link with nothing.  Repeated ids are one vector each.
+Vectors are compared with those of their own length, each length on its own.  Vectors
+that are null, zero or hold null or non-finite components link with nothing, and so do
+rows without an id.  Every row is returned once; a repeated row is one more vector.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -45,21 +47,20 @@ def unit(vectors: pa.Array, size: int) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def usable(vectors: DataFrame) -> DataFrame:
-    """(vec_id, vector, digest) of the vectors that can link at all."""
+def with_digests(vectors: DataFrame) -> DataFrame:
+    """(vec_id, vector, digest) of every row; vector and digest are null if it cannot link at all."""
     v = F.col("embedding").cast("array<double>")
-    sound = F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(v, lambda x: x != 0)
-    found = vectors.where(F.coalesce(sound, F.lit(False))).select("vec_id", v.alias("vector"))
-    sizes = found.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    found = found.where(F.size("vector") == (sizes["size"] if sizes else 0))
+    sound = F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(v, lambda x: x != 0) & F.col("vec_id").isNotNull()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = batch.column("vector").flatten().to_numpy().reshape(batch.num_rows, -1) + 0.0  # -0 becomes 0
-            digests = [hashlib.blake2b(r.tobytes(), digest_size=16).digest() for r in rows]
+            column = batch.column("vector")
+            ends = column.offsets.to_numpy()
+            parts = column.values.to_numpy(zero_copy_only=False) + 0.0  # -0 becomes 0
+            digests = [hashlib.blake2b(parts[a:b].tobytes(), digest_size=16).digest() if b > a else None for a, b in zip(ends, ends[1:])]
             yield batch.append_column("digest", pa.array(digests, pa.binary()))
 
-    return found.mapInArrow(run, "vec_id long, vector array<double>, digest binary")
+    return vectors.select("vec_id", F.when(sound, v).alias("vector")).mapInArrow(run, "vec_id long, vector array<double>, digest binary")
 
 
 def choose_pivots(distinct: DataFrame, n: int, size: int) -> np.ndarray:
@@ -125,15 +126,9 @@ def compare(key: tuple, rows: pa.Table) -> pa.Table:
     return pa.table({"id": ids[some], "links": (linked @ copies)[some].astype(np.int64), "low": lowest_linked(linked, ids)[some]})
 
 
-def near_duplicates(vectors: DataFrame) -> DataFrame:
-    """Per vector how many others link with it, the lowest id reachable over links, and whether that is its own."""
-    sound = stored(usable(vectors), "vectors")
-    distinct = stored(sound.groupBy("digest").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector")), "distinct-vectors")
-    n = distinct.count()
-    if not n:
-        return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    size = len(distinct.first()["vector"])
-    pivots = distinct.sparkSession.sparkContext.broadcast(choose_pivots(distinct, n, size))
+def links_of_one_length(distinct: DataFrame, size: int) -> DataFrame:
+    """(digest, n_links, component_id) of distinct vectors with so many components; distinct: digest, id, copies, vector."""
+    pivots = distinct.sparkSession.sparkContext.broadcast(choose_pivots(distinct, distinct.count(), size))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -143,7 +138,7 @@ def near_duplicates(vectors: DataFrame) -> DataFrame:
                 columns = [part.column("id"), part.column("copies"), pa.array(list(nearest_pivots(rows, pivots.value)), pa.list_(pa.int32())), pa.array(list(rows), pa.list_(pa.float64()))]
                 yield pa.RecordBatch.from_arrays(columns, names=["id", "copies", "order", "vector"])
 
-    index = stored(distinct.mapInArrow(describe, "id long, copies long, order array<int>, vector array<double>"), "pivot-orders")
+    index = stored(distinct.select("id", "copies", "vector").mapInArrow(describe, "id long, copies long, order array<int>, vector array<double>"), "pivot-orders")
     lists = index.select("*", F.explode("order").alias("pivot"))
     sizes = lists.groupBy("pivot").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     dealt = lists.join(F.broadcast(sizes), "pivot").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
@@ -153,8 +148,19 @@ def near_duplicates(vectors: DataFrame) -> DataFrame:
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     groups = components(found.select(F.col("id").alias("a"), F.col("low").alias("b"))).withColumnRenamed("node", "id")
     own = distinct.select("digest", "id", "copies").join(links, "id", "left").join(groups, "id", "left")
-    own = own.select("digest", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id"))
-    linked = sound.select("vec_id", "digest").join(own, "digest").drop("digest")
-    out = vectors.select("vec_id").join(linked, "vec_id", "left")
+    return own.select("digest", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id"))
+
+
+def near_duplicates(vectors: DataFrame) -> DataFrame:
+    """Per vector how many others link with it, the lowest id reachable over links, and whether that is its own."""
+    rows = stored(with_digests(vectors), "vectors")
+    distinct = rows.where("digest is not null").groupBy("digest").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
+    distinct = stored(distinct.withColumn("size", F.size("vector")), "distinct-vectors")
+    out = rows.select("vec_id", "digest")
+    lengths = [links_of_one_length(distinct.where(F.col("size") == r["size"]), r["size"]) for r in distinct.select("size").distinct().collect()]
+    if lengths:
+        out = out.join(reduce(DataFrame.union, lengths), "digest", "left")
+    else:
+        out = out.select("vec_id", F.lit(0).alias("n_links"), F.col("vec_id").alias("component_id"))
     out = out.select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
     return out.withColumn("kept", F.col("vec_id") == F.col("component_id"))

@@ -42,3 +42,9 @@ def test_no_usable_vectors(spark):
     rows = spark.createDataFrame([(1, None), (2, [0.0, 0.0])], "vec_id long, embedding array<float>")
     assert [tuple(r) for r in near_vectors.near_duplicates(rows).orderBy("vec_id").collect()] == [(1, 0, 1, True), (2, 0, 2, True)]
     assert near_vectors.near_duplicates(rows.where("vec_id < 0")).count() == 0
+
+
+def test_each_length_and_each_row_counts(spark):
+    rows = [(1, [1.0, 2.0]), (2, [2.0, 4.0]), (3, [1.0, 2.0, 0.0]), (4, [1.0, 2.0, 0.001]), (5, [0.0, 0.0, 1.0]), (5, [0.0, 0.0, 1.0]), (6, [3.0]), (None, [3.0])]
+    found = near_vectors.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted((r.vec_id or 0, r.n_links, r.component_id or 0) for r in found) == [(0, 0, 0), (1, 1, 1), (2, 1, 1), (3, 1, 3), (4, 1, 3), (5, 1, 5), (5, 1, 5), (6, 0, 6)]
