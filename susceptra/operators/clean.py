@@ -118,18 +118,22 @@ def recode_residue(aa: Column) -> Column:
     )
 
 
-def clean_mutations(mutations: DataFrame, aliases=None, polyproteins=None) -> DataFrame:
-    """Canonical genes, shifted positions and recoded residues, row for row."""
+def canonical_mutations(rows: DataFrame, aliases=None, polyproteins=None) -> DataFrame:
+    """rows with canonical genes, shifted positions and recoded residues; incomplete mutations stay as typed."""
     gene, pos, aa = F.col("gene"), F.col("position"), F.col("amino_acid")
     complete = gene.isNotNull() & pos.isNotNull() & aa.isNotNull()
     new_gene, new_pos = canonical_gene_position(gene, pos, aliases, polyproteins)
-    return mutations.select(
-        "iso_name",
-        F.when(complete, new_gene).otherwise(gene).alias("gene"),
-        F.when(complete, new_pos).otherwise(pos).cast("int").alias("position"),
-        F.when(complete, recode_residue(aa)).otherwise(aa).alias("amino_acid"),
-        F.col("count").cast("int").alias("count"),
-        F.col("total").cast("int").alias("total"),
+    return rows.withColumns({
+        "gene": F.when(complete, new_gene).otherwise(gene),
+        "position": F.when(complete, new_pos).otherwise(pos).cast("int"),
+        "amino_acid": F.when(complete, recode_residue(aa)).otherwise(aa),
+    })
+
+
+def clean_mutations(mutations: DataFrame, aliases=None, polyproteins=None) -> DataFrame:
+    """Canonical genes, shifted positions and recoded residues, row for row."""
+    return canonical_mutations(mutations, aliases, polyproteins).select(
+        "iso_name", "gene", "position", "amino_acid", F.col("count").cast("int").alias("count"), F.col("total").cast("int").alias("total")
     )
 
 

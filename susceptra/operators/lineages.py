@@ -168,20 +168,8 @@ def build_consensus(
     return consensus, availability
 
 
-# Variants whose consensus marks a called spike mutation as seen in a named variant.
-NAMED_VARIANTS = (
-    "Alpha", "Beta", "Gamma", "Delta", "Epsilon",
-    "Zeta", "Eta", "Theta", "Iota", "Kappa",
-    "Lambda", "Mu", "Omicron/BA.1", "Omicron/BA.2", "Omicron/BA.3",
-    "Omicron/BA.4", "Omicron/BA.5",
-)
-
-
-def consensus_flags(
-    calls: DataFrame, consensus: DataFrame, named: Iterable[str] = NAMED_VARIANTS, gene: str = "S"
-) -> DataFrame:
-    """``VARCONS`` = 1 for each called mutation in the consensus of a named variant."""
-    cons = consensus.where((F.col("gene") == F.lit(gene)) & F.col("var_name").isin(*list(named)))
-    return calls.select("gene", "position", "amino_acid").distinct().join(
-        cons.select("gene", "position", "amino_acid").distinct(), ["gene", "position", "amino_acid"]
-    ).select("gene", "position", "amino_acid", F.lit("VARCONS").alias("col_name"), F.lit("1").alias("col_value"))
+def consensus_flags(calls: DataFrame, consensus: DataFrame, named: DataFrame) -> DataFrame:
+    """``VARCONS`` = 1 for each called mutation in the consensus of a named variant; named: var_name."""
+    mutation = ["gene", "position", "amino_acid"]
+    known = consensus.join(named.select("var_name"), "var_name", "left_semi").select(*mutation).distinct()
+    return calls.select(*mutation).distinct().join(known, mutation).select(*mutation, F.lit("VARCONS").alias("col_name"), F.lit("1").alias("col_value"))

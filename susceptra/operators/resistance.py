@@ -8,6 +8,7 @@ shuffles on the mutation key.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -49,22 +50,17 @@ SPIKE_PROFILE = ResistanceProfile(
 )
 # Main-protease inhibitors and polymerase inhibitors.
 PROTEASE_PROFILE = ResistanceProfile(
-    gene="_3CLpro", panel_names=("NTV", "ENS"), fold_threshold=2.5,
+    gene="_3CLpro", panel_abbreviations=("NTV", "ENS"), fold_threshold=2.5,
     invitro_min=1, invitro_inclusive=False, invivo_min=1, invivo_needs_treatment=True,
     prevalence_study="MproPrevalence", agent_type="compound",
 )
 POLYMERASE_PROFILE = ResistanceProfile(
-    gene="RdRP", panel_names=("RDV", "MOL"), fold_threshold=2.5,
+    gene="RdRP", panel_abbreviations=("RDV", "MOL"), fold_threshold=2.5,
     invitro_min=1, invitro_inclusive=True, invivo_min=1, invivo_needs_treatment=True,
     prevalence_study="Martin21", agent_type="compound",
 )
 
-# Lineages whose consensus mutations get the VARCONS flag.
-CONSENSUS_VARIANTS = (
-    "Alpha", "Beta", "Gamma", "Delta", "Epsilon", "Zeta", "Eta", "Theta", "Iota", "Kappa",
-    "Lambda", "Mu", "Omicron/BA.1", "Omicron/BA.2", "Omicron/BA.3", "Omicron/BA.4",
-    "Omicron/BA.5",
-)
+DRUG_PROFILES = (PROTEASE_PROFILE, POLYMERASE_PROFILE)
 
 
 def antibody_panel(antibodies: DataFrame, profile: ResistanceProfile = SPIKE_PROFILE) -> DataFrame:
@@ -130,9 +126,9 @@ def invivo_articles(emergent: DataFrame, gene: str) -> DataFrame:
     return e.select(*MUT, "ref_name", F.lit("INVIVO").alias("col_type")).distinct()
 
 
-def invitro_counts(selection: DataFrame, gene: str) -> DataFrame:
-    """Number of in-vitro selection rows per mutation (stop codons skipped)."""
-    s = selection.where((F.col("gene") == F.lit(gene)) & (F.col("amino_acid") != F.lit("stop")))
+def invitro_counts(selection: DataFrame, genes: Sequence[str]) -> DataFrame:
+    """Number of in-vitro selection rows per mutation of some genes (stop codons skipped)."""
+    s = selection.where(F.col("gene").isin(*genes) & (F.col("amino_acid") != F.lit("stop")))
     return s.groupBy(*MUT).agg(F.count(F.lit(1)).alias("n")).select(
         *MUT, F.lit("INVITRO").alias("col_name"), F.col("n").cast("string").alias("col_value")
     )
@@ -167,10 +163,10 @@ def call_resistance(evidence: DataFrame, ignored: DataFrame, profile: Resistance
     return calls.select(*MUT).distinct().join(F.broadcast(ignored), MUT, "left_anti")
 
 
-def pocket_flags(calls: DataFrame, pockets: DataFrame, drugs) -> DataFrame:
-    """POCKET:<drug> = 1 where the called position is in a panel drug's binding pocket."""
-    p = pockets.where(F.col("drug_name").isin(*drugs)).select("gene", "position", "drug_name").distinct()
-    return calls.join(p, ["gene", "position"]).select(
+def pocket_flags(calls: DataFrame, pockets: DataFrame, profile: ResistanceProfile = PROTEASE_PROFILE) -> DataFrame:
+    """POCKET:<drug> = 1 where a called position of the gene is in a panel drug's binding pocket."""
+    near = pockets.where((F.col("gene") == profile.gene) & F.col("abbreviation_name").isin(*profile.panel_abbreviations))
+    return calls.join(near.select("gene", "position", "drug_name"), ["gene", "position"]).select(
         *MUT, F.concat(F.lit("POCKET:"), F.col("drug_name")).alias("col_name"), F.lit("1").alias("col_value")
     ).distinct()
 
@@ -180,18 +176,15 @@ def publish(evidence: DataFrame, calls: DataFrame) -> DataFrame:
     return evidence.join(calls.select(*MUT), MUT, "left_semi")
 
 
-def median_fitness(
-    results: DataFrame, signatures: DataFrame, mutations: DataFrame, gene: str = "_3CLpro"
-) -> DataFrame:
+def median_fitness(kinetics: DataFrame, signatures: DataFrame, mutations: DataFrame, gene: str = "_3CLpro") -> DataFrame:
     """``FITNESS``: median fold of enzyme-kinetics results per mutation, any agent.
 
     Only targets with one countable mutation in ``gene`` count, and each raw
     mutation of such a target in ``gene`` gets the median.
     """
     one_mut = signatures.where((F.col("gene") == F.lit(gene)) & (F.col("num_mutations") == 1)).select("iso_name")
-    kinetics = results.where(F.col("rx_type") == F.lit("enzyme-kinetics")).join(one_mut, "iso_name", "left_semi")
     target_muts = distinct_mutations(mutations).where(F.col("gene") == F.lit(gene))
-    med = kinetics.select("iso_name", "fold").join(target_muts, "iso_name").groupBy(*MUT).agg(
+    med = kinetics.join(one_mut, "iso_name", "left_semi").select("iso_name", "fold").join(target_muts, "iso_name").groupBy(*MUT).agg(
         exact_median_1dp("fold").alias("median")
     )
     return med.where(F.col("median").isNotNull()).select(

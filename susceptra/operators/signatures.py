@@ -244,18 +244,19 @@ def cocktail_names(rx_antibodies: DataFrame, antibodies: DataFrame) -> DataFrame
 
 
 def cocktail_any_labels(rx_antibodies: DataFrame, names: DataFrame) -> DataFrame:
-    """(treatment, label) for every treatment sharing a member antibody with it.
+    """Each treatment with its own label and those of all cocktails that share an antibody with it.
 
-    Labels are first reduced to distinct (antibody, label); that table is bounded
-    by the antibody catalog's cocktails, so the join on the (hot) antibody name
-    does not pair treatments with each other.
+    A cocktail has at least two known members, so labels of single antibodies are not
+    passed on.  Labels are first reduced to distinct (antibody, label); that table is
+    bounded by the antibody catalog's cocktails, so the join on the (hot) antibody
+    name does not pair treatments with each other.
     """
-    members = rx_antibodies.select("ref_name", "rx_name", "ab_name").distinct()
-    labels_by_ab = members.join(names.select("ref_name", "rx_name", "antibody_names"),
-                                ["ref_name", "rx_name"]).select("ab_name", "antibody_names").distinct()
-    return members.join(labels_by_ab, "ab_name").select(
-        "ref_name", "rx_name", "antibody_names"
-    ).distinct()
+    key = ["ref_name", "rx_name"]
+    members = rx_antibodies.select(*key, "ab_name").distinct()
+    cocktails = names.where("num_antibodies > 1").select(*key, "antibody_names")
+    by_antibody = members.join(cocktails, key).select("ab_name", "antibody_names").distinct()
+    shared = members.join(by_antibody, "ab_name").select(*key, "antibody_names")
+    return names.select(*key, "antibody_names").unionByName(shared).distinct()
 
 
 def antibody_members(rx_antibodies: DataFrame) -> DataFrame:

@@ -416,6 +416,24 @@ def treatment_types(antibody_rx: DataFrame, cp: DataFrame, vp: DataFrame, treatm
     )
 
 
+def reported_results(reported: DataFrame, types: DataFrame, drug_treatments: DataFrame) -> DataFrame:
+    """Folds as authors report them, as results without potencies.
+
+    The first of these types counts: enzyme kinetics, antibody, compound, plasma.
+    """
+    compound = drug_treatments.select("ref_name", "rx_name", F.lit(True).alias("_compound")).distinct()
+    kind = (
+        F.when((F.col("potency_type") == "Kcat/Km") & (F.col("virus_type") == "enzyme"), "enzyme-kinetics")
+        .when(F.col("rx_type") == "antibody", "antibody").when(F.col("_compound"), "compound").otherwise(F.col("rx_type"))
+    )
+    rows = reported.join(types, ["ref_name", "rx_name"], "left").join(compound, ["ref_name", "rx_name"], "left")
+    count = F.col("cumulative_count").cast("bigint")
+    return rows.withColumns({
+        "rx_type": kind, "rx_group": F.col("rx_name"), "control_potency": F.lit(None).cast("decimal(10,3)"), "potency": F.lit(None).cast("decimal(10,3)"),
+        "potency_unit": F.lit(None).cast("string"), "control_cumulative_count": count, "cumulative_count": count, "control_assay_name": F.col("assay_name"),
+    }).select(*SUSC_COLUMNS)
+
+
 def classify_linked(linked: DataFrame, types: DataFrame) -> DataFrame:
     """Attach rx_type to linked results by (study, treatment)."""
     return linked.join(types, ["ref_name", "rx_name"], "left").select(*SUSC_COLUMNS)

@@ -62,12 +62,13 @@ def _event_stream(plasma: DataFrame, infections: DataFrame, vaccines: DataFrame)
 def plasma_timelines(plasma: DataFrame, infections: DataFrame, vaccines: DataFrame) -> DataFrame:
     """Per plasma sample: latest infection on or before, latest dose strictly before, regimen.
 
+    Of infections on one date the variant with the smallest name counts.
     Inputs are the cleaned tables.  One row per (ref_name, rx_name).
     """
     events = _event_stream(plasma.distinct(), infections, vaccines)
     w = (
         Window.partitionBy(*SUBJECT)
-        .orderBy("event_date", "kind", "infection", "dose", "sample")
+        .orderBy("event_date", "kind", F.desc_nulls_first("infection.infected_var_name"), "infection", "dose", "sample")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     tracked = events.select(
@@ -168,6 +169,7 @@ def emergent_mutations(samples: DataFrame, mutations: DataFrame, infections: Dat
         F.struct(
             "cmp_date",
             "collection_date",
+            (-F.coalesce("count", F.lit(1))).alias("order"),  # of samples on one date the greatest count
             F.coalesce("count", F.lit(1)).alias("count"),
             F.coalesce("total", F.lit(1)).alias("total"),
         ).alias("seen"),
@@ -207,7 +209,7 @@ def _plasma_sql() -> str:
 last_inf AS (
   SELECT p.ref_name, p.rx_name, i.infection_date, i.infected_var_name, i.severity,
          ROW_NUMBER() OVER (PARTITION BY p.ref_name, p.rx_name
-                            ORDER BY i.infection_date DESC, i.infected_var_name DESC NULLS LAST,
+                            ORDER BY i.infection_date DESC, i.infected_var_name NULLS LAST,
                                      i.severity DESC NULLS LAST) AS rn
   FROM pl p JOIN inf i ON i.ref_name = p.ref_name AND i.subject_name = p.subject_name
    AND i.infection_date <= p.collection_date

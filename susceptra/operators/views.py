@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.aggregates import exact_median_1dp, weighted_geomean
 from .signatures import INCREMENT, _deletion_runs, distinct_mutations
 
 # Spike mutations that most isolates carry and the pattern views leave out.
@@ -30,14 +31,62 @@ def mutations_with_domain(mutations: DataFrame, residues: DataFrame) -> DataFram
     )
 
 
+def plasma_details(cp: DataFrame, vp: DataFrame, variants: DataFrame) -> DataFrame:
+    """Per plasma treatment its type, infecting variant with wild-type flag, vaccine, dosage and timing.
+
+    Timing is months since the infection of convalescent and since the latest dose of vaccinated donors.
+    """
+    key = ["ref_name", "rx_name"]
+    conv = cp.select(*key, F.lit("conv-plasma").alias("rx_type"), "infected_var_name", "timing")
+    vacc = vp.select(*key, F.lit("vacc-plasma").alias("rx_type"), "infected_var_name", "vaccine_name", "dosage", "timing")
+    wild = variants.select(F.col("var_name").alias("infected_var_name"), F.col("as_wildtype").alias("infected_as_wildtype"))
+    both = conv.unionByName(vacc, allowMissingColumns=True).groupBy(*key, "rx_type").agg(
+        F.min("infected_var_name").alias("infected_var_name"), *(F.max(c).alias(c) for c in ("vaccine_name", "dosage", "timing"))
+    ).join(wild, "infected_var_name", "left")
+    return both.select(*key, "rx_type", "infected_var_name", "infected_as_wildtype", "vaccine_name", "dosage", "timing")
+
+
 def plasma_infecting_variants(cp: DataFrame, vp: DataFrame, variants: DataFrame) -> DataFrame:
     """Convalescent and vaccinee plasma with the infecting variant and whether it counts as wild type."""
-    def rows(plasma: DataFrame, kind: str) -> DataFrame:
-        return plasma.groupBy("ref_name", "rx_name").agg(F.min("infected_var_name").alias("infected_var_name")).withColumn("rx_type", F.lit(kind))
+    return plasma_details(cp, vp, variants).select("ref_name", "rx_name", "rx_type", "infected_var_name", "infected_as_wildtype")
 
-    wild = variants.select(F.col("var_name").alias("infected_var_name"), F.col("as_wildtype").alias("infected_as_wildtype"))
-    both = rows(cp, "conv-plasma").unionByName(rows(vp, "vacc-plasma")).join(wild, "infected_var_name", "left")
-    return both.select("ref_name", "rx_name", "rx_type", "infected_var_name", "infected_as_wildtype")
+
+TREATMENT_DETAILS = ["antibody_names", "infected_var_name", "infected_as_wildtype", "vaccine_name", "dosage", "timing"]
+
+
+def with_treatment_details(results: DataFrame, cocktails: DataFrame, plasma: DataFrame, classes: DataFrame) -> DataFrame:
+    """results with what was tested and the variants of both isolates, row for row; unknown details are null.
+
+    Antibody and plasma treatments are one table of details, so results are joined once whatever their type.
+    """
+    antibody = cocktails.select("ref_name", "rx_name", F.lit("antibody").alias("rx_type"), "antibody_names")
+    details = antibody.unionByName(plasma, allowMissingColumns=True)
+    control = classes.select(F.col("iso_name").alias("control_iso_name"), F.col("var_name").alias("control_var_name"), F.col("is_wildtype").alias("control_is_wildtype"))
+    found = results.join(details, ["ref_name", "rx_name", "rx_type"], "left").join(control, "control_iso_name", "left")
+    found = found.join(classes.select("iso_name", "var_name"), "iso_name", "left")
+    return found.select(*results.columns, *TREATMENT_DETAILS, "control_var_name", "control_is_wildtype", "var_name")
+
+
+def variant_susceptibility(detailed: DataFrame) -> DataFrame:
+    """Per treatment and target variant: studies, results and median fold against wild type, at half-maximal potency."""
+    treatment = (
+        F.when(F.col("rx_type") == "antibody", F.col("antibody_names")).when(F.col("rx_type") == "conv-plasma", F.col("infected_var_name"))
+        .when(F.col("rx_type") == "vacc-plasma", F.col("vaccine_name"))
+    )
+    rows = detailed.where(F.col("potency_type").isin("IC50", "NT50") & F.col("control_is_wildtype")).withColumn("treatment", treatment)
+    return rows.where("treatment <> '' and var_name <> ''").groupBy("rx_type", "treatment", "var_name").agg(
+        F.count_distinct("ref_name").alias("num_studies"), F.count("*").alias("num_results"), exact_median_1dp("fold").alias("median_fold"),
+    )
+
+
+def neutralizing_titers(potency: DataFrame, plasma: DataFrame, isolates: DataFrame) -> DataFrame:
+    """Geometric mean NT50 per variant, by the donors' infection, vaccine, dosage and months since."""
+    rows = potency.where("potency_type = 'NT50' and potency > 0").join(plasma, ["ref_name", "rx_name"])
+    rows = rows.join(isolates.where("var_name <> ''").select("iso_name", "var_name"), "iso_name")
+    return rows.groupBy("rx_type", "infected_var_name", "vaccine_name", "dosage", "timing", "var_name").agg(
+        F.count_distinct("ref_name").alias("num_studies"), F.count("*").alias("num_titers"), F.sum("cumulative_count").cast("bigint").alias("num_samples"),
+        F.count_if(F.col("potency") <= F.col("potency_lower_limit")).alias("num_at_limit"), weighted_geomean("potency", "cumulative_count").alias("geomean_titer"),
+    )
 
 
 def variant_family_results(

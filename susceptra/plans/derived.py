@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import clean, facets, lattice, resistance, signatures, susceptibility, timeline
+from ..operators import clean, drugs, facets, lattice, lineages, resistance, signatures, susceptibility, timeline, views
 from ..sources.tables import StudyTables
 
 
@@ -67,6 +67,10 @@ class Derived:
     def treatments(self) -> DataFrame:
         return clean.derive_treatments(self.t.rx_antibodies, self.t.subject_plasma)
 
+    @cached_property
+    def reported(self) -> DataFrame:
+        return clean.clean_reported_folds(self.t.rx_fold)
+
     # -- timelines --------------------------------------------------------
     @cached_property
     def timelines(self) -> DataFrame:
@@ -80,6 +84,10 @@ class Derived:
     def vp(self) -> DataFrame:
         return timeline.vaccinee_plasma(self.timelines)
 
+    @cached_property
+    def plasma_details(self) -> DataFrame:
+        return views.plasma_details(self.cp, self.vp, self.t.variants)
+
     @cached_property
     def emergent(self) -> DataFrame:
         return timeline.emergent_mutations(self.samples, self.mutations, self.infections)
@@ -140,6 +148,12 @@ class Derived:
     def susc_results(self) -> DataFrame:
         return susceptibility.drop_inactive_antibodies(self.all_results)
 
+    @cached_property
+    def published_results(self) -> DataFrame:
+        """All results: linked, cohort and reported ones, without inactive antibodies."""
+        reported = susceptibility.reported_results(self.reported, self.types, self.t.drug_treatments)
+        return self.susc_results.unionByName(susceptibility.drop_inactive_antibodies(reported))
+
     # -- signatures and labels --------------------------------------------
     @cached_property
     def signatures(self) -> DataFrame:
@@ -198,6 +212,44 @@ class Derived:
     def spike_calls(self) -> DataFrame:
         return resistance.call_resistance(self.spike_fold, self.ignored, resistance.SPIKE_PROFILE)
 
+    @cached_property
+    def drug_folds(self) -> DataFrame:
+        """Linked and reported folds, written once for all evidence on drugs."""
+        return self.checkpointed(drugs.measured_folds(self.linked, self.reported))
+
+    @cached_property
+    def single_drug_folds(self) -> DataFrame:
+        return drugs.single_drug_folds(self.drug_folds, self.t.drug_treatments, self.t.rx_antibodies)
+
+    @cached_property
+    def drug_evidence(self) -> DataFrame:
+        """Evidence on mutations in drug targets, written once: calls and reports read it again."""
+        single = drugs.on_single_mutations(self.single_drug_folds, self.signatures, self.mutations)
+        return self.checkpointed(drugs.evidence(single, drugs.selections(self.t.drug_treatments), self.emergent_after_drug, self.t.reference_residues))
+
+    @cached_property
+    def emergent_after_drug(self) -> DataFrame:
+        return drugs.after_panel_drug(self.emergent, drugs.drug_starts(self.t.drug_treatments))
+
+    @cached_property
+    def drug_calls(self) -> DataFrame:
+        return drugs.drug_calls(self.drug_evidence, self.ignored)
+
+    @cached_property
+    def fitness(self) -> DataFrame:
+        return resistance.median_fitness(self.drug_folds.where("kinetics"), self.signatures, self.mutations)
+
+    @cached_property
+    def consensus(self) -> tuple[DataFrame, DataFrame]:
+        return lineages.variant_consensus(self.t.variants, self.t.lineages)
+
+    @cached_property
+    def consensus_flags(self) -> DataFrame:
+        """Called mutations in the consensus of a variant that is not wild type, or in a drug's binding pocket."""
+        calls = self.checkpointed(self.spike_calls.unionByName(self.drug_calls))
+        named = lineages.consensus_flags(calls, self.consensus[0], self.t.variants.where("not as_wildtype"))
+        return named.unionByName(resistance.pocket_flags(calls, drugs.pockets(self.t.reference_residues)))
+
     # -- summary lattice and facets --------------------------------------
     @cached_property
     def lattice_inputs(self) -> dict[str, DataFrame]:

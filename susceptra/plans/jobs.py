@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.aggregates import exact_median_1dp
-from ..operators import clean, facets, lineages, quality, resistance, signatures, summary, susceptibility, timeline, views
+from ..operators import clean, codons, drugs, facets, lineages, quality, resistance, signatures, summary, susceptibility, timeline, views
 from ..session import new_output_dir
 from . import build
 from ..sources import export
@@ -144,8 +144,31 @@ def cohort_fold_results(spark: SparkSession, root: str) -> DataFrame:
 
 
 def susceptibility_results(spark: SparkSession, root: str) -> DataFrame:
-    """Linked and cohort results, classified, inactive antibodies dropped."""
-    return Derived(spark, root).susc_results
+    """Linked, cohort and reported results, classified, inactive antibodies dropped."""
+    return Derived(spark, root).published_results
+
+
+def results_with_treatment_details(spark: SparkSession, root: str) -> DataFrame:
+    """Every linked result with its antibodies, infecting variant, vaccine, dosage, timing and both isolates' variants."""
+    return _detailed_results(Derived(spark, root))
+
+
+def _detailed_results(d: Derived) -> DataFrame:
+    results = d.active_linked.select(
+        "ref_name", "rx_name", "rx_type", "control_iso_name", "iso_name", "potency_type", "control_assay_name", "assay_name", "fold_cmp", "fold"
+    )
+    return views.with_treatment_details(results, d.cocktails, d.plasma_details, views.isolate_classes(d.t.isolates, d.t.variants))
+
+
+def variant_susceptibility(spark: SparkSession, root: str) -> DataFrame:
+    """Median fold against wild type of each variant, per antibody, vaccine or infecting variant."""
+    return views.variant_susceptibility(_detailed_results(Derived(spark, root)))
+
+
+def neutralizing_titers(spark: SparkSession, root: str) -> DataFrame:
+    """Geometric mean plasma titers against each variant, by infection, vaccine, dosage and months since."""
+    d = Derived(spark, root)
+    return views.neutralizing_titers(d.potency, d.plasma_details, d.t.isolates)
 
 
 # -- signatures -----------------------------------------------------------------
@@ -248,6 +271,49 @@ def published_evidence(spark: SparkSession, root: str) -> DataFrame:
     return spike_evidence(Derived(spark, root))["attributes"]
 
 
+def invitro_selection_counts(spark: SparkSession, root: str) -> DataFrame:
+    """How often each mutation was selected in culture (INVITRO evidence)."""
+    return resistance.invitro_counts(drugs.selections(Derived(spark, root).t.drug_treatments), drugs.SELECTION_GENES)
+
+
+def drug_resistance_evidence(spark: SparkSession, root: str) -> DataFrame:
+    """All evidence on mutations in the targets of antiviral drugs, and whether it calls them resistant."""
+    d = Derived(spark, root)
+    return drugs.with_calls(d.drug_evidence, d.drug_calls)
+
+
+def drug_resistance_calls(spark: SparkSession, root: str) -> DataFrame:
+    """Mutations called resistant to a protease or polymerase inhibitor."""
+    return Derived(spark, root).drug_calls
+
+
+def drug_resistance_report(spark: SparkSession, root: str) -> DataFrame:
+    """One row per mutation called resistant to a drug, with its evidence side by side and the studies behind it."""
+    d = Derived(spark, root)
+    single = drugs.on_single_mutations(d.single_drug_folds, d.signatures, d.mutations)
+    kinetics = drugs.on_single_mutations(d.drug_folds.where("kinetics").withColumn("gene", F.lit("_3CLpro")), d.signatures, d.mutations)
+    studies = drugs.evidence_studies(single, kinetics, drugs.selections(d.t.drug_treatments), d.emergent_after_drug)
+    return drugs.report(drugs.with_calls(d.drug_evidence, d.drug_calls), d.fitness, d.consensus_flags, studies, d.t.reference_residues)
+
+
+def drug_fold_by_pattern(spark: SparkSession, root: str) -> DataFrame:
+    """Loss of each drug against each combination of mutations in its target gene."""
+    d = Derived(spark, root)
+    return drugs.folds_by_pattern(d.single_drug_folds, d.signatures)
+
+
+def treatment_emergent_mutations(spark: SparkSession, root: str) -> DataFrame:
+    """Mutations that appeared in patients after they started a drug, and whether they sit where it binds."""
+    t = Derived(spark, root).t
+    return drugs.treatment_emergent(Derived(spark, root).emergent, drugs.drug_starts(t.drug_treatments), t.reference_residues)
+
+
+def mutation_base_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Bases that must change for each observed mutation, and the isolates that carry it."""
+    d = Derived(spark, root)
+    return codons.mutation_base_changes(d.mutations, d.t.reference_residues)
+
+
 # -- data quality -------------------------------------------------------------------
 
 
@@ -633,7 +699,7 @@ def _landed(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def _consensus(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    return lineages.variant_consensus(Derived(spark, root).t.variants, _landed(spark, root, "lineages"))
+    return Derived(spark, root).consensus
 
 
 def expand_lineage_mutations(spark: SparkSession, root: str) -> DataFrame:
@@ -648,8 +714,8 @@ def build_variant_consensus(spark: SparkSession, root: str) -> DataFrame:
 
 
 def variant_consensus_flags(spark: SparkSession, root: str) -> DataFrame:
-    """Called spike mutations found in the consensus of a named variant."""
-    return lineages.consensus_flags(Derived(spark, root).spike_calls, _consensus(spark, root)[0])
+    """Called mutations found in the consensus of a variant or in the binding pocket of a drug."""
+    return Derived(spark, root).consensus_flags
 
 
 def variants_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -700,5 +766,4 @@ def variant_family_results(spark: SparkSession, root: str, family: str = FAMILY,
 
 def median_fitness(spark: SparkSession, root: str) -> DataFrame:
     """Median enzyme-kinetics fold per _3CLpro mutation (FITNESS evidence)."""
-    d = Derived(spark, root)
-    return resistance.median_fitness(d.susc_results, d.signatures, d.mutations)
+    return Derived(spark, root).fitness

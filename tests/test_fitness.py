@@ -9,10 +9,9 @@ from susceptra.operators import resistance
 
 def test_fitness_is_median_over_single_mutation_targets(spark):
     results = spark.createDataFrame([
-        ("i1", "enzyme-kinetics", Decimal("2.3")), ("i2", "enzyme-kinetics", Decimal("2.4")),
-        ("i3", "enzyme-kinetics", Decimal("9.0")),   # two mutations: not counted
-        ("i1", "compound", Decimal("50.0")),         # not enzyme kinetics
-    ], "iso_name string, rx_type string, fold decimal(10,1)")
+        ("i1", Decimal("2.3")), ("i2", Decimal("2.4")), ("i1", None),
+        ("i3", Decimal("9.0")),   # two mutations: not counted
+    ], "iso_name string, fold decimal(10,1)")
     signatures = spark.createDataFrame([
         ("i1", "_3CLpro", 1), ("i2", "_3CLpro", 1), ("i3", "_3CLpro", 2),
     ], "iso_name string, gene string, num_mutations int")

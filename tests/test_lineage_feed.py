@@ -54,9 +54,9 @@ def test_mutation_names_and_domains(spark):
 
 
 def test_infecting_variants_of_plasma(spark):
-    schema = "ref_name string, rx_name string, infected_var_name string"
-    cp = spark.createDataFrame([("S", "c", "W"), ("S", "c", "V")], schema)
-    vp = spark.createDataFrame([("S", "v", None), ("S", "u", "gone")], schema)
+    schema = "ref_name string, rx_name string, infected_var_name string, vaccine_name string, dosage int, timing int"
+    cp = spark.createDataFrame([("S", "c", "W", None, None, 1), ("S", "c", "V", None, None, 1)], schema)
+    vp = spark.createDataFrame([("S", "v", None, "VaxA", 1, 1), ("S", "u", "gone", "VaxA", 1, 1)], schema)
     variants = spark.createDataFrame([("V", True), ("W", False)], "var_name string, as_wildtype boolean")
     found = {tuple(r) for r in views.plasma_infecting_variants(cp, vp, variants).collect()}
     assert found == {("S", "c", "conv-plasma", "V", True), ("S", "v", "vacc-plasma", None, None), ("S", "u", "vacc-plasma", "gone", None)}
