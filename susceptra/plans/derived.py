@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import clean, drugs, facets, lattice, lineages, resistance, signatures, susceptibility, timeline, views
+from ..operators import clean, drugs, facets, lattice, lineages, potency_sets, resistance, signatures, susceptibility, timeline, views
 from ..sources.tables import StudyTables
 
 
@@ -279,6 +279,37 @@ class Derived:
             i["pairs"], self.t.isolates, self.displays,
         )
 
+    @cached_property
+    def potency_lattice(self) -> DataFrame:
+        """The optional grouping sets by potency type and unit."""
+        key = ["ref_name", "rx_group", "rx_name", "rx_type", "control_iso_name", "iso_name", "potency_type", "assay_name", "potency_unit"]
+        count = F.coalesce(F.col("cumulative_count"), F.lit(1)).cast("bigint").alias("n")
+        results = self.checkpointed(self.susc_results.select(F.monotonically_increasing_id().alias("id"), *key, count))
+        classes = views.isolate_classes(self.t.isolates, self.t.variants)
+        rows = views.with_treatment_details(potency_sets.measured_members(results, self.unlinked), self.cocktails, self.plasma_details, classes)
+        spike = self.signatures.where("gene = 'S'").select("iso_name", "iso_aggkey")
+        infected = F.when(F.col("rx_type") == "conv-plasma", F.col("infected_var_name"))
+        return potency_sets.count_sets(rows.join(spike, "iso_name", "left").withColumns({"study": F.col("ref_name"), "infected_var_name": infected}))
+
+    def grouping_set(self, article: bool, treatment: str | None, virus: str | None) -> DataFrame:
+        """One grouping set of the summary lattice; only the options of its dimensions are worked out."""
+        if treatment not in (None, *lattice.TREATMENT_DIMS) or virus not in (None, *lattice.VIRUS_DIMS):
+            raise ValueError(f"no such dimensions: {treatment}, {virus}")
+        keyed = self.checkpointed(lattice.keyed_results(self.susc_results))
+        pairs = self.checkpointed(signatures.isolate_pair_signatures(keyed, self.signatures))
+        sig_dim = self.checkpointed(signatures.signature_dimension(pairs, self.mutations, self.t.isolates, self.ignored))
+        members = lattice.group_members(keyed, self.unlinked)
+        sets = lattice.member_sets(self.t.rx_antibodies)
+        chosen = F.col("rx_dim").eqNullSafe(F.lit(treatment))
+        counts = lattice.lattice_counts(
+            keyed, lattice.treatment_options(keyed, sets, self.t.rx_antibodies, self.t.antibodies, self.cocktails).where(chosen),
+            lattice.plasma_options(keyed, members, self.cp, self.vp, self.subjects, self.t.variants).where(chosen),
+            lattice.plasma_donors(keyed, members, self.plasma, self.subjects),
+            lattice.virus_options(keyed, pairs, sig_dim, self.t.isolates).where(F.col("iso_dim").eqNullSafe(F.lit(virus))), lattice.set_labels(sets, self.cocktails),
+        )
+        counts = counts.where(F.col("ref_name").isNotNull() if article else F.col("ref_name").isNull())
+        return lattice.describe(counts, self.cocktails, self.t.antibodies, self.t.variants, sig_dim, pairs, self.t.isolates, self.displays)
+
     @cached_property
     def facet_groups(self) -> DataFrame:
         """Experiments per group, the part of the lattice that facets need, written once."""

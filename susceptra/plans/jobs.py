@@ -7,11 +7,13 @@ return the table read back from there.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.aggregates import exact_median_1dp
-from ..operators import clean, codons, drugs, facets, lineages, quality, resistance, signatures, summary, susceptibility, timeline, views
+from ..operators import clean, codons, drugs, facets, lineages, potency_sets, quality, resistance, screening, signatures, summary, susceptibility, timeline, views
 from ..session import new_output_dir
 from . import build
 from ..sources import export
@@ -448,6 +450,28 @@ def warn_unused_plasma(spark: SparkSession, root: str) -> DataFrame:
     return quality.warn_unused_plasma(d.t.subject_plasma, d.potency)
 
 
+def screened_tables(d: Derived) -> dict[str, DataFrame]:
+    """The cleaned tables that have schema rules."""
+    return {
+        "rx_potency": d.potency, "isolate_mutations": d.mutations, "subject_infections": d.infections,
+        "subject_vaccines": d.vaccinations, "subject_isolates": d.samples, "rx_fold": d.reported,
+    }
+
+
+def screen_study_tables(spark: SparkSession, root: str) -> DataFrame:
+    """How many rows break each schema rule; fit rows and others are written apart.
+
+    ``<new folder>/<table>/fit=true`` holds the rows that keep every rule, ``fit=false``
+    the others with the rules that they break.
+    """
+    out, counts = new_output_dir(spark, "screened"), []
+    for name, rows in screened_tables(Derived(spark, root)).items():
+        screening.screen(rows, screening.RULES[name]).write.partitionBy("fit").parquet(f"{out}/{name}")
+        written = spark.read.schema("broken_rules array<string>, fit boolean").parquet(f"{out}/{name}")
+        counts.append(screening.count_broken(written, name, screening.RULES[name]))
+    return reduce(DataFrame.unionByName, counts)
+
+
 def run_checks(d: Derived) -> DataFrame:
     """Every key, domain, row, timeline and coverage rule, all violations together."""
     return quality.union_all([
@@ -466,6 +490,7 @@ def run_checks(d: Derived) -> DataFrame:
         quality.check_coverage(susceptibility.uncovered_measurements(d.potency, d.all_results, d.unlinked)),
         quality.warn_signature_conflicts(d.pair_signatures, d.t.isolates),
         quality.warn_unused_plasma(d.t.subject_plasma, d.potency),
+        screening.screening_violations({k: v for k, v in screened_tables(d).items() if k != "rx_potency"}, ("filled", "row")),
     ])
 
 
@@ -592,6 +617,27 @@ def summary_lattice(spark: SparkSession, root: str) -> DataFrame:
     return Derived(spark, root).lattice
 
 
+def lattice_by_potency(spark: SparkSession, root: str) -> DataFrame:
+    """Result counts by potency type and unit, with vaccine dosage and timing, for fourteen grouping sets."""
+    return Derived(spark, root).potency_lattice.select(*potency_sets.GROUP, "num_studies", "num_samples", "num_experiments")
+
+
+#: The columns that tell the groups of each dimension of the summary lattice apart.
+GROUP_COLUMNS = {
+    "rx_type": ["rx_type"], "antibody": ["antibody_names"], "antibody:any": ["antibody_names"], "antibody:indiv": ["antibody_names"], "vaccine": ["vaccine_name"],
+    "infected_variant": ["infected_var_name"], "variant": ["var_name"], "isolate_agg": ["iso_aggkey"], "isolate": ["control_iso_name", "iso_name"], "position": ["position"],
+}
+
+
+def summary_grouping_set(
+    spark: SparkSession, root: str, article: bool = False, treatment: str | None = "antibody:indiv", virus: str | None = "variant"
+) -> DataFrame:
+    """One grouping set of the summary lattice alone, with the columns of its dimensions."""
+    columns = [*(["ref_name"] if article else []), *GROUP_COLUMNS.get(treatment, []), *GROUP_COLUMNS.get(virus, [])]
+    found = Derived(spark, root).grouping_set(article, treatment, virus)
+    return found.select("aggregate_by", *columns, "num_studies", "num_samples", "num_experiments")
+
+
 def isolate_aggregates(spark: SparkSession, root: str) -> DataFrame:
     """The spike-signature slice of the lattice: one row per signature with display, variant, type.
 

@@ -7,6 +7,7 @@ convalescent samples against isolate I1.  Study B tests one vaccinee against I2.
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from susceptra.operators import facets, lattice
 
@@ -43,7 +44,7 @@ def parts(spark):
     virus, labels = lattice.virus_options(keyed, pairs, signatures, isolates), lattice.set_labels(sets, cocktails)
     counts = lattice.lattice_counts(keyed, *options, donors, virus, labels).collect()
     groups = lattice.facet_groups(lattice.experiment_counts(keyed, *options, virus, labels), cocktails, antibodies, variants)
-    return counts, groups.cache()
+    return counts, groups.cache(), (keyed, *options, donors, virus, labels)
 
 
 def measures(counts, aggregate_by):
@@ -74,6 +75,16 @@ def test_counts_of_a_grouping_set(parts, aggregate_by, expected):
     assert measures(parts[0], aggregate_by) == expected
 
 
+@pytest.mark.parametrize("treatment, virus", [("antibody:indiv", "variant"), ("antibody:any", None), (None, "position"), ("vaccine", "isolate"), (None, None)])
+def test_one_set_alone_equals_its_part_of_the_lattice(parts, treatment, virus):
+    keyed, rx, plasma, donors, isolates, labels = parts[2]
+    def chosen(name, value):
+        return F.col(name).eqNullSafe(F.lit(value))
+    alone = lattice.lattice_counts(keyed, rx.where(chosen("rx_dim", treatment)), plasma.where(chosen("rx_dim", treatment)), donors, isolates.where(chosen("iso_dim", virus)), labels)
+    expected = [tuple(r) for r in parts[0] if (r.rx_dim, r.iso_dim) == (treatment, virus)]
+    assert expected and sorted(map(tuple, alone.collect()), key=str) == sorted(expected, key=str)
+
+
 def test_nine_facets_without_a_filter(parts):
     found = {}
     for r in facets.facet_counts(facets.facet_entries(parts[1])).where("restriction = '{}'").collect():
