@@ -54,13 +54,18 @@ def plasma_infecting_variants(cp: DataFrame, vp: DataFrame, variants: DataFrame)
 TREATMENT_DETAILS = ["antibody_names", "infected_var_name", "infected_as_wildtype", "vaccine_name", "dosage", "timing"]
 
 
+def treatment_details(cocktails: DataFrame, plasma: DataFrame) -> DataFrame:
+    """One row per antibody or plasma treatment: ref_name, rx_name, rx_type and TREATMENT_DETAILS."""
+    antibody = cocktails.select("ref_name", "rx_name", F.lit("antibody").alias("rx_type"), "antibody_names")
+    return antibody.unionByName(plasma, allowMissingColumns=True).select("ref_name", "rx_name", "rx_type", *TREATMENT_DETAILS)
+
+
 def with_treatment_details(results: DataFrame, cocktails: DataFrame, plasma: DataFrame, classes: DataFrame) -> DataFrame:
     """results with what was tested and the variants of both isolates, row for row; unknown details are null.
 
     Antibody and plasma treatments are one table of details, so results are joined once whatever their type.
     """
-    antibody = cocktails.select("ref_name", "rx_name", F.lit("antibody").alias("rx_type"), "antibody_names")
-    details = antibody.unionByName(plasma, allowMissingColumns=True)
+    details = treatment_details(cocktails, plasma)
     control = classes.select(F.col("iso_name").alias("control_iso_name"), F.col("var_name").alias("control_var_name"), F.col("is_wildtype").alias("control_is_wildtype"))
     found = results.join(details, ["ref_name", "rx_name", "rx_type"], "left").join(control, "control_iso_name", "left")
     found = found.join(classes.select("iso_name", "var_name"), "iso_name", "left")
@@ -229,7 +234,7 @@ def flag_aggregated(view: DataFrame) -> DataFrame:
 
 
 def results_50_wt(view: DataFrame, classes: DataFrame, kinds: DataFrame) -> DataFrame:
-    """50% potency rows whose control isolate is wild type, tagged by treatment kind."""
+    """50% potency rows whose control isolate is wild type, with the kind and details of their treatment."""
     wt = classes.where(F.col("is_wildtype") == F.lit(True)).select(F.col("iso_name").alias("control_iso_name"))
     r = view.where(F.col("potency_type").isin("IC50", "NT50")).join(wt, "control_iso_name", "left_semi")
     return r.join(kinds, ["ref_name", "rx_name"], "left")

@@ -148,6 +148,12 @@ class Derived:
     def susc_results(self) -> DataFrame:
         return susceptibility.drop_inactive_antibodies(self.all_results)
 
+    @cached_property
+    def treatment_kinds(self) -> DataFrame:
+        """The type of each treatment with its antibodies or its donors' infection and vaccine."""
+        details = views.treatment_details(self.cocktails, self.plasma_details)
+        return self.types.join(details, ["ref_name", "rx_name", "rx_type"], "left")
+
     @cached_property
     def published_results(self) -> DataFrame:
         """All results: linked, cohort and reported ones, without inactive antibodies."""

@@ -586,7 +586,7 @@ def susc_results_50_wt(spark: SparkSession, root: str) -> DataFrame:
     d = Derived(spark, root)
     view = views.susc_results_view(d.susc_results, d.unlinked)
     classes = views.isolate_classes(d.t.isolates, d.t.variants)
-    return views.results_50_wt(view, classes, d.types)
+    return views.results_50_wt(view, classes, d.treatment_kinds)
 
 
 def analyst_views(d: Derived) -> dict[str, DataFrame]:
@@ -603,7 +603,7 @@ def analyst_views(d: Derived) -> dict[str, DataFrame]:
         "antibody_pair_view": views.antibody_pair_view(d.t.rx_antibodies, d.t.antibodies),
         "susc_results_view": results,
         "aggregated_vs_individual_results": views.flag_aggregated(results),
-        "susc_results_50_wt": views.results_50_wt(results, views.isolate_classes(d.t.isolates, d.t.variants), d.types),
+        "susc_results_50_wt": views.results_50_wt(results, views.isolate_classes(d.t.isolates, d.t.variants), d.treatment_kinds),
         "mutations_with_domain": views.mutations_with_domain(d.mutations, residues),
         "plasma_infecting_variants": views.plasma_infecting_variants(d.cp, d.vp, d.t.variants),
         "variant_family_results": views.variant_family_results(d.active_linked, d.t.isolates, d.t.variants, FAMILY, SUBLINEAGE),
