@@ -19,7 +19,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from itertools import chain
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # Gene names used in substitution lists and the canonical gene each stands for.
@@ -309,3 +309,32 @@ def rollup_prevalence(rows: DataFrame, label: str = "Singer20") -> DataFrame:
         F.format_string("%.6f", F.col("_p")).alias("proportion"),
         "date_updated", gene_rank(F.col("gene")).alias("gene_rank"),
     )
+
+
+#: What a record of a sequence archive holds, as far as it is read.
+PACKAGE_SCHEMA = (
+    "RUN_SET struct<RUN: array<struct<_accession: string>>>, "
+    "SAMPLE array<struct<SAMPLE_ATTRIBUTES: struct<SAMPLE_ATTRIBUTE: array<struct<TAG: string, VALUE: string>>>>>"
+)
+
+
+def read_packages(spark: SparkSession, path: str) -> DataFrame:
+    """The nested sample records of XML files; large files are read in parts."""
+    return spark.read.schema(PACKAGE_SCHEMA).xml(path, rowTag="EXPERIMENT_PACKAGE", ignoreSurroundingSpaces=False)
+
+
+def sample_records(packages: DataFrame) -> DataFrame:
+    """One row per package: run accession, isolate, collection date, source and location.
+
+    The first sample counts, and of attributes with one tag the last.
+    """
+    attributes = F.col("SAMPLE")[0]["SAMPLE_ATTRIBUTES"]["SAMPLE_ATTRIBUTE"]
+
+    def last(tag: str) -> Column:
+        return F.try_element_at(F.filter(attributes, lambda a: a["TAG"] == tag), F.lit(-1))["VALUE"]
+
+    source = last("isolation_source")
+    return packages.select(
+        F.col("RUN_SET.RUN")[0]["_accession"].alias("run_accn"), last("isolate").alias("iso_name"), last("collection_date").try_cast("date").alias("collection_date"),
+        F.coalesce(_lookup(ISOLATION_SOURCES, F.lower(source)), source).alias("iso_source"), last("geo_loc_name").alias("location"),
+    )

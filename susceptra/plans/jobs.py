@@ -727,10 +727,10 @@ def slim_extract(spark: SparkSession, root: str) -> DataFrame:
 
 
 def resistance_extract(spark: SparkSession, root: str) -> DataFrame:
-    """The resistance-only edition: calls, evidence, antibodies and cited articles (manifest)."""
+    """The resistance-only edition: calls, evidence, residues, antibodies, compounds and cited articles (manifest)."""
     d = Derived(spark, root)
     ev = spike_evidence(d)
-    tabs = export.resistance_tables(d.t.articles, d.t.antibodies, d.spike_calls, ev["attributes"], ev["articles"])
+    tabs = export.resistance_tables(d.t.articles, d.t.antibodies, d.spike_calls, ev["attributes"], ev["articles"], d.t.reference_residues, d.t.drug_treatments)
     return export.write_tables(spark, tabs, "resistance")
 
 
