@@ -7,7 +7,9 @@ components.  Instead of comparing texts pair by pair:
 1. Texts with equal sets are one from the start.
 2. Every set is reduced to its first shingles in one order for all texts, common
    shingles last.  Alike sets must share a known number of these, so a shingle
-   that only one set has is dropped at once.
+   that only one set has is dropped at once.  So is a set that shares too few
+   shingles with all other sets together, first by these shingles, then by all of
+   its own: texts that merely quote the same passage never meet.
 3. Each set joins the set that heads most of its kept shingles, which partitions
    similar texts into groups.  A token-group matrix holds which shingles occur in
    which group.  It bounds how much a set can share with any member of another
@@ -126,9 +128,43 @@ def shingle_table(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return matching(docs.select("doc_id", "text"), ids).mapInArrow(build, "doc_id long, set binary")
 
 
+def whole_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """(token, doc, n): a row for each shingle of the texts with these ids."""
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("doc_id").to_numpy()
+            for block in blocks(batch.column("text")):
+                sets = shingle_sets(block)
+                size = np.array([len(s) for s in sets])
+                columns = np.concatenate(sets).view(np.int64), np.repeat(ids[block.first : block.last], size), np.repeat(size, size)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["token", "doc", "n"])
+
+    return matching(docs.select("doc_id", "text"), ids).mapInArrow(build, "token long, doc long, n long")
+
+
+def with_partners(tokens: DataFrame, least: Column) -> DataFrame:
+    """(doc_id) of the sets with at least this many shingles that other sets have too."""
+    several = tokens.withColumn("sets", F.count("*").over(Window.partitionBy("token"))).where("sets > 1")
+    return several.groupBy("doc", "n").count().where(F.col("count") >= least).select(F.col("doc").alias("doc_id"))
+
+
+def comparable(representatives: DataFrame, docs: DataFrame) -> DataFrame:
+    """The sets of which enough lies in other sets for one of these to be alike."""
+    n = F.col("n")
+    likely = with_partners(kept_shingles(representatives), least_shared(n))
+    ids = with_partners(whole_sets(docs, likely), F.ceil(n * PERCENT / 100))
+    return matching(representatives, ids.withColumnRenamed("doc_id", "doc"), key="doc")
+
+
+def kept_shingles(representatives: DataFrame) -> DataFrame:
+    """(token, doc, n): a row for each kept shingle."""
+    return representatives.select(F.explode("first").alias("token"), "doc", "n")
+
+
 def shared_shingles(representatives: DataFrame) -> DataFrame:
     """(token, doc, n, head) of the kept shingles that several sets have; head is one of these sets."""
-    tokens = representatives.select(F.explode("first").alias("token"), "doc", "n")
+    tokens = kept_shingles(representatives)
     by = Window.partitionBy("token")
     found = tokens.select("token", "doc", "n", F.count("*").over(by).alias("sets"), F.min("doc").over(by).alias("head"))
     return stored(found.where("sets > 1").drop("sets"), "shared-shingles")
@@ -210,7 +246,7 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     """Per document its set size and component: the smallest id reachable over links, itself included."""
     signed = stored(signatures(docs), "signatures")
     sets = signed.where("n > 0").groupBy("digest").agg(F.min("doc_id").alias("doc"), F.first("n").alias("n"), F.first("first").alias("first"))
-    shared = shared_shingles(sets)
+    shared = shared_shingles(comparable(sets, docs))
     links = within_groups(partition(shared), docs)
     found = components(links).select(F.col("node").alias("doc"), "component")
     groups = sets.select("digest", "doc").join(found, "doc", "left").select("digest", F.coalesce("component", "doc").alias("component_id"))
