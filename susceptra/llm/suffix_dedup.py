@@ -36,7 +36,7 @@ LENGTH = 100
 TRIGGER = 24
 #: Most phrases of one trigger whose suffixes are sorted in one task.
 MOST_PHRASES = 4000
-#: Bytes of phrases whose suffixes are sorted together, unless one trigger has more; sorting takes some 60 times as much memory.
+#: Bytes of phrases whose suffixes are sorted together, unless one trigger has more; sorting takes up to a hundred times as much memory.
 SORT_BYTES = 1 << 18
 MARKS = "trigger long, doc_id long, start long, starts long, repeated boolean"
 
