@@ -64,6 +64,36 @@ def test_plasma_controls_must_be_preferred_if_any_is(spark):
     assert set(folds(spark, rows, [("p", C, False, True), ("q", C, False, False)])) == {("q", "A", "A")}
 
 
+def test_measurements_are_shuffled_once(spark, capsys):
+    broadcast = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(broadcast)
+    spark.conf.set(broadcast, "-1")
+    try:
+        rows = potency(spark, [("p", iso, "A", "NT50", "80", None, None, None) for iso in (C, T)])
+        pairs = spark.createDataFrame([("S", C, T)], "ref_name string, control_iso_name string, iso_name string")
+        flags = spark.createDataFrame([], "ref_name string, rx_name string, iso_name string, preferred boolean, has_preferred boolean")
+        susceptibility.linked_results(rows, pairs, flags).explain()
+    finally:
+        spark.conf.set(broadcast, before)
+    # besides the measurements: the sizes of studies and the parts of declared isolates
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 3
+
+
+def test_large_studies_dealt_out_by_treatment_give_the_same(spark):
+    names = [f"rx{i}" for i in range(9)]
+    rows = potency(spark, [(rx, iso, "A", "NT50", str(x), None, None, None) for i, rx in enumerate(names) for iso, x in ((C, 80 + i), (T, 20), ("elsewhere", 5))])
+    pairs = spark.createDataFrame([("S", C, T)], "ref_name string, control_iso_name string, iso_name string")
+    # the even treatments come from donors infected by the variant of the target isolate, so the control is barred
+    infections = spark.createDataFrame([("S", rx, "v" if i % 2 == 0 else "w") for i, rx in enumerate(names)], "ref_name string, rx_name string, infected_var_name string")
+    variants = spark.createDataFrame([(T, "v", False), (C, None, False)], "iso_name string, var_name string, is_wt boolean")
+    types = spark.createDataFrame([("S", rx, f"kind of {rx}") for rx in names], "ref_name string, rx_name string, rx_type string")
+    for share_rows in (1, 4, 1000):
+        flags = susceptibility.preferred_controls(rows, infections, variants, share_rows)
+        assert {tuple(r)[1:] for r in flags.collect()} == {(rx, iso, i % 2 == 0 and iso == T, i % 2 == 0) for i, rx in enumerate(names) for iso in (C, T, "elsewhere")}
+        found = susceptibility.linked_results(rows, pairs, flags, types, share_rows).collect()
+        assert sorted((r.rx_name, r.rx_type, int(r.control_potency)) for r in found) == [(rx, f"kind of {rx}", 80 + i) for i, rx in enumerate(names) if i % 2]
+
+
 def test_unlinked_plasma_and_one_pass_of_orphans(spark):
     measured = potency(spark, [
         (rx, iso, "A", "NT50", "20", "20", None, None)
