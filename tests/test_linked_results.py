@@ -106,6 +106,16 @@ def test_unlinked_plasma_and_one_pass_of_orphans(spark):
     assert {(r.rx_name, r.iso_name, r.ineffective) for r in found} == {("only control", C, True), ("only target", T, True), ("alone", "elsewhere", True)}
 
 
+def test_unlinked_plasma_of_a_study_dealt_out_by_treatment(spark):
+    # "partly" measured a pair, but lacks the target of another pair that only "holder" measured
+    measured = potency(spark, [(rx, iso, "A", "NT50", "20", None, None, None) for rx, iso in [("partly", C), ("partly", T), ("holder", "other target"), ("linked", T), ("linked", C)]])
+    pairs = spark.createDataFrame([("S", C, T), ("S", C, "other target")], "ref_name string, control_iso_name string, iso_name string")
+    plasma = spark.createDataFrame([("S", rx) for rx in ("partly", "holder")], "ref_name string, rx_name string")
+    for share_rows in (1, 1000):
+        found = susceptibility.unlinked_measurements(measured, pairs, plasma, plasma.selectExpr("*", "'g' AS rx_group"), share_rows).collect()
+        assert sorted((r.rx_name, r.iso_name) for r in found) == [("holder", "other target"), ("partly", C)]
+
+
 def test_treatment_kinds_and_inactive_antibodies(spark):
     def named(*names):
         return spark.createDataFrame([("S", n) for n in names], "ref_name string, rx_name string")
