@@ -51,6 +51,11 @@ def test_readable_lists(spark, mutations):
     assert shown == {"i": "Δ69-70 + Δ144 + 501K + 501Y + 614G", "j": "614G", "k": "5A", "x": "Wildtype"}
 
 
+def test_many_mutations_are_dealt_out_to_more_tasks(mutations, monkeypatch):
+    monkeypatch.setattr(signatures, "TASK_MUTATIONS", 1)
+    assert signatures.distinct_mutations(mutations).rdd.getNumPartitions() == mutations.count()
+
+
 def test_cocktails_are_named_by_priority(spark):
     rx = spark.createDataFrame([("S", "r", "x"), ("S", "r", "y,z"), ("S", "r", "x"), ("S", "q", "x"), ("S", "q", "unknown"), ("S", "h", 'a"b')], "ref_name string, rx_name string, ab_name string")
     antibodies = spark.createDataFrame([("x", 2, True), ("y,z", 1, None), ('a"b', 3, False)], "ab_name string, priority int, visibility boolean")

@@ -21,6 +21,11 @@ def test_deletions_and_patterns(spark, mutations):
     assert {tuple(r) for r in views.variant_isolate_patterns(isolates, mutations).collect()} == {("j", "V", "501Y+614G"), ("k", "V", "614G")}
 
 
+def test_patterns_need_one_shuffle(mutations, capsys):
+    views.combo_spike_isolates(mutations).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+
+
 def test_wild_types(spark):
     variants = spark.createDataFrame([("W", True), ("K", False), ("U", None)], "var_name string, as_wildtype boolean")
     isolates = spark.createDataFrame([("a", "W"), ("b", "K"), ("c", "U"), ("d", None), ("e", "gone")], "iso_name string, var_name string")
