@@ -51,6 +51,11 @@ def test_readable_lists(spark, mutations):
     assert shown == {"i": "Δ69-70 + Δ144 + 501K + 501Y + 614G", "j": "614G", "k": "5A", "x": "Wildtype"}
 
 
+def test_mutations_are_shuffled_once(spark, mutations, capsys):
+    signatures.mutation_signature(mutations, signatures.mutation_list(spark), signatures.range_list(spark)).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+
+
 def test_many_mutations_are_dealt_out_to_more_tasks(mutations, monkeypatch):
     monkeypatch.setattr(signatures, "TASK_MUTATIONS", 1)
     assert signatures.distinct_mutations(mutations).rdd.getNumPartitions() == mutations.count()
