@@ -263,7 +263,8 @@ def backfill_limits(potency: DataFrame, assays: DataFrame, groups: DataFrame) ->
         "_matched", F.lit(True)
     )
     vt = assays.groupBy("assay_name").agg(F.max("virus_type").alias("virus_type"))
-    j = potency.join(vt, "assay_name", "left").join(last, key, "left")
+    # assays are a catalog of a few names, each with a large part of the measurements
+    j = potency.join(F.broadcast(vt), "assay_name", "left").join(last, key, "left")
     return j.select(*[
         F.when(F.col("_matched"), F.col("_g." + c)).otherwise(F.col(c)).cast(potency.schema[c].dataType).alias(c)
         if c in vals else F.col(c)
