@@ -7,6 +7,7 @@ import math
 from decimal import Decimal
 
 from susceptra.operators import susceptibility
+from susceptra.plans.derived import Derived
 
 POTENCY_DDL = (
     "ref_name string, rx_name string, iso_name string, section string, assay_name string, "
@@ -83,3 +84,13 @@ def test_units_do_not_split_a_result(spark):
     rows = [("r1", "C", "100", 1, "x"), ("r2", "C", "100", 1, "y"), ("r3", "T", "10", 1, "x"), ("r4", "T", "10", 1, "y")]
     [r] = _cohort(spark, rows)
     assert (r["control_cumulative_count"], r["cumulative_count"], r["potency_unit"]) == (2, 2, None)
+
+
+def test_assays_of_cohorts_come_from_unlinked_measurements(spark, tmp_path):
+    # no table of measurements is landed in the folder, so reading all of them again would fail
+    derived = Derived(spark, str(tmp_path))
+    derived.t._cache["ref_isolate_pairs"] = spark.createDataFrame([("S1", "C", "T")], "ref_name string, control_iso_name string, iso_name string")
+    measured = [_pot("r1", "C", "100", 1, None, 1), _pot("r2", "T", "25", 1, None, 1)]
+    derived.unlinked = spark.createDataFrame(measured, POTENCY_DDL).selectExpr("*", "'$$cp$$G$$' AS rx_group")
+    derived.preferred = spark.createDataFrame([], "ref_name string, rx_name string, iso_name string, preferred boolean, has_preferred boolean")
+    assert [r.fold for r in derived.cohort.collect()] == [Decimal("4.0")]
