@@ -73,3 +73,15 @@ def test_experiments_are_counted_once(spark, results):
     assert {tuple(r) for r in summary.experiments_by_variant(results, isolates).collect()} == {("V", 2, 9)}
     counts = spark.createDataFrame([("S", "a", 2), ("S", "a", 2), ("S", "a", 3), ("S", "b", 2)], "ref_name string, rx_name string, cumulative_count int")
     assert [tuple(r) for r in summary.unique_weight_sum(counts).collect()] == [("S", 7)]
+
+
+def shuffles(df, capsys):
+    df.explain()
+    return capsys.readouterr().out.count("Exchange hashpartitioning(ref_name")
+
+
+def test_pooled_results_are_flagged_where_repeats_are_found(spark, results, capsys):
+    unlinked = spark.createDataFrame([], "ref_name string, rx_group string, iso_name string, assay_name string, potency_type string, rx_name string, potency double, cumulative_count int")
+    view = views.susc_results_view(results, unlinked)
+    plain = shuffles(view, capsys)
+    assert shuffles(views.flag_aggregated(view), capsys) == plain
