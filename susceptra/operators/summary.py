@@ -51,15 +51,15 @@ def experiments_by_study(results: DataFrame) -> DataFrame:
 
 
 def experiments_by_treatment_type(results: DataFrame) -> DataFrame:
-    per_type = experiments_by(results, ["rx_type"]).select(
-        "rx_type", F.lit(False).alias("is_total"), "num_studies", "num_experiments"
-    )
-    r = with_count(results)
-    total = r.agg(F.count_distinct("ref_name").alias("num_studies")).crossJoin(
-        unique_sum(r.withColumn("_all", F.lit(1)), ["_all"], RESULT_KEY, "n", "num_experiments").drop("_all")
-    ).select(F.lit(None).cast("string").alias("rx_type"), F.lit(True).alias("is_total"),
-             "num_studies", "num_experiments")
-    return per_type.unionByName(total)
+    """Studies and experiments per treatment type and over all types.
+
+    Results are shuffled once, by result key; each then counts for its type and for the total.
+    """
+    total = F.struct(F.lit(None).cast("string").alias("rx_type"), F.lit(True).alias("is_total"))
+    counted = F.explode(F.array(F.struct("rx_type", F.lit(False).alias("is_total")), total)).alias("c")
+    dealt = with_count(results).select("rx_type", *RESULT_KEY, "n").repartition(*RESULT_KEY)
+    once = dealt.select(counted, *RESULT_KEY, "n").select("c.*", *RESULT_KEY, "n").distinct()
+    return once.groupBy("rx_type", "is_total").agg(F.count_distinct("ref_name").alias("num_studies"), F.sum("n").alias("num_experiments"))
 
 
 def experiments_by_antibody(results: DataFrame, rx_antibodies: DataFrame) -> DataFrame:

@@ -80,6 +80,10 @@ def shuffles(df, capsys):
     return capsys.readouterr().out.count("Exchange hashpartitioning(ref_name")
 
 
+def test_result_keys_are_shuffled_once(results, capsys):
+    assert shuffles(summary.experiments_by_treatment_type(results), capsys) == 1
+
+
 def test_pooled_results_are_flagged_where_repeats_are_found(spark, results, capsys):
     unlinked = spark.createDataFrame([], "ref_name string, rx_group string, iso_name string, assay_name string, potency_type string, rx_name string, potency double, cumulative_count int")
     view = views.susc_results_view(results, unlinked)
