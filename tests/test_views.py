@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
+from susceptra.functions.aggregates import unique_sum
 from susceptra.operators import summary, views
 
 
@@ -84,6 +87,12 @@ def test_result_keys_are_shuffled_once(results, capsys):
     assert shuffles(summary.experiments_by_treatment_type(results), capsys) == 1
 
 
+def test_a_column_is_not_shuffled_twice(results, capsys):
+    unique_sum(results, ["ref_name"], ["ref_name", "rx_name"], "cumulative_count", "n").explain()
+    [keys] = re.findall(r"HashAggregate\(keys=\[(ref_name#\d+, .*?)\], functions=\[\]\)\n.*Exchange", capsys.readouterr().out)
+    assert keys.count("ref_name") == 1
+
+
 def test_pooled_results_are_flagged_where_repeats_are_found(spark, results, capsys):
     unlinked = spark.createDataFrame([], "ref_name string, rx_group string, iso_name string, assay_name string, potency_type string, rx_name string, potency double, cumulative_count int")
     view = views.susc_results_view(results, unlinked)
