@@ -5,7 +5,10 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from susceptra.operators import susceptibility
+from susceptra.session import CLEANUP_CONF, shuffle_files_removed
 
 POTENCY = (
     "ref_name string, rx_name string, iso_name string, section string, assay_name string, "
@@ -79,6 +82,31 @@ def test_measurements_are_shuffled_once(spark, capsys):
     assert capsys.readouterr().out.count("Exchange hashpartitioning") == 3
 
 
+def test_measurements_are_shuffled_with_wanted_columns_only(spark, capsys):
+    pairs = spark.createDataFrame([("S", C, T)], "ref_name string, control_iso_name string, iso_name string")
+    flags = spark.createDataFrame([], "ref_name string, rx_name string, iso_name string, preferred boolean, has_preferred boolean")
+    # one treatment measured the target twice, in two units
+    rows = potency(spark, [("a", iso, "A", "IC50", x, None, "100", unit) for unit, x in (("nM", "4"), ("µM", "2")) for iso, x in ((C, "1"), (T, x))])
+    whole = susceptibility.linked_results(rows, pairs, flags).collect()
+    for columns in ([], ["fold"], ["fold_cmp", "fold", "ineffective"]):
+        found = susceptibility.linked_results(rows, pairs, flags, columns=columns)
+        key = susceptibility.RESULT_KEY
+        assert [r.asDict() for r in found.collect()] == [{c: r[c] for c in found.columns} for r in whole]
+        assert set(found.columns) == {*key, *columns}
+        found.explain()
+        plan = "".join(line for line in capsys.readouterr().out.splitlines() if "Scan ExistingRDD" not in line)
+        assert "section" not in plan and "date_added" not in plan and ("potency_upper_limit" in plan) == ("ineffective" in columns)
+
+
+def test_shuffle_files_go_when_a_stage_is_written(spark, tmp_path):
+    kept = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker().shuffleStatuses()
+    before = kept.size()
+    with shuffle_files_removed(spark):
+        spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count().write.parquet(str(tmp_path / "stage"))
+    assert kept.size() <= before
+    assert spark.conf.get(CLEANUP_CONF, None) != "true"
+
+
 def test_large_studies_dealt_out_by_treatment_give_the_same(spark):
     names = [f"rx{i}" for i in range(9)]
     rows = potency(spark, [(rx, iso, "A", "NT50", str(x), None, None, None) for i, rx in enumerate(names) for iso, x in ((C, 80 + i), (T, 20), ("elsewhere", 5))])
